@@ -21,9 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions import fields as fx
-from loglens.operators import clean, metrics
-from loglens.schema import WEEKDAY_LABELS
-from loglens.sources import text
+from loglens.operators import clean, delivery, metrics, profile
+from loglens.plans import jobs, workspace
+from loglens.schema import REQUIRED_RAW_FIELDS, WEEKDAY_LABELS
+from loglens.sources import report_json as report_json_sink
+from loglens.sources import staging, text
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -395,3 +397,220 @@ SELECT request_date, count(*) AS requests, count(DISTINCT client_ip) AS distinct
        count(*) FILTER (WHERE status = 400) AS bad_requests
 FROM staged_requests GROUP BY request_date
 """
+
+
+# --- profiling and column screening ----------------------------------------
+
+LOG_FIELDS_COLUMNS = (
+    "client_ip", "ident", "auth_user", "stamp", "utc_offset",
+    "request", "status", "response_bytes", "referrer", "user_agent",
+)
+STAGED_NUMERIC_COLUMNS = ("status", "response_bytes")
+
+
+def _sql_pct(count: str) -> str:
+    return f"CASE WHEN count(*) > 0 THEN ({count}) * 100.0::DOUBLE / count(*) END"
+
+
+def _sql_per_column(source: str, columns, select) -> str:
+    return " UNION ALL ".join(f"SELECT {select(c)} FROM {source}" for c in columns)
+
+
+def profile_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL count and percentage of every column of the split log fields."""
+    return profile.profile_nulls(_fields(spark, tables_dir))
+
+
+PROFILE_NULLS_SQL = _sql_per_column(
+    "log_fields",
+    LOG_FIELDS_COLUMNS,
+    lambda c: f"'{c}' AS column_name, count(*) - count({c}) AS null_count, "
+    + _sql_pct(f"count(*) - count({c})")
+    + " AS null_pct",
+)
+
+
+def profile_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct non-NULL values of every column of the split log fields."""
+    return profile.profile_distinct(_fields(spark, tables_dir))
+
+
+PROFILE_DISTINCT_SQL = _sql_per_column(
+    "log_fields",
+    LOG_FIELDS_COLUMNS,
+    lambda c: f"'{c}' AS column_name, count(DISTINCT {c}) AS distinct_count, "
+    + _sql_pct(f"count(DISTINCT {c})")
+    + " AS distinct_pct",
+)
+
+
+def profile_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, maximum and minimum of each numeric staged column."""
+    return profile.profile_numeric(_staged(spark, tables_dir))
+
+
+PROFILE_NUMERIC_SQL = _sql_per_column(
+    "staged_requests",
+    STAGED_NUMERIC_COLUMNS,
+    lambda c: f"'{c}' AS column_name, avg({c})::DOUBLE AS mean_value, "
+    f"max({c})::DOUBLE AS max_value, min({c})::DOUBLE AS min_value",
+)
+
+
+def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full profile of the staged table."""
+    return profile.profile_columns(_staged(spark, tables_dir))
+
+
+PROFILE_COLUMNS_SQL = _sql_per_column(
+    "staged_requests",
+    ("client_ip", "status", "response_bytes", "method", "route", "request_date", "request_time", "weekday"),
+    lambda c: f"'{c}' AS column_name, count(*) - count({c}) AS null_count, "
+    + _sql_pct(f"count(*) - count({c})")
+    + f" AS null_pct, count(DISTINCT {c}) AS distinct_count, "
+    + _sql_pct(f"count(DISTINCT {c})")
+    + " AS distinct_pct, "
+    + (
+        f"avg({c})::DOUBLE AS mean_value, max({c})::DOUBLE AS max_value, min({c})::DOUBLE AS min_value"
+        if c in STAGED_NUMERIC_COLUMNS
+        else "NULL::DOUBLE AS mean_value, NULL::DOUBLE AS max_value, NULL::DOUBLE AS min_value"
+    ),
+)
+
+# The screening limits of the access-log job: a percentage (0.95 %, not
+# 95 %) and a number of values, NULL counting as one.
+SPARSE_LIMIT_PCT = 0.95
+LOW_CARDINALITY_LIMIT = 5
+
+
+def drop_sparse_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which split log fields are over 0.95 % NULL, and so dropped."""
+    return profile.drop_sparse_columns(_fields(spark, tables_dir), SPARSE_LIMIT_PCT).decisions
+
+
+DROP_SPARSE_COLUMNS_SQL = _sql_per_column(
+    "log_fields",
+    LOG_FIELDS_COLUMNS,
+    lambda c: f"'{c}' AS column_name, {LOG_FIELDS_COLUMNS.index(c) + 1} AS ordinal, "
+    + _sql_pct(f"count(*) - count({c})")
+    + " AS null_pct, coalesce("
+    + _sql_pct(f"count(*) - count({c})")
+    + f" > {SPARSE_LIMIT_PCT}, false) AS dropped",
+)
+
+
+def drop_low_cardinality_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which split log fields have at most five values, and so are dropped."""
+    return profile.drop_low_cardinality_columns(_fields(spark, tables_dir), LOW_CARDINALITY_LIMIT).decisions
+
+
+def _sql_value_count(c: str) -> str:
+    return f"CAST(count(DISTINCT {c}) + CASE WHEN count(*) > count({c}) THEN 1 ELSE 0 END AS BIGINT)"
+
+
+DROP_LOW_CARDINALITY_COLUMNS_SQL = _sql_per_column(
+    "log_fields",
+    LOG_FIELDS_COLUMNS,
+    lambda c: f"'{c}' AS column_name, {LOG_FIELDS_COLUMNS.index(c) + 1} AS ordinal, "
+    f"{_sql_value_count(c)} AS value_count, "
+    f"(count(*) > 0 AND {_sql_value_count(c)} <= {LOW_CARDINALITY_LIMIT}) AS dropped",
+)
+
+
+def screen_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile of the split log fields left after dropping sparse, then
+    near-constant columns (the fields cleaning needs are always kept)."""
+    fields = _fields(spark, tables_dir)
+    return profile.screen_columns(
+        fields, SPARSE_LIMIT_PCT, LOW_CARDINALITY_LIMIT, keep=REQUIRED_RAW_FIELDS
+    ).profile
+
+
+# --- delivered lines --------------------------------------------------------
+
+
+def dedup_replayed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each delivered line once, however often it was delivered."""
+    return delivery.dedup_replayed_lines(table(spark, tables_dir, "log_lines"))
+
+
+DEDUP_REPLAYED_LINES_SQL = "SELECT DISTINCT file_name, line_no, line FROM log_lines"
+
+
+def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that are not well-formed records, with the reason, as written to
+    the quarantine folder of a fresh run."""
+    folder = workspace.run_dir(spark, "quarantine")
+    delivery.quarantine_malformed_lines(table(spark, tables_dir, "log_lines"), folder)
+    return spark.read.parquet(folder)
+
+
+def validate_file_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered lines of every file against the registry."""
+    return delivery.validate_file_completeness(
+        table(spark, tables_dir, "log_files"), table(spark, tables_dir, "log_lines")
+    )
+
+
+VALIDATE_FILE_COMPLETENESS_SQL = """
+WITH d AS (SELECT file_name, count(DISTINCT line_no) AS delivered_lines FROM log_lines GROUP BY file_name),
+r AS (SELECT file_name, declared_lines FROM log_files)
+SELECT coalesce(r.file_name, d.file_name) AS file_name, r.declared_lines,
+       CAST(coalesce(d.delivered_lines, 0) AS BIGINT) AS delivered_lines,
+       CASE WHEN r.file_name IS NULL THEN 'unregistered'
+            WHEN r.declared_lines IS NULL THEN 'undeclared'
+            WHEN coalesce(d.delivered_lines, 0) = r.declared_lines THEN 'complete'
+            WHEN coalesce(d.delivered_lines, 0) < r.declared_lines THEN 'short'
+            ELSE 'over' END AS status
+FROM r FULL OUTER JOIN d ON r.file_name = d.file_name
+"""
+
+
+# --- whole jobs, staging and the JSON report -------------------------------
+
+
+def access_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole job over the delivered log lines; returns the written report."""
+    run = workspace.run_dir(spark, "access-log-job")
+    return jobs.access_log_job(spark, f"{tables_dir.rstrip('/')}/log_lines.parquet", run).report
+
+
+
+def fields_to_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole job over the split log fields; returns the written report."""
+    run = workspace.run_dir(spark, "fields-to-report")
+    return jobs.fields_to_report(spark, f"{tables_dir.rstrip('/')}/log_fields.parquet", run).report
+
+
+FIELDS_TO_REPORT_SQL = _report_sql(CLEAN_ACCESS_LOG_SQL)
+
+
+def stage_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staged request table written to a fresh staging folder, read back."""
+    path = workspace.run_dir(spark, "staging") + "/staged"
+    staging.stage_overwrite(_staged(spark, tables_dir), path)
+    return staging.stage_scan(spark, path)
+
+
+STAGE_OVERWRITE_SQL = "SELECT * FROM staged_requests"
+
+
+def stage_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored staged table as read by the metrics."""
+    return staging.stage_scan(spark, f"{tables_dir.rstrip('/')}/staged_requests.parquet")
+
+
+STAGE_SCAN_SQL = "SELECT * FROM staged_requests"
+
+
+def report_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The traffic report written as one JSON object, parsed back."""
+    path = workspace.run_dir(spark, "report-json")
+    report_json_sink.write_report_json(metrics.traffic_report(_staged(spark, tables_dir)), path)
+    return report_json_sink.read_report_json(spark, path)
+
+
+REPORT_JSON_SQL = (
+    "SELECT avg_bytes, distinct_clients, max_bytes, min_bytes, peak_error_weekday, top_clients, "
+    "top_routes, total_bytes FROM (" + TRAFFIC_REPORT_SQL + ")"
+)
