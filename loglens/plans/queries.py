@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions import fields as fx
-from loglens.operators import clean, delivery, metrics, profile
+from loglens.operators import clean, delivery, metrics, profile, sketches
 from loglens.plans import jobs, workspace
 from loglens.schema import REQUIRED_RAW_FIELDS, WEEKDAY_LABELS
 from loglens.sources import report_json as report_json_sink
@@ -614,3 +614,33 @@ REPORT_JSON_SQL = (
     "SELECT avg_bytes, distinct_clients, max_bytes, min_bytes, peak_error_weekday, top_clients, "
     "top_routes, total_bytes FROM (" + TRAFFIC_REPORT_SQL + ")"
 )
+
+
+# --- bounded-memory estimates -----------------------------------------------
+
+
+def approx_distinct_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct client addresses (NULL as one), error under 2 %."""
+    return sketches.approx_distinct(_staged(spark, tables_dir), "client_ip").select(
+        F.col("distinct_client_ip").alias("distinct_clients")
+    )
+
+
+def approx_heavy_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients sending at least 1 % of all requests, with estimated counts."""
+    return sketches.heavy_hitters(_staged(spark, tables_dir), "client_ip", 0.01)
+
+
+def approx_heavy_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routes receiving at least 1 % of all requests, with estimated counts."""
+    return sketches.heavy_hitters(_staged(spark, tables_dir), "route", 0.01)
+
+
+def approx_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile response sizes."""
+    return sketches.approx_quantiles(_staged(spark, tables_dir), "response_bytes", (0.5, 0.9, 0.99))
+
+
+def approx_profile_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct non-NULL values of every split log field."""
+    return sketches.approx_profile_distinct(_fields(spark, tables_dir))
