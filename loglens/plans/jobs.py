@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loglens.operators import clean, metrics, profile
 from loglens.operators.delivery import dedup_replayed_lines
 from loglens.schema import REPORT_FIELDS, REQUIRED_RAW_FIELDS
-from loglens.sources import report_json, staging, text
+from loglens.sources import archives, report_json, staging, text
 
 log = logging.getLogger(__name__)
 
@@ -115,3 +115,33 @@ def fields_to_report(
     one request."""
     raw = spark.read.parquet(fields_path)
     return report_from_raw_fields(spark, raw, f"{run_path}/staged", f"{run_path}/report", fmt)
+
+
+def access_log_job_from_archives(
+    spark: SparkSession,
+    archives_path: str,
+    run_path: str,
+    fmt: str = "parquet",
+) -> JobResult:
+    """The whole job over a stored table of ZIP archives of log files.
+
+    Unreadable archives are written to ``run_path/unreadable`` and named in
+    the log; they do not stop the job.  Every line of every readable member
+    is one request.  Unpacked fields are written once to ``run_path/raw``
+    so the screening and cleaning passes do not unpack twice.
+    """
+    stored = spark.read.parquet(archives_path)
+    unreadable_path = f"{run_path}/unreadable"
+    archives.unreadable_archives(stored).write.mode("overwrite").parquet(unreadable_path)
+    unreadable = spark.read.parquet(unreadable_path)
+    bad_count = unreadable.count()
+    bad_names = [r.archive_name for r in unreadable.select("archive_name").limit(100).collect()]
+    if bad_count:
+        log.warning("%d archives cannot be opened, for example: %s", bad_count, bad_names)
+
+    raw_path = f"{run_path}/raw"
+    archives.scan_zipped_logs(stored).write.mode("overwrite").parquet(raw_path)
+    raw = spark.read.parquet(raw_path).drop("archive_name", "member_name", "line_no")
+    result = report_from_raw_fields(spark, raw, f"{run_path}/staged", f"{run_path}/report", fmt)
+    result.unreadable_archives = bad_names
+    return result

@@ -25,7 +25,7 @@ from loglens.operators import clean, delivery, metrics, profile, sketches
 from loglens.plans import jobs, workspace
 from loglens.schema import REQUIRED_RAW_FIELDS, WEEKDAY_LABELS
 from loglens.sources import report_json as report_json_sink
-from loglens.sources import staging, text
+from loglens.sources import archives, staging, text
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -644,3 +644,25 @@ def approx_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_profile_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct non-NULL values of every split log field."""
     return sketches.approx_profile_distinct(_fields(spark, tables_dir))
+
+
+# --- ZIP archives -------------------------------------------------------------
+
+
+def scan_zipped_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every non-blank line of every readable archive member, split."""
+    return archives.scan_zipped_logs(table(spark, tables_dir, "log_archives"))
+
+
+def list_unreadable_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archives that cannot be opened or read back intact."""
+    return archives.unreadable_archives(table(spark, tables_dir, "log_archives")).select(
+        "archive_name", "received_at"
+    )
+
+
+def access_log_job_from_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole job over the archived log files; returns the written report."""
+    run = workspace.run_dir(spark, "archive-job")
+    path = f"{tables_dir.rstrip('/')}/log_archives.parquet"
+    return jobs.access_log_job_from_archives(spark, path, run).report
