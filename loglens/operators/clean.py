@@ -61,16 +61,20 @@ def cast_response_bytes(df: DataFrame, column: str = "response_bytes", dtype: st
     return df.withColumn(column, strict_integer(_col(column), dtype))
 
 
-def clean_access_log(df: DataFrame, labels: Sequence[str] = WEEKDAY_LABELS) -> DataFrame:
+def clean_access_log(
+    df: DataFrame, labels: Sequence[str] = WEEKDAY_LABELS, keep: Sequence[str] = ()
+) -> DataFrame:
     """Typed request table from the raw fields, one output row per input row.
 
     Input needs ``client_ip, stamp, request, status, response_bytes``; other
-    columns are dropped.  Output has exactly the staged schema.
+    columns are dropped, except ``keep`` (for example a line key), which is
+    passed through in front.  The other columns are exactly the staged schema.
     """
     stamp = _col("stamp")
     target = request_target(_col("request"))
     date = request_date(stamp)
     staged = df.select(
+        *[_col(c) for c in keep],
         _col("client_ip").cast("string").alias("client_ip"),
         strict_integer(_col("status"), "int").alias("status"),
         strict_integer(_col("response_bytes"), "bigint").alias("response_bytes"),
@@ -80,4 +84,4 @@ def clean_access_log(df: DataFrame, labels: Sequence[str] = WEEKDAY_LABELS) -> D
         request_time(stamp).alias("request_time"),
         weekday_label(date, labels).alias("weekday"),
     )
-    return staged.select(*[F.col(f.name).cast(f.dataType) for f in STAGED_SCHEMA.fields])
+    return staged.select(*[_col(c) for c in keep], *[F.col(f.name).cast(f.dataType) for f in STAGED_SCHEMA.fields])

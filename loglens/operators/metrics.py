@@ -130,7 +130,16 @@ def size_statistics(staged: DataFrame) -> DataFrame:
     return staged.agg(*_size_columns(F.count(size), F.sum(size), F.max(size), F.min(size)))
 
 
-def _by_client(staged: DataFrame) -> DataFrame:
+def traffic_report(staged: DataFrame, top_clients_k: int = 10, top_routes_k: int = 6) -> DataFrame:
+    """The eight traffic metrics as one row (see ``loglens.schema.REPORT_SCHEMA``)."""
+    return report_from_counts(
+        client_counts(staged), count_by(staged, "route"), errors_by_weekday(staged), top_clients_k, top_routes_k
+    )
+
+
+def client_counts(staged: DataFrame) -> DataFrame:
+    """Per client: ``requests`` (count of the address, so 0 for NULL) and the
+    response-size partials ``sized, total, largest, smallest``."""
     size = F.col("response_bytes")
     return staged.groupBy("client_ip").agg(
         F.count(F.col("client_ip")).alias("requests"),
@@ -141,26 +150,37 @@ def _by_client(staged: DataFrame) -> DataFrame:
     )
 
 
-def traffic_report(staged: DataFrame, top_clients_k: int = 10, top_routes_k: int = 6) -> DataFrame:
-    """The eight traffic metrics as one row (see ``loglens.schema.REPORT_SCHEMA``)."""
-    by_client = _by_client(staged)
-
+def report_from_counts(
+    by_client: DataFrame,
+    by_route: DataFrame,
+    by_error_weekday: DataFrame,
+    top_clients_k: int = 10,
+    top_routes_k: int = 6,
+) -> DataFrame:
+    """Assemble the one-row report from per-key counts.
+
+    ``by_client`` is :func:`client_counts`; ``by_route`` is ``(route,
+    requests)`` and ``by_error_weekday`` is ``(weekday, requests)``.  All
+    scalar metrics derive from ``by_client``: the number of its rows is the
+    number of distinct clients (a NULL address is one group), and the size
+    statistics merge its partial sums, maxima and minima.
+    """
     totals = by_client.agg(
         F.count(F.lit(1)).alias("distinct_clients"),
         *_size_columns(F.sum("sized"), F.sum("total"), F.max("largest"), F.min("smallest"))[1:],
     )
     clients = ranked_list(top_k(by_client.select("client_ip", "requests"), "client_ip", top_clients_k), "client_ip")
-    routes = ranked_list(top_k(count_by(staged, "route"), "route", top_routes_k), "route")
-    peak = ranked_list(top_k(errors_by_weekday(staged), "weekday", 1), "weekday")
-
-    pieces = {
-        "top_clients": clients.select(F.col("items").alias("top_clients")),
-        "top_routes": routes.select(F.col("items").alias("top_routes")),
-        "peak_error_weekday": peak.select(F.col("items").alias("peak_error_weekday")),
-        "totals": totals,
-    }
+    routes = ranked_list(top_k(by_route, "route", top_routes_k), "route")
+    peak = ranked_list(top_k(by_error_weekday, "weekday", 1), "weekday")
+
+    pieces = [
+        clients.select(F.col("items").alias("top_clients")),
+        routes.select(F.col("items").alias("top_routes")),
+        peak.select(F.col("items").alias("peak_error_weekday")),
+        totals,
+    ]
     schema = {}
-    for piece in pieces.values():
+    for piece in pieces:
         for field in piece.schema.fields:
             schema[field.name] = field.dataType
 
@@ -170,9 +190,9 @@ def traffic_report(staged: DataFrame, top_clients_k: int = 10, top_routes_k: int
             *[F.col(n) if n in present else F.lit(None).cast(t).alias(n) for n, t in schema.items()]
         )
 
-    union = None
-    for piece in pieces.values():
-        union = widen(piece) if union is None else union.unionByName(widen(piece))
+    union = widen(pieces[0])
+    for piece in pieces[1:]:
+        union = union.unionByName(widen(piece))
 
     report = union.agg(*[F.any_value(F.col(n), True).alias(n) for n in schema])
     return report.select(

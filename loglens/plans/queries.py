@@ -25,6 +25,7 @@ from loglens.operators import clean, delivery, metrics, profile, sketches
 from loglens.plans import jobs, workspace
 from loglens.schema import REQUIRED_RAW_FIELDS, WEEKDAY_LABELS
 from loglens.sources import report_json as report_json_sink
+from loglens.streaming import jobs as streaming_jobs
 from loglens.sources import archives, staging, text
 
 
@@ -666,3 +667,35 @@ def access_log_job_from_archives(spark: SparkSession, tables_dir: str) -> DataFr
     run = workspace.run_dir(spark, "archive-job")
     path = f"{tables_dir.rstrip('/')}/log_archives.parquet"
     return jobs.access_log_job_from_archives(spark, path, run).report
+
+
+# --- streams over arriving log lines -----------------------------------------
+
+
+def _lines_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streaming_jobs.line_stream(spark, tables_dir.rstrip("/"), glob="log_lines.parquet")
+
+
+def stream_clean_to_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staged table a stream of the delivered lines builds, once the
+    whole table has arrived."""
+    run = workspace.run_dir(spark, "stream-staging")
+    query = streaming_jobs.clean_to_staging(_lines_stream(spark, tables_dir), f"{run}/staged", f"{run}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{run}/staged")
+
+
+def stream_errors_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running status-400 counts per weekday once the whole table has arrived."""
+    run = workspace.run_dir(spark, "stream-errors")
+    query = streaming_jobs.errors_by_weekday(_lines_stream(spark, tables_dir), f"{run}/counts", f"{run}/checkpoint")
+    query.awaitTermination()
+    return streaming_jobs.latest(spark, f"{run}/counts")
+
+
+def stream_traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The continuously kept traffic report once the whole table has arrived."""
+    run = workspace.run_dir(spark, "stream-report")
+    query = streaming_jobs.traffic_report(_lines_stream(spark, tables_dir), f"{run}/report", f"{run}/checkpoint")
+    query.awaitTermination()
+    return streaming_jobs.latest(spark, f"{run}/report")
