@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions import fields as fx
 from loglens.operators import clean, delivery, metrics, profile, sketches
-from loglens.plans import jobs, workspace
+from loglens.plans import incremental, jobs, workspace
 from loglens.schema import REQUIRED_RAW_FIELDS, WEEKDAY_LABELS
 from loglens.sources import report_json as report_json_sink
 from loglens.streaming import jobs as streaming_jobs
@@ -699,3 +699,41 @@ def stream_traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = streaming_jobs.traffic_report(_lines_stream(spark, tables_dir), f"{run}/report", f"{run}/checkpoint")
     query.awaitTermination()
     return streaming_jobs.latest(spark, f"{run}/report")
+
+
+# --- incremental staging and merging -------------------------------------------
+
+
+def stage_incremental_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staged table after incremental runs have covered every arrival.
+
+    Arrivals are staged in three runs: up to one third and two thirds of the
+    registry's arrival span, then everything.
+    """
+    lines = table(spark, tables_dir, "log_lines")
+    files = table(spark, tables_dir, "log_files")
+    state = workspace.run_dir(spark, "incremental-staging")
+    first, last = files.agg(F.min("received_at"), F.max("received_at")).first()
+    marks = [None]
+    if first is not None and last is not None and last > first:
+        span = last - first
+        marks = [first + span / 3, first + 2 * span / 3, None]
+    for mark in marks:
+        incremental.stage_arrivals(spark, lines, files, state, as_of=mark)
+    return incremental.read_staged(spark, state)
+
+
+def merge_redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyed table after merging every delivery of the log lines in order.
+
+    The table of delivered lines holds each delivery's copy of a line; the
+    n-th copy of a line key belongs to its n-th delivery.
+    """
+    numbered = incremental.delivery_copies(table(spark, tables_dir, "log_lines")).checkpoint()
+    deliveries = numbered.agg(F.max("delivery")).first()[0] or 0
+    path = workspace.run_dir(spark, "merged-lines")
+    if deliveries == 0:
+        return incremental.stage_lines(numbered.drop("delivery"))
+    for k in range(1, deliveries + 1):
+        incremental.merge_delivery(spark, numbered.where(F.col("delivery") == k).drop("delivery"), path)
+    return incremental.read_merged(spark, path)
