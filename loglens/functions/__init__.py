@@ -17,12 +17,14 @@ from loglens.functions.fields import (
     strict_integer,
     weekday_label,
 )
-from loglens.functions.lines import is_blank, split_log_line, strip_line_end
+from loglens.functions.lines import field_value, is_blank, line_pieces, split_fields, strip_line_end
 
 __all__ = [
     "extract_bracketed",
     "extract_token",
+    "field_value",
     "is_blank",
+    "line_pieces",
     "log_date_text",
     "parse_log_date",
     "request_date",
@@ -30,7 +32,7 @@ __all__ = [
     "request_target",
     "request_time",
     "route_of",
-    "split_log_line",
+    "split_fields",
     "strict_integer",
     "strip_line_end",
     "weekday_label",

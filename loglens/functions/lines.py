@@ -11,29 +11,36 @@ The split rule, applied to each line:
   before a double quote stands for that quote while other backslashes stay;
 * empty fields are NULL; fields past the requested number are ignored.
 
-The rule is one Java regular expression evaluated by ``regexp_extract_all``,
-so it runs in the JVM and needs no Python worker.
+One Java regular expression, evaluated once per line by
+``regexp_extract_all``, cuts the line into its raw fields; cheap string
+functions then strip the quotes.  Everything runs in the JVM.  Use
+:func:`split_fields` on a DataFrame: it computes the cut once in its own
+projection, so the per-field steps never evaluate the regular expression
+again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.schema import RAW_FIELDS
 
-# One field together with the space in front of it.  Group 1 is the inside of
-# a quoted field, group 2 a bare field; the group that does not take part
-# yields ''.  Possessive quantifiers keep very long fields (routes with query
-# strings thousands of characters long) free of backtracking.
-FIELD_PATTERN = (
-    r' (?:"((?:[^"\\]++|\\"?|"(?! |\z))*+)(?:"|\z)'
-    r"|([^ ]*+))"
-)
+# One raw field together with the space in front of it: a quoted field
+# (opening quote, then anything but a closing quote -- a quote followed by a
+# space or the end -- with a backslash-quote pair taken as text) or a bare
+# run of non-space characters.  Possessive quantifiers keep very long fields
+# (routes with query strings thousands of characters long) free of
+# backtracking.
+FIELD_PATTERN = r' (?:"(?:[^"\\]++|\\"?|"(?! |\z))*+(?:"|\z)|[^ ]*+)'
 
 # A line holding nothing but white space (or nothing at all).
 BLANK_PATTERN = r"^\s*\z"
 
+_PIECES = "_log_line_pieces"
+
 
 def strip_line_end(line: Column) -> Column:
     """Drop one trailing carriage return."""
@@ -45,19 +52,33 @@ def is_blank(line: Column) -> Column:
     return line.rlike(BLANK_PATTERN)
 
 
-def split_log_line(line: Column, names: tuple[str, ...] = RAW_FIELDS) -> list[Column]:
-    """Return one string column per requested positional field, named in order.
+def line_pieces(line: Column) -> Column:
+    """The raw fields of a line, each with its leading space and quotes."""
+    return F.regexp_extract_all(F.concat(F.lit(" "), strip_line_end(line)), F.lit(FIELD_PATTERN), 0)
+
+
+def field_value(piece: Column) -> Column:
+    """The value of one raw field: leading space dropped, quotes of a quoted
+    field removed and its backslash-quote pairs turned into quotes; NULL when
+    empty or missing."""
+    text = F.substring(piece, 2, 1 << 30)
+    inside = F.substring(text, 2, 1 << 30)
+    closed = inside.endswith('"') & ~inside.endswith('\\"')
+    unquoted = F.when(closed, inside.substr(F.lit(1), F.length(inside) - 1)).otherwise(inside)
+    value = F.when(text.startswith('"'), F.replace(unquoted, F.lit('\\"'), F.lit('"'))).otherwise(text)
+    return F.nullif(value, F.lit(""))
+
+
+def split_fields(
+    df: DataFrame, line_col: str = "line", names: Sequence[str] = RAW_FIELDS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """``keep`` columns followed by one string column per positional field.
 
     Missing fields are NULL and fields past ``len(names)`` are ignored.
     """
-    body = F.concat(F.lit(" "), strip_line_end(line))
-    quoted = F.regexp_extract_all(body, F.lit(FIELD_PATTERN), 1)
-    bare = F.regexp_extract_all(body, F.lit(FIELD_PATTERN), 2)
-    columns = []
-    for i, name in enumerate(names):
-        inside = F.get(quoted, i)
-        value = F.when(inside != "", F.replace(inside, F.lit('\\"'), F.lit('"'))).otherwise(
-            F.get(bare, i)
-        )
-        columns.append(F.nullif(value, F.lit("")).alias(name))
-    return columns
+    cut = df.select(*[F.col(c) for c in keep], line_pieces(F.col(line_col)).alias(_PIECES))
+    pieces = F.col(_PIECES)
+    return cut.select(
+        *[F.col(c) for c in keep],
+        *[field_value(F.get(pieces, i)).alias(name) for i, name in enumerate(names)],
+    )

@@ -32,12 +32,14 @@ LINE_END_PATTERN = r"(?:\r[ ]*|[ ]*\r?)\z"
 def dedup_replayed_lines(lines: DataFrame) -> DataFrame:
     """One row per ``(file_name, line_no)``.
 
-    Copies of a line are identical, so any copy may be kept.  The shuffle is
-    keyed on the line key, which has no hot values (a key has only as many
-    rows as it had deliveries), and copies meeting in one map task are
-    merged before the shuffle.
+    Re-deliveries of a line are identical rows, so removing repeated rows
+    removes the copies.  Spark plans this as a hash aggregate on the whole
+    row with a map-side step (copies meeting in one task merge before the
+    shuffle); deduplicating on the key alone would carry the line text in the
+    aggregation buffer, which forces a slower sort-based aggregate.  No key
+    is hot: a line key has only as many rows as it had deliveries.
     """
-    return lines.dropDuplicates(list(LINE_KEY))
+    return lines.select(*LINE_KEY, "line").distinct()
 
 
 def line_defect(line: Column) -> Column:

@@ -17,6 +17,8 @@ Tables:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from loglens.plans import incremental, jobs, workspace
 from loglens.schema import REQUIRED_RAW_FIELDS, WEEKDAY_LABELS
 from loglens.sources import report_json as report_json_sink
 from loglens.streaming import jobs as streaming_jobs
-from loglens.sources import archives, staging, text
+from loglens.sources import archives, jdbc, staging, text
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -737,3 +739,26 @@ def merge_redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     for k in range(1, deliveries + 1):
         incremental.merge_delivery(spark, numbered.where(F.col("delivery") == k).drop("delivery"), path)
     return incremental.read_merged(spark, path)
+
+
+# --- relational database copy ----------------------------------------------------
+
+# Spark's bundled embedded database driver: the database lives inside this
+# process's JVM, needs no server and no credentials.
+EMBEDDED_JDBC_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
+
+
+def jdbc_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staged table copied into a database table and read back.
+
+    The copy goes to an in-memory database private to this Spark process
+    (local mode); a deployment passes its own URL and credentials to
+    :func:`loglens.sources.jdbc.jdbc_overwrite`.
+    """
+    url = f"jdbc:derby:memory:loglens_{uuid.uuid4().hex};create=true"
+    properties = {"driver": EMBEDDED_JDBC_DRIVER}
+    jdbc.jdbc_overwrite(_staged(spark, tables_dir), url, "staged_requests", properties)
+    return jdbc.read_jdbc_table(spark, url, "staged_requests", properties)
+
+
+JDBC_OVERWRITE_SQL = "SELECT * FROM staged_requests"

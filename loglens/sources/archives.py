@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.lines import is_blank, split_log_line
+from loglens.functions.lines import is_blank, split_fields
 from loglens.schema import RAW_FIELDS
 
 ARCHIVE_LINES_SCHEMA = "archive_name string, member_name string, line_no bigint, line string"
@@ -114,8 +114,8 @@ def scan_zipped_logs(archives: DataFrame) -> DataFrame:
     raw fields, keyed by ``archive_name, member_name, line_no``."""
     lines = archive_lines(archives)
     line = F.col("line")
-    return lines.where(~is_blank(line)).select(
-        "archive_name", "member_name", "line_no", *split_log_line(line, RAW_FIELDS)
+    return split_fields(
+        lines.where(~is_blank(line)), "line", RAW_FIELDS, keep=("archive_name", "member_name", "line_no")
     )
 
 

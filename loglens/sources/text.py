@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.functions.lines import is_blank, split_log_line
+from loglens.functions.lines import is_blank, split_fields
 from loglens.schema import RAW_FIELDS
 
 
@@ -20,7 +20,7 @@ def parse_lines(lines: DataFrame, line_col: str = "line", keep: Sequence[str] =
     The schema is fixed whatever the first line holds.
     """
     line = F.col(line_col)
-    return lines.where(~is_blank(line)).select(*keep, *split_log_line(line, RAW_FIELDS))
+    return split_fields(lines.where(~is_blank(line)), line_col, RAW_FIELDS, keep=keep)
 
 
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:

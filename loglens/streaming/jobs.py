@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loglens.functions.lines import is_blank, split_log_line
+from loglens.functions.lines import is_blank, split_fields
 from loglens.operators import clean, metrics
 from loglens.operators.delivery import LINE_KEY
 from loglens.schema import LOG_LINES_SCHEMA, RAW_FIELDS
@@ -46,7 +46,7 @@ def staged_stream(lines: DataFrame) -> DataFrame:
     with the line key in front."""
     unique = lines.dropDuplicates(list(LINE_KEY))
     line = F.col("line")
-    raw = unique.where(~is_blank(line)).select(*LINE_KEY, *split_log_line(line, RAW_FIELDS))
+    raw = split_fields(unique.where(~is_blank(line)), "line", RAW_FIELDS, keep=LINE_KEY)
     return clean.clean_access_log(raw, keep=LINE_KEY)
 
 
