@@ -25,8 +25,6 @@ WELL_FORMED_PATTERN = (
     r'(?: "[^"]*" "[^"]*")?\z'
 )
 
-# One trailing carriage return and trailing spaces, in either order.
-LINE_END_PATTERN = r"(?:\r[ ]*|[ ]*\r?)\z"
 
 
 def dedup_replayed_lines(lines: DataFrame) -> DataFrame:
@@ -42,24 +40,35 @@ def dedup_replayed_lines(lines: DataFrame) -> DataFrame:
     return lines.select(*LINE_KEY, "line").distinct()
 
 
-def line_defect(line: Column) -> Column:
-    """Why a line is not a well-formed access-log record, or NULL if it is.
+def line_body(line: Column) -> Column:
+    """The line without trailing spaces and one trailing carriage return."""
+    trimmed = F.rtrim(line)
+    without_cr = F.when(trimmed.endswith("\r"), trimmed.substr(F.lit(1), F.length(trimmed) - 1)).otherwise(trimmed)
+    return F.rtrim(without_cr)
 
-    ``blank`` when nothing remains after dropping the line end, ``bad_date``
-    when only the day does not exist (``31/Feb``), ``malformed`` otherwise.
-    """
-    body = F.regexp_replace(line, LINE_END_PATTERN, "")
+
+def body_defect(body: Column) -> Column:
+    """Why a line body is not a well-formed access-log record, or NULL if it
+    is: ``blank`` when empty, ``bad_date`` when only the day does not exist
+    (``31/Feb``), ``malformed`` otherwise."""
     date_text = F.regexp_extract(body, WELL_FORMED_PATTERN, 1)
     return (
         F.when(body == "", F.lit("blank"))
-        .when(~body.rlike(WELL_FORMED_PATTERN), F.lit("malformed"))
+        .when(date_text == "", F.lit("malformed"))
         .when(F.try_to_date(date_text, LOG_DATE_FORMAT).isNull(), F.lit("bad_date"))
     )
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Each line once, with ``reason`` (NULL for well-formed lines)."""
-    return dedup_replayed_lines(lines).withColumn("reason", line_defect(F.col("line")))
+    """Each line once, with ``reason`` (NULL for well-formed lines).
+
+    The line body is computed in its own projection, so the checks that use
+    it never evaluate it again; the well-formed pattern runs once per line
+    (it always captures a non-empty date when it matches).
+    """
+    unique = dedup_replayed_lines(lines)
+    with_body = unique.select(*LINE_KEY, "line", line_body(F.col("line")).alias("_body"))
+    return with_body.select(*LINE_KEY, "line", body_defect(F.col("_body")).alias("reason"))
 
 
 def quarantine_malformed_lines(

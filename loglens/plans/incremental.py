@@ -68,7 +68,7 @@ class RunSummary:
     after: datetime.datetime | None
     through: datetime.datetime | None
     redone: bool
-    unregistered_files: int
+    unregistered_files: int  # -1 when the run did not list them
 
 
 def _arrivals(files: DataFrame, after, through) -> DataFrame:
@@ -86,9 +86,15 @@ def stage_arrivals(
     files: DataFrame,
     state_path: str,
     as_of: datetime.datetime | None = None,
+    list_unregistered: bool = True,
 ) -> RunSummary:
     """One run of incremental staging, covering arrivals up to ``as_of``
-    (everything when None).  Unfinished earlier work is completed first."""
+    (everything when None).  Unfinished earlier work is completed first.
+
+    With ``list_unregistered`` the run also writes the names of delivered
+    files missing from the registry to ``unregistered/`` (a pass over all
+    delivered lines, so frequent runs may do it only now and then).
+    """
     runs = sorted(_read_small(spark, f"{state_path}/runs", _RUNS_SCHEMA), key=lambda r: r.run_id)
     committed = {r.run_id for r in _read_small(spark, f"{state_path}/commits", _COMMITS_SCHEMA)}
     redone = bool(runs) and runs[-1].run_id not in committed
@@ -100,7 +106,8 @@ def stage_arrivals(
         window = _arrivals(files, after, as_of)
         through = window.agg(F.max("received_at")).first()[0]
         if through is None:
-            return RunSummary(None, after, after, False, _list_unregistered(spark, lines, files, state_path))
+            missing = _list_unregistered(spark, lines, files, state_path) if list_unregistered else -1
+            return RunSummary(None, after, after, False, missing)
         run_id = runs[-1].run_id + 1 if runs else 0
         record = spark.createDataFrame([(run_id, after, through)], _RUNS_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(f"{state_path}/runs")
@@ -116,7 +123,8 @@ def stage_arrivals(
     spark.createDataFrame([(run_id,)], _COMMITS_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{state_path}/commits"
     )
-    return RunSummary(run_id, after, through, redone, _list_unregistered(spark, lines, files, state_path))
+    missing = _list_unregistered(spark, lines, files, state_path) if list_unregistered else -1
+    return RunSummary(run_id, after, through, redone, missing)
 
 
 def _list_unregistered(spark: SparkSession, lines: DataFrame, files: DataFrame, state_path: str) -> int:

@@ -721,7 +721,7 @@ def stage_incremental_files(spark: SparkSession, tables_dir: str) -> DataFrame:
         span = last - first
         marks = [first + span / 3, first + 2 * span / 3, None]
     for mark in marks:
-        incremental.stage_arrivals(spark, lines, files, state, as_of=mark)
+        incremental.stage_arrivals(spark, lines, files, state, as_of=mark, list_unregistered=mark is None)
     return incremental.read_staged(spark, state)
 
 
