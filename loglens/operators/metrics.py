@@ -6,9 +6,10 @@ Plan notes, for tables far larger than one machine:
   or route holding a third of all rows leaves each map task as one row;
 * top-k lists use ``orderBy(...).limit(k)``, which Spark plans as
   ``TakeOrderedAndProject``: each task keeps k rows, no global sort;
-* the report reuses one aggregation by client for the top clients, the
-  distinct-client count and all four size statistics, so the request table
-  is shuffled once per grouping key, not once per metric;
+* the report shuffles the table once per grouping key: the count by client
+  serves both the top clients and the distinct-client count (Spark reuses
+  its exchange), and the four size statistics are one global aggregate
+  whose map-side partials leave each task as one row;
 * the one-row report is assembled with a union and a global aggregate of
   one-row pieces; there is no join.
 """
@@ -132,44 +133,45 @@ def size_statistics(staged: DataFrame) -> DataFrame:
 
 def traffic_report(staged: DataFrame, top_clients_k: int = 10, top_routes_k: int = 6) -> DataFrame:
     """The eight traffic metrics as one row (see ``loglens.schema.REPORT_SCHEMA``)."""
-    return report_from_counts(
-        client_counts(staged), count_by(staged, "route"), errors_by_weekday(staged), top_clients_k, top_routes_k
-    )
-
-
-def client_counts(staged: DataFrame) -> DataFrame:
-    """Per client: ``requests`` (count of the address, so 0 for NULL) and the
-    response-size partials ``sized, total, largest, smallest``."""
     size = F.col("response_bytes")
-    return staged.groupBy("client_ip").agg(
-        F.count(F.col("client_ip")).alias("requests"),
+    sizes = staged.agg(
         F.count(size).alias("sized"),
         F.sum(size).alias("total"),
         F.max(size).alias("largest"),
         F.min(size).alias("smallest"),
     )
+    return report_from_counts(
+        count_by(staged, "client_ip"),
+        count_by(staged, "route"),
+        errors_by_weekday(staged),
+        sizes,
+        top_clients_k,
+        top_routes_k,
+    )
 
 
 def report_from_counts(
     by_client: DataFrame,
     by_route: DataFrame,
     by_error_weekday: DataFrame,
+    sizes: DataFrame,
     top_clients_k: int = 10,
     top_routes_k: int = 6,
 ) -> DataFrame:
     """Assemble the one-row report from per-key counts.
 
-    ``by_client`` is :func:`client_counts`; ``by_route`` is ``(route,
-    requests)`` and ``by_error_weekday`` is ``(weekday, requests)``.  All
-    scalar metrics derive from ``by_client``: the number of its rows is the
-    number of distinct clients (a NULL address is one group), and the size
-    statistics merge its partial sums, maxima and minima.
+    ``by_client``, ``by_route`` and ``by_error_weekday`` are ``(key,
+    requests)`` counts; ``sizes`` is one row of ``sized, total, largest,
+    smallest``.  The number of distinct clients is the number of rows of
+    ``by_client`` (a NULL address is one group); it is counted through the
+    ``requests`` column so that it reads exactly the aggregate the top list
+    reads, and Spark shuffles the clients once for both.
     """
-    totals = by_client.agg(
-        F.count(F.lit(1)).alias("distinct_clients"),
-        *_size_columns(F.sum("sized"), F.sum("total"), F.max("largest"), F.min("smallest"))[1:],
+    distinct = by_client.agg(F.count_if(F.col("requests") >= 0).alias("distinct_clients"))
+    totals = sizes.select(
+        *_size_columns(F.col("sized"), F.col("total"), F.col("largest"), F.col("smallest"))[1:]
     )
-    clients = ranked_list(top_k(by_client.select("client_ip", "requests"), "client_ip", top_clients_k), "client_ip")
+    clients = ranked_list(top_k(by_client, "client_ip", top_clients_k), "client_ip")
     routes = ranked_list(top_k(by_route, "route", top_routes_k), "route")
     peak = ranked_list(top_k(by_error_weekday, "weekday", 1), "weekday")
 
@@ -177,6 +179,7 @@ def report_from_counts(
         clients.select(F.col("items").alias("top_clients")),
         routes.select(F.col("items").alias("top_routes")),
         peak.select(F.col("items").alias("peak_error_weekday")),
+        distinct,
         totals,
     ]
     schema = {}

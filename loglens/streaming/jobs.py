@@ -130,12 +130,17 @@ def _key_counts(staged: DataFrame) -> DataFrame:
 
 def report_from_key_counts(counts: DataFrame) -> DataFrame:
     """The one-row traffic report from the output of :func:`_key_counts`."""
-    by_client = counts.where(F.col("dim") == "client").select(
-        F.col("key").alias("client_ip"), "requests", "sized", "total", "largest", "smallest"
+    clients = counts.where(F.col("dim") == "client")
+    by_client = clients.select(F.col("key").alias("client_ip"), "requests")
+    sizes = clients.agg(
+        F.sum("sized").alias("sized"),
+        F.sum("total").alias("total"),
+        F.max("largest").alias("largest"),
+        F.min("smallest").alias("smallest"),
     )
     by_route = counts.where(F.col("dim") == "route").select(F.col("key").alias("route"), "requests")
     by_error = counts.where(F.col("dim") == "error").select(F.col("key").alias("weekday"), "requests")
-    return metrics.report_from_counts(by_client, by_route, by_error)
+    return metrics.report_from_counts(by_client, by_route, by_error, sizes)
 
 
 def traffic_report(
