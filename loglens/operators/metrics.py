@@ -219,3 +219,43 @@ def daily_traffic_summary(staged: DataFrame) -> DataFrame:
         F.sum("response_bytes").alias("total_bytes"),
         F.count_if(F.col("status") == 400).alias("bad_requests"),
     )
+
+
+def status_class(status: Column) -> Column:
+    """``2xx`` .. ``5xx`` for statuses 200-599, ``other`` for any other
+    integer, NULL for a missing status."""
+    return (
+        F.when(status.between(200, 599), F.concat((status / 100).cast("int").cast("string"), F.lit("xx")))
+        .when(status.isNotNull(), F.lit("other"))
+    )
+
+
+def status_class_summary(staged: DataFrame) -> DataFrame:
+    """Per request date and status class: requests and bytes served (NULL
+    when no request of the group has a size)."""
+    return staged.groupBy("request_date", status_class(F.col("status")).alias("status_class")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.sum("response_bytes").alias("total_bytes"),
+    )
+
+
+def hourly_traffic(staged: DataFrame) -> DataFrame:
+    """Per hour of day as written (``00`` .. ``23``, NULL without a time):
+    requests, distinct non-NULL clients and bytes served."""
+    hour = F.substring(F.col("request_time"), 1, 2)
+    return staged.groupBy(hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_distinct("client_ip").alias("distinct_clients"),
+        F.sum("response_bytes").alias("total_bytes"),
+    )
+
+
+def top_routes_by_bytes(staged: DataFrame, k: int = 6) -> DataFrame:
+    """``(rank, route, total_bytes)``: the ``k`` routes serving the most bytes
+    (routes without any size are left out), ties by route ascending."""
+    by_route = (
+        staged.where(F.col("route").isNotNull() & F.col("response_bytes").isNotNull())
+        .groupBy("route")
+        .agg(F.sum("response_bytes").alias("requests"))
+    )
+    return ranked_table(top_k(by_route, "route", k), "route").withColumnRenamed("requests", "total_bytes")

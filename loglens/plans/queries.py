@@ -762,3 +762,51 @@ def jdbc_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 JDBC_OVERWRITE_SQL = "SELECT * FROM staged_requests"
+
+
+# --- further traffic views ----------------------------------------------------------
+
+
+def status_class_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and bytes per request date and status class (2xx .. 5xx)."""
+    return metrics.status_class_summary(_staged(spark, tables_dir))
+
+
+STATUS_CLASS_SUMMARY_SQL = """
+SELECT request_date,
+       CASE WHEN status BETWEEN 200 AND 599 THEN CAST(status // 100 AS VARCHAR) || 'xx'
+            WHEN status IS NOT NULL THEN 'other' END AS status_class,
+       count(*) AS requests, CAST(sum(response_bytes) AS BIGINT) AS total_bytes
+FROM staged_requests GROUP BY 1, 2
+"""
+
+
+def hourly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, distinct clients and bytes per hour of day as written."""
+    return metrics.hourly_traffic(_staged(spark, tables_dir))
+
+
+HOURLY_TRAFFIC_SQL = """
+SELECT substring(request_time, 1, 2) AS hour, count(*) AS requests,
+       count(DISTINCT client_ip) AS distinct_clients, CAST(sum(response_bytes) AS BIGINT) AS total_bytes
+FROM staged_requests GROUP BY 1
+"""
+
+
+def top_routes_by_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six routes serving the most bytes, with their rank."""
+    return metrics.top_routes_by_bytes(_staged(spark, tables_dir), 6)
+
+
+TOP_ROUTES_BY_BYTES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY total_bytes DESC, route ASC) AS INTEGER) AS rank, route, total_bytes
+FROM (SELECT route, CAST(sum(response_bytes) AS BIGINT) AS total_bytes FROM staged_requests
+      WHERE route IS NOT NULL AND response_bytes IS NOT NULL GROUP BY route)
+QUALIFY rank <= 6
+"""
+
+
+def late_lines_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host, delivered lines whose stamp is earlier than their file's hour."""
+    staged = incremental.stage_lines(table(spark, tables_dir, "log_lines"))
+    return delivery.late_lines_by_host(staged, table(spark, tables_dir, "log_files"))
