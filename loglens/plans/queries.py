@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions import fields as fx
-from loglens.operators import clean, delivery, metrics, profile, sketches
+from loglens.operators import clean, delivery, metrics, profile, sessions, sketches
 from loglens.plans import incremental, jobs, workspace
 from loglens.schema import REQUIRED_RAW_FIELDS, WEEKDAY_LABELS
 from loglens.sources import report_json as report_json_sink
@@ -810,3 +810,8 @@ def late_lines_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per host, delivered lines whose stamp is earlier than their file's hour."""
     staged = incremental.stage_lines(table(spark, tables_dir, "log_lines"))
     return delivery.late_lines_by_host(staged, table(spark, tables_dir, "log_files"))
+
+
+def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits per client: a new visit after 30 minutes without requests."""
+    return sessions.client_sessions(_staged(spark, tables_dir), gap_seconds=1800)
