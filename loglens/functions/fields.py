@@ -26,7 +26,11 @@ def strict_integer(text: Column, type_name: str = "bigint") -> Column:
     Only an optional sign followed by ASCII digits is accepted, within the
     range of ``type_name``; so ``-``, ``1.5``, empty text and tabs give NULL.
     """
-    trimmed = F.trim(text)
+    return integer_of_trimmed(F.trim(text), type_name)
+
+
+def integer_of_trimmed(trimmed: Column, type_name: str = "bigint") -> Column:
+    """:func:`strict_integer` for text whose spaces are already trimmed."""
     return F.when(trimmed.rlike(INTEGER_SHAPE), trimmed.try_cast(type_name))
 
 
@@ -79,7 +83,11 @@ def request_time(stamp: Column) -> Column:
 
     NULL when there are fewer than four pieces; no range check.
     """
-    pieces = F.split(stamp, ":")
+    return time_of_stamp_pieces(F.split(stamp, ":"))
+
+
+def time_of_stamp_pieces(pieces: Column) -> Column:
+    """:func:`request_time` for a stamp already cut at every ``:``."""
     return F.when(
         F.size(pieces) >= 4,
         F.concat_ws(":", F.get(pieces, 1), F.get(pieces, 2), F.get(pieces, 3)),

@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.fields import (
-    request_date,
-    request_method,
-    request_target,
-    request_time,
+    extract_bracketed,
+    integer_of_trimmed,
+    parse_log_date,
     route_of,
     strict_integer,
+    time_of_stamp_pieces,
     weekday_label,
 )
 from loglens.schema import RAW_FIELDS, STAGED_SCHEMA, UNUSED_RAW_FIELDS, WEEKDAY_LABELS
@@ -69,19 +69,44 @@ def clean_access_log(
     Input needs ``client_ip, stamp, request, status, response_bytes``; other
     columns are dropped, except ``keep`` (for example a line key), which is
     passed through in front.  The other columns are exactly the staged schema.
+
+    The work is a chain of projections: the request and the stamp are cut
+    once, and intermediate values (the target, the date text) are computed
+    once and read by the next projection, so conditional expressions never
+    evaluate them again.
     """
-    stamp = _col("stamp")
-    target = request_target(_col("request"))
-    date = request_date(stamp)
-    staged = df.select(
-        *[_col(c) for c in keep],
+    carried = [_col(c) for c in keep]
+    pieces = df.select(
+        *carried,
         _col("client_ip").cast("string").alias("client_ip"),
-        strict_integer(_col("status"), "int").alias("status"),
-        strict_integer(_col("response_bytes"), "bigint").alias("response_bytes"),
-        request_method(_col("request")).alias("method"),
-        route_of(target).alias("route"),
-        date.alias("request_date"),
-        request_time(stamp).alias("request_time"),
-        weekday_label(date, labels).alias("weekday"),
+        F.trim(_col("status")).alias("_status"),
+        F.trim(_col("response_bytes")).alias("_size"),
+        F.split(_col("request"), " ").alias("_request"),
+        F.split(_col("stamp"), ":").alias("_stamp"),
+    )
+    parts = pieces.select(
+        *carried,
+        "client_ip",
+        integer_of_trimmed(F.col("_status"), "int").alias("status"),
+        integer_of_trimmed(F.col("_size"), "bigint").alias("response_bytes"),
+        F.get(F.col("_request"), 0).alias("method"),
+        F.get(F.col("_request"), 1).alias("_target"),
+        extract_bracketed(F.get(F.col("_stamp"), 0)).alias("_date_text"),
+        time_of_stamp_pieces(F.col("_stamp")).alias("request_time"),
+    )
+    dated = parts.select(
+        *carried,
+        "client_ip",
+        "status",
+        "response_bytes",
+        "method",
+        route_of(F.col("_target")).alias("route"),
+        parse_log_date(F.col("_date_text")).alias("request_date"),
+        "request_time",
+    )
+    staged = dated.select(
+        *carried,
+        *[c for c in STAGED_SCHEMA.fieldNames() if c != "weekday"],
+        weekday_label(F.col("request_date"), labels).alias("weekday"),
     )
-    return staged.select(*[_col(c) for c in keep], *[F.col(f.name).cast(f.dataType) for f in STAGED_SCHEMA.fields])
+    return staged.select(*carried, *[F.col(f.name).cast(f.dataType) for f in STAGED_SCHEMA.fields])
