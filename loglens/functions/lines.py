@@ -12,8 +12,10 @@ The split rule, applied to each line:
 * empty fields are NULL; fields past the requested number are ignored.
 
 One Java regular expression, evaluated once per line by
-``regexp_extract_all``, cuts the line into its raw fields; cheap string
-functions then strip the quotes.  Everything runs in the JVM.  Use
+``regexp_extract_all``, cuts the line into its fields; its capture holds a
+field's opening quote (if any) and its text, the closing quote being matched
+outside the capture, so only the opening quote and the escaped quotes are
+left to a cheap string step.  Everything runs in the JVM.  Use
 :func:`split_fields` on a DataFrame: it computes the cut once in its own
 projection, so the per-field steps never evaluate the regular expression
 again.
@@ -28,44 +30,44 @@ from pyspark.sql import functions as F
 
 from loglens.schema import RAW_FIELDS
 
-# One raw field together with the space in front of it: a quoted field
-# (opening quote, then anything but a closing quote -- a quote followed by a
-# space or the end -- with a backslash-quote pair taken as text) or a bare
-# run of non-space characters.  Possessive quantifiers keep very long fields
-# (routes with query strings thousands of characters long) free of
-# backtracking.
-FIELD_PATTERN = r' (?:"(?:[^"\\]++|\\"?|"(?! |\z))*+(?:"|\z)|[^ ]*+)'
+# One field and the space in front of it.  The capture is either a quoted
+# field -- its opening quote, then anything but a closing quote (a quote
+# followed by a space or the end), a backslash-quote pair counting as text --
+# or a bare run of non-space characters; a closing quote is matched after
+# the capture.  The lookbehinds pick the branch by whether an opening quote
+# was taken.  Possessive quantifiers keep very long fields (routes with query
+# strings thousands of characters long) free of backtracking.
+FIELD_PATTERN = r' ("?+(?:(?<=")(?:[^"\\]++|\\"?|"(?! |\z))*+|(?<!")[^ ]*+))"?'
 
-# A line holding nothing but white space (or nothing at all).
-BLANK_PATTERN = r"^\s*\z"
+# White space for blank lines: space, tab, LF, vertical tab, form feed, CR.
+WHITE_SPACE = " \t\n\u000b\u000c\r"
 
 _PIECES = "_log_line_pieces"
 
 
 def strip_line_end(line: Column) -> Column:
     """Drop one trailing carriage return."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def is_blank(line: Column) -> Column:
     """True for an empty or white-space-only line (NULL stays NULL)."""
-    return line.rlike(BLANK_PATTERN)
+    return F.btrim(line, F.lit(WHITE_SPACE)) == ""
 
 
 def line_pieces(line: Column) -> Column:
-    """The raw fields of a line, each with its leading space and quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(" "), strip_line_end(line)), F.lit(FIELD_PATTERN), 0)
+    """The fields of a line as captured: a quoted field keeps its opening
+    quote and its backslash-quote pairs."""
+    return F.regexp_extract_all(F.concat(F.lit(" "), strip_line_end(line)), F.lit(FIELD_PATTERN), 1)
 
 
 def field_value(piece: Column) -> Column:
-    """The value of one raw field: leading space dropped, quotes of a quoted
-    field removed and its backslash-quote pairs turned into quotes; NULL when
-    empty or missing."""
-    text = F.substring(piece, 2, 1 << 30)
-    inside = F.substring(text, 2, 1 << 30)
-    closed = inside.endswith('"') & ~inside.endswith('\\"')
-    unquoted = F.when(closed, inside.substr(F.lit(1), F.length(inside) - 1)).otherwise(inside)
-    value = F.when(text.startswith('"'), F.replace(unquoted, F.lit('\\"'), F.lit('"'))).otherwise(text)
+    """The value of one captured field: a quoted field loses its opening
+    quote and its backslash-quote pairs become quotes; NULL when empty or
+    missing."""
+    value = F.when(
+        piece.startswith('"'), F.replace(F.substring(piece, 2, 1 << 30), F.lit('\\"'), F.lit('"'))
+    ).otherwise(piece)
     return F.nullif(value, F.lit(""))
 
 
