@@ -1,16 +1,21 @@
-"""Bounded-memory estimates of traffic metrics, all single-pass built-in
-aggregates whose buffers merge map-side.
-
-* Distinct counts use the HyperLogLog sketch of ``hll_sketch_agg``: a fixed
-  ``2^lg_k``-register sketch per buffer (about 32 KB at ``lg_k = 16``,
-  relative standard error about ``1.04 / 2^(lg_k / 2)``, 0.4 %).  It keeps
-  its state as one object, so many columns in one aggregate stay cheap.
-* Quantiles use ``percentile_approx``: a mergeable quantile summary whose
-  rank error is at most ``n / accuracy``.
-* Heavy hitters use ``approx_top_k``, a frequent-items sketch holding at most
-  ``max_items`` counters; an estimate is off by at most about
-  ``3.5 n / max_items``.  A key holding a third of all rows is just one
-  counter, so skew costs nothing.
+"""Bounded-memory estimates of traffic metrics.
+
+Every estimate is a fixed-size sketch built per task and merged, never a
+per-key table.  Merging is two-level: rows are spread over ``buckets`` by a
+hash, each bucket's sketches are merged by its own reducer, and only the
+bucket results -- one row per bucket -- meet in one final task.  A single
+global sketch aggregate would instead merge one sketch per input task in a
+single task, which grows with the input.
+
+* Distinct counts: HyperLogLog (``hll_sketch_agg``).  Buckets hash the value,
+  so they hold disjoint sets of values and the counts add up.
+* Heavy hitters: the frequent-items sketch of ``approx_top_k``, at most
+  ``max_items`` counters per bucket (values again split by hash); an
+  estimate is off by at most about ``3.5 n / max_items``.  A value holding a
+  third of all rows is one counter in its bucket, so skew costs nothing.
+* Quantiles: KLL sketches (``kll_sketch_agg_bigint``) merged with
+  ``kll_merge_agg_bigint``; the rank error is about ``2.3 / k^0.97`` of n
+  (well under 0.1 % at the default ``k``).
 """
 
 from __future__ import annotations
@@ -21,65 +26,101 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
+
+from loglens.operators.profile import value_key
+
+DEFAULT_BUCKETS = 64
 
 _HLL_TYPES = (T.StringType, T.IntegerType, T.LongType, T.BinaryType)
 
 
+def _bucket(values: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(values), F.lit(int(buckets)))
+
+
 def _hll_input(df: DataFrame, name: str) -> Column:
     column = F.col(f"`{name}`")
     if isinstance(df.schema[name].dataType, _HLL_TYPES):
         return column
-    return column.cast("string")
+    return value_key(df, name)
 
 
-def approx_distinct(df: DataFrame, column: str, lg_k: int = 16, count_null: bool = True) -> DataFrame:
+def approx_distinct(
+    df: DataFrame, column: str, lg_k: int = 14, count_null: bool = True, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """One row, ``distinct_<column>`` as double: estimated distinct values,
-    plus one when ``count_null`` and a NULL occurs.  With the default
-    ``lg_k`` the error stays under 2 % with a margin of about five standard
-    errors."""
-    c = F.col(column)
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(_hll_input(df, column), lg_k)).cast("double")
+    plus one when ``count_null`` and a NULL occurs.
+
+    Each bucket's sketch has a relative standard error of about
+    ``1.04 / 2^(lg_k / 2)`` (0.8 % at ``lg_k = 14``), and the bucket errors
+    average out in the sum, so the total stays far inside 2 %.
+    """
+    values = _hll_input(df, column)
+    per_bucket = df.groupBy(_bucket(values, buckets).alias("bucket")).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(values, lg_k)).alias("distinct"),
+        F.max(values.isNull().cast("int")).alias("has_null"),
+    )
+    estimate = F.coalesce(F.sum("distinct").cast("double"), F.lit(0.0))
     if count_null:
-        estimate = estimate + F.max(F.when(c.isNull(), 1.0).otherwise(0.0))
-    return df.agg(F.coalesce(estimate, F.lit(0.0)).alias(f"distinct_{column}"))
+        estimate = estimate + F.coalesce(F.max("has_null"), F.lit(0)).cast("double")
+    return per_bucket.agg(estimate.alias(f"distinct_{column}"))
 
 
-def approx_profile_distinct(df: DataFrame, lg_k: int = 16, columns: Sequence[str] | None = None) -> DataFrame:
+def approx_profile_distinct(
+    df: DataFrame, lg_k: int = 14, columns: Sequence[str] | None = None, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """``column_name, approx_distinct``: estimated distinct non-NULL values of
-    every column from one pass, without expanding rows per column.  Values
-    of types the sketch does not take directly are compared as text."""
+    every column from one pass.  Rows are unpivoted into ``(column, value)``
+    pairs, sketched per column and value bucket, and the bucket estimates of
+    each column are added; values are compared through an exact text key."""
     names = list(df.columns) if columns is None else list(columns)
-    wide = df.agg(
-        *[
-            F.hll_sketch_estimate(F.hll_sketch_agg(_hll_input(df, n), lg_k)).alias(f"d{i}")
-            for i, n in enumerate(names)
-        ]
-    )
-    entries = [
-        F.struct(
-            F.lit(n).alias("column_name"),
-            F.coalesce(F.col(f"d{i}"), F.lit(0)).cast("double").alias("approx_distinct"),
+    pairs = df.select(
+        F.inline(
+            F.array(
+                *[F.struct(F.lit(i).alias("column_index"), value_key(df, n).alias("value")) for i, n in enumerate(names)]
+            )
         )
-        for i, n in enumerate(names)
-    ]
-    return wide.select(F.inline(F.array(*entries)))
+    ).where(F.col("value").isNotNull())
+    per_bucket = pairs.groupBy("column_index", _bucket(F.col("value"), buckets).alias("bucket")).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_k)).alias("distinct")
+    )
+    seeds = df.sparkSession.createDataFrame(
+        [(i, 0) for i in range(len(names))], "column_index int, distinct bigint"
+    )
+    per_column = per_bucket.select("column_index", "distinct").unionByName(seeds).groupBy("column_index").agg(
+        F.sum("distinct").cast("double").alias("approx_distinct")
+    )
+    labels = F.array(*[F.lit(n) for n in names])
+    return per_column.select(F.get(labels, F.col("column_index")).alias("column_name"), "approx_distinct")
 
 
 def approx_quantiles(
     df: DataFrame,
     column: str,
     probabilities: Sequence[float] = (0.5, 0.9, 0.99),
-    accuracy: int = 10000,
+    k: int = 4000,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """``p, <column>``: one row per probability, NULL when there are no
-    values.  The rank of each answer is within ``n / accuracy`` of ``p n``."""
+    values.  Each answer is one of the values, at a rank within a small
+    fraction of ``n`` of ``p n``.  The column must be integral."""
     probs = [float(p) for p in probabilities]
-    answers = F.percentile_approx(F.col(column), probs, accuracy)
+    values = F.col(column).cast("bigint")
+    per_bucket = (
+        df.where(values.isNotNull())
+        .groupBy(_bucket(values, buckets).alias("bucket"))
+        .agg(F.kll_sketch_agg_bigint(values, F.lit(int(k))).alias("sketch"), F.count(F.lit(1)).alias("n"))
+    )
+    merged = per_bucket.agg(F.kll_merge_agg_bigint("sketch").alias("sketch"), F.sum("n").alias("n"))
+    answers = F.when(
+        F.col("n") > 0, F.kll_sketch_get_quantile_bigint("sketch", F.array(*[F.lit(p) for p in probs]))
+    )
     items = F.transform(
         F.array(*[F.lit(p) for p in probs]),
         lambda p, i: F.struct(p.alias("p"), F.get(answers, i).alias(column)),
     )
-    return df.agg(items.alias("items")).select(F.inline("items"))
+    return merged.select(F.inline(items))
 
 
 def heavy_hitters(
@@ -87,25 +128,31 @@ def heavy_hitters(
     column: str,
     min_share: float = 0.01,
     max_items: int = 100_000,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """``<column>, requests``: keys holding at least ``min_share`` of all rows.
+    """``<column>, requests``: values holding at least ``min_share`` of all rows.
 
-    ``n`` counts all rows; NULL keys are never reported.  Keys are reported
-    when their estimate reaches ``0.75 * min_share * n``: with the sketch's
-    error far below ``0.25 * min_share * n``, every key with at least
+    ``n`` counts all rows; NULL values are never reported.  Values are
+    reported when their estimate reaches ``0.75 * min_share * n``: with the
+    sketch error far below ``0.25 * min_share * n``, every value with at least
     ``min_share * n`` rows appears and none with fewer than half of that.
-    The estimates are within 1 % of the true counts for reported keys.
+    Estimates are within 1 % of the true counts of reported values.
     """
-    error_share = 3.5 / max_items
-    if error_share > 0.1 * min_share:
+    if 3.5 / max_items > 0.1 * min_share:
         raise ValueError("max_items too small for the requested share")
     threshold = 0.75 * min_share
-    # Fewer than 1 / threshold keys can reach the threshold; ask for twice
-    # as many so that sketch error never pushes one out of the list.
+    # Fewer than 1 / threshold values can reach the threshold in all and so
+    # in any bucket; asking for twice as many keeps sketch error from pushing
+    # one out of its bucket's list.
     k = int(math.ceil(2.0 / threshold)) + 1
-    top = F.call_function("approx_top_k", F.col(column).cast("string"), F.lit(k), F.lit(max_items))
-    summary = df.agg(F.count(F.lit(1)).alias("n"), top.alias("top"))
-    items = summary.select("n", F.explode("top").alias("entry"))
-    return items.where(
-        F.col("entry.item").isNotNull() & (F.col("entry.count") >= F.col("n") * F.lit(threshold))
+    values = F.col(column).cast("string")
+    top = F.call_function("approx_top_k", values, F.lit(k), F.lit(int(max_items)))
+    per_bucket = df.groupBy(_bucket(values, buckets).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("n"), top.alias("top")
+    )
+    # At most ``buckets`` rows: the total row count is a window over them.
+    with_total = per_bucket.withColumn("total", F.sum("n").over(Window.partitionBy(F.lit(0))))
+    entries = with_total.select("total", F.explode("top").alias("entry"))
+    return entries.where(
+        F.col("entry.item").isNotNull() & (F.col("entry.count") >= F.col("total") * F.lit(threshold))
     ).select(F.col("entry.item").alias(column), F.col("entry.count").cast("double").alias("requests"))

@@ -86,3 +86,16 @@ def test_distinct_counts_null_once(spark):
     assert sketches.approx_distinct(df, "client_ip").collect()[0][0] == 3.0
     empty = spark.createDataFrame([], "client_ip string")
     assert sketches.approx_distinct(empty, "client_ip").collect()[0][0] == 0.0
+
+
+@pytest.mark.parametrize("buckets", [1, 7, 64])
+def test_bucket_count_does_not_change_answers(spark, buckets):
+    tables_dir = f"{data_dir()}/sf0.01"
+    staged = spark.read.parquet(f"{tables_dir}/staged_requests.parquet")
+    exact = staged.select("client_ip").distinct().count()
+    got = sketches.approx_distinct(staged, "client_ip", buckets=buckets).first()[0]
+    assert abs(got - exact) <= 0.02 * exact
+    heavy = {r.client_ip for r in sketches.heavy_hitters(staged, "client_ip", buckets=buckets).collect()}
+    assert heavy == {r.client_ip for r in queries.approx_heavy_clients(spark, tables_dir).collect()}
+    q1 = [r.response_bytes for r in sketches.approx_quantiles(staged, "response_bytes", buckets=buckets).collect()]
+    assert len(q1) == 3 and all(v is not None for v in q1)
