@@ -36,11 +36,14 @@ def scan_access_log(spark: SparkSession, lines_path: str) -> DataFrame:
 def read_log_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Raw fields of plain or compressed (``.gz``, ``.bz2``) log text files.
 
-    Files are split across tasks by Spark's text source; ``file_name`` is
-    taken from the file metadata.  A missing path raises.
+    Lines are cut at LF only (a CR before it is dropped by the split rule, a
+    CR elsewhere stays in the line).  Plain and ``.bz2`` files are split
+    across tasks by Spark's text source; a ``.gz`` file is read by one task,
+    so many gzip files parallelise and one huge one does not.
+    ``file_name`` comes from the file metadata.  A missing path raises.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    text = spark.read.text(paths).select(
+    text = spark.read.option("lineSep", "\n").text(paths).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
     )
     return parse_lines(text, keep=("file_name",))

@@ -15,6 +15,7 @@ from loglens.functions import fields as fx
 from loglens.operators import clean, metrics, profile
 from loglens.plans import jobs
 from loglens.sources import jdbc, report_json, staging
+from loglens.sources import text as text_source
 from loglens.sources.text import parse_lines
 
 
@@ -286,3 +287,12 @@ def test_job_from_gzip_text(spark, scratch):
     assert report.total_bytes == 16777217 + 401 + 0 + 5
     with pytest.raises(Exception):
         jobs.access_log_job_from_text(spark, os.path.join(scratch, "missing"), os.path.join(scratch, "run2"))
+
+
+def test_text_lines_cut_at_line_feed_only(spark, scratch):
+    # Made-up log text with a bare CR inside a line and CRLF line ends.
+    path = os.path.join(scratch, "access.log")
+    with open(path, "wb") as handle:
+        handle.write(b'a\rb "x y" c\r\nsecond line\n\n')
+    rows = [tuple(r)[1:4] for r in text_source.read_log_text(spark, path).collect()]
+    assert sorted(rows) == [("a\rb", "x y", "c"), ("second", "line", None)]
