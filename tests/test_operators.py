@@ -86,6 +86,25 @@ def test_name_log_fields_from_positional_columns(session):
     assert clean.name_log_fields(df).columns == ["client_ip", "stamp", "request", "status", "response_bytes"]
 
 
+def test_table_steps_compose_like_the_one_go_cleaning(session):
+    raw = parse_lines(session.createDataFrame([(line,) for line in EDGE_LINES], "line string"))
+    stepped = (
+        clean.name_log_fields(raw)
+        .transform(clean.split_request_column)
+        .transform(clean.add_request_date)
+        .transform(clean.replace_with_request_time)
+        .transform(clean.add_weekday)
+        .transform(clean.cast_response_bytes)
+        .withColumn("status", fx.strict_integer(F.col("status"), "int"))
+        .select(*clean.STAGED_SCHEMA.fieldNames())
+    )
+    assert sorted(map(tuple, stepped.collect())) == sorted(EXPECTED)
+    with_token, name = clean.add_token(session.createDataFrame([("2024-10-01T12:34:56",)], "d string"), "d", "T", 0)
+    assert name == "raw_d" and with_token.columns == ["d", "raw_d"] and with_token.first().raw_d == "2024-10-01"
+    bracketed = clean.keep_bracketed(session.createDataFrame([("field[2024-10-01]",)], "c string"), "c")
+    assert bracketed.first().c == "2024-10-01"
+
+
 # --- edge lines through the split and the cleaning ------------------------------
 
 EDGE_LINES = [
@@ -296,3 +315,10 @@ def test_text_lines_cut_at_line_feed_only(spark, scratch):
         handle.write(b'a\rb "x y" c\r\nsecond line\n\n')
     rows = [tuple(r)[1:4] for r in text_source.read_log_text(spark, path).collect()]
     assert sorted(rows) == [("a\rb", "x y", "c"), ("second", "line", None)]
+
+
+def test_job_fails_on_missing_input(spark, scratch):
+    with pytest.raises(Exception):
+        jobs.access_log_job(spark, os.path.join(scratch, "no_such_table"), os.path.join(scratch, "run"))
+    with pytest.raises(Exception):
+        jobs.fields_to_report(spark, os.path.join(scratch, "no_such_table"), os.path.join(scratch, "run"))
