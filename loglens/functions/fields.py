@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from loglens.schema import WEEKDAY_LABELS
 
-# day (1-2 digits) / three-letter month / four-digit year
-LOG_DATE_SHAPE = r"^[0-9]{1,2}/[A-Za-z]{3}/[0-9]{4}\z"
+# day (1-2 digits) / three-letter month / four-digit year (there is no year 0)
+LOG_DATE_SHAPE = r"^[0-9]{1,2}/[A-Za-z]{3}/(?!0000)[0-9]{4}\z"
 LOG_DATE_FORMAT = "d/MMM/yyyy"
 
 INTEGER_SHAPE = r"^[+-]?[0-9]+\z"

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.fields import LOG_DATE_FORMAT
+from loglens.functions.fields import parse_log_date
 
 LINE_KEY = ("file_name", "line_no")
 
@@ -55,7 +55,7 @@ def body_defect(body: Column) -> Column:
     return (
         F.when(body == "", F.lit("blank"))
         .when(date_text == "", F.lit("malformed"))
-        .when(F.try_to_date(date_text, LOG_DATE_FORMAT).isNull(), F.lit("bad_date"))
+        .when(parse_log_date(date_text).isNull(), F.lit("bad_date"))
     )
 
 

@@ -54,7 +54,7 @@ _SQL_DATE_TEXT_OF_STAMP = (
     r"THEN regexp_extract(string_split(stamp, ':')[1], '\[([^\[\]]*)', 1) END"
 )
 _SQL_PARSE_DATE = (
-    "CASE WHEN regexp_full_match({t}, '[0-9]{{1,2}}/[A-Za-z]{{3}}/[0-9]{{4}}') "
+    "CASE WHEN regexp_full_match({t}, '[0-9]{{1,2}}/[A-Za-z]{{3}}/[0-9]{{4}}') AND NOT ends_with({t}, '/0000') "
     "THEN try_strptime({t}, '%d/%b/%Y')::DATE END"
 )
 _SQL_WEEKDAY = "['Dom', 'Seg', 'Ter', 'Qua', 'Qui', 'Sex', 'Sab'][dayofweek({d}) + 1]"

@@ -33,6 +33,7 @@ LOG_PART = st.sampled_from(
         '10.0.0.1 - - [02/Mar/2026:24:00:00 -0300] "GET / HTTP/1.1" 200 5',
         '10.0.0.1 - - [02/Mar/2026:02:36:52 -0300] "GET / HTTP/1.1" 200 5 "r" "u a"',
         '10.0.0.1 - a b [02/Mar/2026:02:36:52 -0300] "GET / HTTP/1.1" 200 5',
+        '10.0.0.1 - - [01/Jan/0000:00:00:00 +0000] "GET / HTTP/1.1" 200 5',
     ]
 )
 
