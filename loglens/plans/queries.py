@@ -44,7 +44,7 @@ def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "staged_requests")
 
 
-# DuckDB expressions shared by several reference queries below.
+# DuckDB expressions shared by several of the SQL statements below.
 _SQL_STRICT_INT = (
     "CASE WHEN regexp_full_match(trim({c}, ' '), '[+-]?[0-9]+') "
     "THEN TRY_CAST(trim({c}, ' ') AS {t}) END"

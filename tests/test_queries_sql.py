@@ -1,4 +1,4 @@
-"""Every named query that has reference SQL returns what DuckDB returns,
+"""Every named query that has an SQL statement returns what DuckDB returns,
 on the regular tables and on the copy with nulls and repeated keys."""
 
 from __future__ import annotations
