@@ -26,9 +26,9 @@ from loglens.functions import fields as fx
 from loglens.operators import clean, delivery, metrics, profile, sessions, sketches
 from loglens.plans import incremental, jobs, workspace
 from loglens.schema import REQUIRED_RAW_FIELDS, WEEKDAY_LABELS
+from loglens.sources import archives, jdbc, staging, text
 from loglens.sources import report_json as report_json_sink
 from loglens.streaming import jobs as streaming_jobs
-from loglens.sources import archives, jdbc, staging, text
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -57,7 +57,7 @@ _SQL_PARSE_DATE = (
     "CASE WHEN regexp_full_match({t}, '[0-9]{{1,2}}/[A-Za-z]{{3}}/[0-9]{{4}}') AND NOT ends_with({t}, '/0000') "
     "THEN try_strptime({t}, '%d/%b/%Y')::DATE END"
 )
-_SQL_WEEKDAY = "['Dom', 'Seg', 'Ter', 'Qua', 'Qui', 'Sex', 'Sab'][dayofweek({d}) + 1]"
+_SQL_WEEKDAY = "[" + ", ".join(f"'{label}'" for label in WEEKDAY_LABELS) + "][dayofweek({d}) + 1]"
 _SQL_TIME = (
     "CASE WHEN len(string_split(stamp, ':')) >= 4 THEN "
     "concat_ws(':', string_split(stamp, ':')[2], string_split(stamp, ':')[3], "
