@@ -103,16 +103,25 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield flush()
 
 
-def archive_lines(archives: DataFrame) -> DataFrame:
+def _spread(archives: DataFrame, partitions: int | None) -> DataFrame:
+    """Optionally spread archives over ``partitions`` tasks by name before
+    unpacking.  Unpacking costs far more than moving the compressed bytes, so
+    this pays off when a few input splits hold many archives."""
+    return archives if not partitions else archives.repartition(int(partitions), "archive_name")
+
+
+def archive_lines(archives: DataFrame, partitions: int | None = None) -> DataFrame:
     """``archive_name, member_name, line_no, line`` for every line of every
     file member of every readable archive (blank lines included)."""
-    return archives.select("archive_name", "content").mapInArrow(_unpack, ARCHIVE_LINES_SCHEMA)
+    return _spread(archives.select("archive_name", "content"), partitions).mapInArrow(
+        _unpack, ARCHIVE_LINES_SCHEMA
+    )
 
 
-def scan_zipped_logs(archives: DataFrame) -> DataFrame:
+def scan_zipped_logs(archives: DataFrame, partitions: int | None = None) -> DataFrame:
     """Every non-blank line of every readable archive, split into the eight
     raw fields, keyed by ``archive_name, member_name, line_no``."""
-    lines = archive_lines(archives)
+    lines = archive_lines(archives, partitions)
     line = F.col("line")
     return split_fields(
         lines.where(~is_blank(line)), "line", RAW_FIELDS, keep=("archive_name", "member_name", "line_no")
@@ -135,9 +144,9 @@ def _find_unreadable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_pydict(found, schema=schema)
 
 
-def unreadable_archives(archives: DataFrame) -> DataFrame:
+def unreadable_archives(archives: DataFrame, partitions: int | None = None) -> DataFrame:
     """``archive_name, received_at, error`` for each archive that cannot be
     opened or read back intact."""
-    return archives.select("archive_name", "received_at", "content").mapInArrow(
+    return _spread(archives.select("archive_name", "received_at", "content"), partitions).mapInArrow(
         _find_unreadable, UNREADABLE_SCHEMA
     )

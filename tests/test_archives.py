@@ -132,3 +132,12 @@ def test_archive_job_matches_sql(spark, folder):
                 "CAST(user_agent AS VARCHAR) AS user_agent) FROM frame")
     expected = Counter(tuple(normalise(v) for v in r) for r in con.execute(queries.FIELDS_TO_REPORT_SQL).fetchall())
     assert spark_rows(queries.access_log_job_from_archives(spark, tables_dir)) == expected
+
+
+def test_spreading_archives_gives_the_same_lines(spark):
+    tables_dir = f"{data_dir()}/sf0.01"
+    stored = spark.read.parquet(f"{tables_dir}/log_archives.parquet")
+    assert spark_rows(archives.scan_zipped_logs(stored, partitions=8)) == spark_rows(archives.scan_zipped_logs(stored))
+    assert {r.archive_name for r in archives.unreadable_archives(stored, partitions=8).collect()} == {
+        r.archive_name for r in archives.unreadable_archives(stored).collect()
+    }
