@@ -6,6 +6,7 @@ import contextlib
 import io
 
 from conftest import data_dir
+from loglens.operators import profile
 from loglens.plans import queries
 
 
@@ -47,3 +48,18 @@ def test_sketches_stay_in_the_jvm(spark):
     for query in (queries.approx_heavy_clients, queries.approx_distinct_clients, queries.approx_size_quantiles):
         plan = _plan(query(spark, f"{data_dir()}/sf0.01"), run=False)
         assert "Python" not in plan and "MapInArrow" not in plan
+
+
+def test_screening_reads_the_table_once(spark):
+    fields = spark.read.parquet(f"{data_dir()}/sf0.01/log_fields.parquet")
+    stats = profile.column_statistics(fields, numeric=False)
+    plan = _plan(stats, run=False)
+    assert plan.count("FileScan parquet") == 1
+    assert "Expand" not in plan
+
+
+def test_top_k_queries_avoid_a_global_sort(spark):
+    for query in (queries.top_clients, queries.top_routes, queries.peak_error_weekday, queries.top_routes_by_bytes):
+        plan = _plan(query(spark, f"{data_dir()}/sf0.01"), run=False)
+        assert "TakeOrderedAndProject" in plan
+        assert "RangePartitioning" not in plan
