@@ -48,16 +48,20 @@ def extract_bracketed(text: Column) -> Column:
     return F.when(text.contains("["), F.regexp_extract(text, r"\[([^\[\]]*)", 1))
 
 
-def parse_log_date(text: Column, default: Column | None = None) -> Column:
+def parse_log_date(text: Column, default: Column | None = None, strict: bool = False) -> Column:
     """Parse ``d/Mon/yyyy`` (month in any letter case) into a date.
 
-    Impossible days (``31/Feb/2026``) and text of any other shape give NULL.
-    NULL or blank text gives ``default`` (NULL unless a column is passed,
-    for example ``F.current_date()``).
+    Impossible days (``31/Feb/2026``) and text of any other shape give NULL,
+    or, with ``strict``, fail the query with the offending text.  NULL or
+    blank text gives ``default`` (NULL unless a column is passed, for example
+    ``F.current_date()``).
     """
     parsed = F.when(text.rlike(LOG_DATE_SHAPE), F.try_to_date(text, LOG_DATE_FORMAT))
     blank = text.isNull() | (F.trim(text) == "")
     fallback = default if default is not None else F.lit(None).cast("date")
+    if strict:
+        failed = F.raise_error(F.concat(F.lit("not a log date: "), text)).cast("date")
+        parsed = F.when(parsed.isNull(), failed).otherwise(parsed)
     return F.when(blank, fallback).otherwise(parsed)
 
 

@@ -38,6 +38,16 @@ def test_parse_log_date(session):
     assert today[1] == today[2] == datetime.date.today()
 
 
+def test_parse_log_date_strict(session):
+    good = session.createDataFrame([("01/Jan/2024",), ("",)], "s string")
+    assert [r[0] for r in good.select(fx.parse_log_date(F.col("s"), F.current_date(), strict=True)).collect()] == [
+        datetime.date(2024, 1, 1), datetime.date.today()
+    ]
+    bad = session.createDataFrame([("31/Feb/2026",)], "s string")
+    with pytest.raises(Exception, match="not a log date"):
+        bad.select(fx.parse_log_date(F.col("s"), strict=True)).collect()
+
+
 def test_request_parts(session):
     df = session.createDataFrame([("GET /route/path?param=value",), ("get",), (None,), ("GET  /x",)], "r string")
     rows = df.select(
