@@ -118,3 +118,13 @@ def request_target(request: Column) -> Column:
 def route_of(target: Column) -> Column:
     """The target up to its first ``?``, with surrounding spaces trimmed."""
     return F.trim(F.substring_index(target, "?", 1))
+
+
+_TIME_SHAPE = r"^(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+
+
+def written_timestamp(date: Column, time: Column) -> Column:
+    """Request date and time as written, as ``timestamp_ntz``; NULL when
+    either is missing or the time is not a valid ``HH:mm:ss``."""
+    text = F.concat_ws(" ", date.cast("string"), time)
+    return F.when(date.isNotNull() & time.rlike(_TIME_SHAPE), F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd HH:mm:ss")))

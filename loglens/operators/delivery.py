@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.fields import parse_log_date
+from loglens.functions.fields import parse_log_date, written_timestamp
 
 LINE_KEY = ("file_name", "line_no")
 
@@ -148,11 +148,7 @@ def late_lines_by_host(staged_lines: DataFrame, files: DataFrame) -> DataFrame:
     lines without a date or time are never late.
     """
     joined = _join_registry(staged_lines, files)
-    time_ok = F.col("request_time").rlike(r"^(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z")
-    text = F.concat_ws(" ", F.col("request_date").cast("string"), F.col("request_time"))
-    written = F.when(
-        F.col("request_date").isNotNull() & time_ok, F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd HH:mm:ss"))
-    )
+    written = written_timestamp(F.col("request_date"), F.col("request_time"))
     delay = F.timestamp_diff("SECOND", written, F.col("rotated_at"))
     late = written.isNotNull() & (written < F.col("rotated_at"))
     return joined.groupBy("host").agg(

@@ -21,6 +21,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglens.functions.fields import written_timestamp
+
 DEFAULT_ERROR_CODES = (400,)
 CLIENT_ERROR_CODES = tuple(range(400, 500))
 
@@ -259,3 +261,31 @@ def top_routes_by_bytes(staged: DataFrame, k: int = 6) -> DataFrame:
         .agg(F.sum("response_bytes").alias("requests"))
     )
     return ranked_table(top_k(by_route, "route", k), "route").withColumnRenamed("requests", "total_bytes")
+
+
+def error_bursts(
+    staged: DataFrame, window_minutes: int = 5, min_requests: int = 5, min_share: float = 0.2
+) -> DataFrame:
+    """Windows of ``window_minutes`` (aligned to the hour, time as written) in
+    which a route had at least ``min_requests`` requests and server errors
+    (5xx) made up at least ``min_share`` of them.
+
+    Columns: ``route, window_start, window_end, requests, server_errors,
+    error_share``.  Requests without a valid date and time are left out.  A
+    busy route is spread over its windows, and counts are combined map-side.
+    """
+    stamp = written_timestamp(F.col("request_date"), F.col("request_time"))
+    timed = staged.select("route", "status", stamp.alias("ts")).where(F.col("ts").isNotNull())
+    windows = timed.groupBy("route", F.window("ts", f"{int(window_minutes)} minutes").alias("w")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("status").between(500, 599)).alias("server_errors"),
+    )
+    share = F.col("server_errors").cast("double") / F.col("requests")
+    return windows.where((F.col("requests") >= min_requests) & (share >= min_share)).select(
+        "route",
+        F.col("w.start").alias("window_start"),
+        F.col("w.end").alias("window_end"),
+        "requests",
+        "server_errors",
+        share.alias("error_share"),
+    )

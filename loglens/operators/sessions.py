@@ -20,19 +20,11 @@ buckets are merged by the same rule.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-_TIME_SHAPE = r"^(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
-
-
-def request_timestamp(date: Column, time: Column) -> Column:
-    """Date and time as written, as ``timestamp_ntz``; NULL when either is
-    missing or the time is not a valid ``HH:mm:ss``."""
-    text = F.concat_ws(" ", date.cast("string"), time)
-    return F.when(date.isNotNull() & time.rlike(_TIME_SHAPE), F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd HH:mm:ss")))
-
+from loglens.functions.fields import written_timestamp
 
 def client_sessions(staged: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 300) -> DataFrame:
     """One row per visit: ``client_ip, visit, started_at, ended_at,
@@ -46,7 +38,7 @@ def client_sessions(staged: DataFrame, gap_seconds: int = 1800, bucket_seconds:
     events = (
         staged.select(
             "client_ip",
-            request_timestamp(F.col("request_date"), F.col("request_time")).alias("ts"),
+            written_timestamp(F.col("request_date"), F.col("request_time")).alias("ts"),
             "response_bytes",
         )
         .where(F.col("client_ip").isNotNull() & F.col("ts").isNotNull())

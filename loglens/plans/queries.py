@@ -815,3 +815,26 @@ def late_lines_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
 def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits per client: a new visit after 30 minutes without requests."""
     return sessions.client_sessions(_staged(spark, tables_dir), gap_seconds=1800)
+
+
+def error_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routes and 5-minute windows where server errors reach 20 % of at
+    least 5 requests."""
+    return metrics.error_bursts(_staged(spark, tables_dir), 5, 5, 0.2)
+
+
+ERROR_BURSTS_SQL = r"""
+WITH t AS (
+  SELECT route, status,
+         CASE WHEN request_date IS NOT NULL
+                   AND regexp_full_match(request_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+              THEN CAST(request_date AS TIMESTAMP) + CAST(request_time AS INTERVAL) END AS ts
+  FROM staged_requests),
+w AS (
+  SELECT route, time_bucket(INTERVAL 5 MINUTE, ts) AS window_start, count(*) AS requests,
+         count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_errors
+  FROM t WHERE ts IS NOT NULL GROUP BY 1, 2)
+SELECT route, window_start, window_start + INTERVAL 5 MINUTE AS window_end, requests, server_errors,
+       server_errors / requests AS error_share
+FROM w WHERE requests >= 5 AND server_errors / requests >= 0.2
+"""
