@@ -33,7 +33,7 @@ import datetime
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from pyspark.sql.utils import AnalysisException
@@ -71,12 +71,17 @@ class RunSummary:
     unregistered_files: int  # -1 when the run did not list them
 
 
+def _local_time(value: datetime.datetime) -> Column:
+    """A wall-clock ``timestamp_ntz`` literal, whatever the session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _arrivals(files: DataFrame, after, through) -> DataFrame:
     window = files
     if after is not None:
-        window = window.where(F.col("received_at") > F.lit(after))
+        window = window.where(F.col("received_at") > _local_time(after))
     if through is not None:
-        window = window.where(F.col("received_at") <= F.lit(through))
+        window = window.where(F.col("received_at") <= _local_time(through))
     return window
 
 
