@@ -26,3 +26,15 @@ def test_query_matches_sql(spark, name, folder):
     tables_dir = f"{data_dir()}/{folder}"
     df = getattr(queries, name)(spark, tables_dir)
     assert_same(df, tables_dir, getattr(queries, name.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_matches_sql_with_ansi_off(spark, name):
+    tables_dir = f"{data_dir()}/sf0.01"
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        df = getattr(queries, name)(spark, tables_dir)
+        assert_same(df, tables_dir, getattr(queries, name.upper() + "_SQL"))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
