@@ -16,9 +16,9 @@ provider for large streams.
   which commits each batch exactly once through its own log.
 * :func:`errors_by_weekday` and :func:`traffic_report` keep their counts in a
   stateful aggregation (complete mode) and, after each batch, write the
-  current result to ``output/batch_id=N`` with the batch id, so a batch run
-  again after a failure rewrites the same folder.  :func:`latest` reads the
-  newest one.
+  current result to ``output/batch_id=N`` and then record ``N`` in
+  ``output/done``; a batch run again after a failure rewrites the same
+  folder.  :func:`latest` reads the newest recorded one.
 """
 
 from __future__ import annotations
@@ -72,9 +72,16 @@ def clean_to_staging(
     return _start(writer, checkpoint, available_now, interval)
 
 
+def _write_version(result: DataFrame, output: str, batch_id: int) -> None:
+    """Write one batch's result, then record the batch as done."""
+    result.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+    done = result.sparkSession.createDataFrame([(batch_id,)], "batch_id bigint")
+    done.coalesce(1).write.mode("append").parquet(f"{output}/done")
+
+
 def _versioned_writer(output: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        _write_version(batch, output, batch_id)
 
     return write
 
@@ -156,7 +163,7 @@ def traffic_report(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            report_from_key_counts(batch).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+            _write_version(report_from_key_counts(batch), output, batch_id)
         finally:
             batch.unpersist()
 
@@ -166,7 +173,13 @@ def traffic_report(
 
 
 def latest(spark: SparkSession, output: str) -> DataFrame:
-    """The result written by the newest batch under ``output``."""
-    written = spark.read.parquet(output)
-    newest = written.agg(F.max("batch_id")).first()[0]
-    return written.where(F.col("batch_id") == newest).drop("batch_id")
+    """The result of the newest batch whose write finished under ``output``.
+
+    A batch counts once it is recorded in ``output/done``, which happens
+    after its result is written, so a write cut short by a failure is never
+    read; only that one batch folder is read.
+    """
+    newest = spark.read.parquet(f"{output}/done").agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        raise FileNotFoundError(f"no finished batch under {output}")
+    return spark.read.parquet(f"{output}/batch_id={newest}")

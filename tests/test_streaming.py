@@ -75,3 +75,13 @@ def test_traffic_report_restart(spark, scratch, folder):
     )
     expected = metrics.traffic_report(_batch_staged(spark, tables_dir))
     assert spark_rows(streaming.latest(spark, out)) == spark_rows(expected)
+
+
+def test_latest_ignores_a_batch_cut_short(spark, scratch):
+    out = os.path.join(scratch, "counts")
+    schema = "weekday string, requests bigint"
+    streaming._write_version(spark.createDataFrame([("Seg", 3)], schema), out, 0)
+    streaming._write_version(spark.createDataFrame([("Seg", 5)], schema), out, 1)
+    # A later batch whose result was written but never recorded as done.
+    spark.createDataFrame([("Seg", 99)], schema).write.parquet(os.path.join(out, "batch_id=2"))
+    assert [tuple(r) for r in streaming.latest(spark, out).collect()] == [("Seg", 5)]
