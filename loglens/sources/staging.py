@@ -32,16 +32,26 @@ def _reads_from(df: DataFrame, path: str) -> bool:
 
 
 def stage_overwrite(
-    df: DataFrame, path: str, fmt: str = "parquet", options: dict[str, str] | None = None
+    df: DataFrame,
+    path: str,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+    partition_by: list[str] | None = None,
 ) -> None:
     """Write ``df`` as the staged table at ``path``, replacing data and schema.
 
     Every input split writes its own file (no ``coalesce``), so the write
-    scales with the cluster.  Refuses a path that ``df`` itself reads from.
+    scales with the cluster.  ``partition_by`` (for example
+    ``["request_date"]``) lays the table out in folders per value, so metrics
+    filtered on that column read only matching folders; the partition columns
+    then come last when the table is read back.  Refuses a path that ``df``
+    itself reads from.
     """
     if _reads_from(df, path):
         raise ValueError(f"staging path {path!r} is also an input of the table being staged")
     writer = df.write.format(fmt).mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if fmt == "delta":
         writer = writer.option("overwriteSchema", "true")
     for key, value in (options or {}).items():

@@ -3,14 +3,17 @@ both on and off."""
 
 from __future__ import annotations
 
+import contextlib
 import datetime
 import gzip
+import io
 import json
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from loglens.functions import fields as fx
 from loglens.operators import clean, metrics, profile
 from loglens.plans import jobs
@@ -275,6 +278,22 @@ def test_stage_overwrite_replaces_schema_and_refuses_own_input(spark, scratch):
         staging.stage_overwrite(staging.stage_scan(spark, path), path)
 
 
+def test_stage_partitioned_by_date_prunes_and_keeps_rows(spark, scratch):
+    staged = spark.read.parquet(f"{data_dir()}/sf0.01/staged_requests.parquet")
+    path = os.path.join(scratch, "by_date")
+    staging.stage_overwrite(staged, path, partition_by=["request_date"])
+    back = staging.stage_scan(spark, path)
+    assert back.columns[-1] == "request_date"
+    assert sorted(map(tuple, back.select(*staged.columns).collect()), key=repr) == sorted(
+        map(tuple, staged.collect()), key=repr
+    )
+    one_day = back.where(F.col("request_date") == datetime.date(2026, 3, 2))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        one_day.explain()
+    assert "PartitionFilters: [isnotnull(request_date" in out.getvalue()
+
+
 def test_report_json_is_one_sorted_object_with_nulls(spark, scratch):
     staged = spark.createDataFrame([("a", 200, None, "GET", "/", None, None, None)], clean.STAGED_SCHEMA)
     path = os.path.join(scratch, "report")
@@ -298,7 +317,7 @@ def test_jdbc_overwrite_replaces_rows(spark):
     rows = [("a", 200, 1, "GET", "/", datetime.date(2026, 3, 2), "01:02:03", "Seg"), (None, None, None, None, None, None, None, None)]
     staged = spark.createDataFrame(rows, clean.STAGED_SCHEMA)
     jdbc.jdbc_overwrite(staged, url, "staged", props)
-    jdbc.jdbc_overwrite(staged.limit(1), url, "staged", props)
+    jdbc.jdbc_overwrite(staged.limit(1), url, "staged", props, keep_table_definition=True)
     back = jdbc.read_jdbc_table(spark, url, "staged", props)
     assert back.columns == list(clean.STAGED_SCHEMA.fieldNames())
     assert [tuple(r) for r in back.collect()] == [rows[0]]
