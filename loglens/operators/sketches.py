@@ -104,18 +104,23 @@ def approx_quantiles(
 ) -> DataFrame:
     """``p, <column>``: one row per probability, NULL when there are no
     values.  Each answer is one of the values, at a rank within a small
-    fraction of ``n`` of ``p n``.  The column must be integral."""
+    fraction of ``n`` of ``p n``.  Integral columns are sketched as
+    ``bigint``, other numeric columns as ``double``."""
     probs = [float(p) for p in probabilities]
-    values = F.col(column).cast("bigint")
+    integral = isinstance(df.schema[column].dataType, T.IntegralType)
+    values = F.col(column).cast("bigint" if integral else "double")
+    sketch_agg, merge_agg, quantile = (
+        (F.kll_sketch_agg_bigint, F.kll_merge_agg_bigint, F.kll_sketch_get_quantile_bigint)
+        if integral
+        else (F.kll_sketch_agg_double, F.kll_merge_agg_double, F.kll_sketch_get_quantile_double)
+    )
     per_bucket = (
         df.where(values.isNotNull())
         .groupBy(_bucket(values, buckets).alias("bucket"))
-        .agg(F.kll_sketch_agg_bigint(values, F.lit(int(k))).alias("sketch"), F.count(F.lit(1)).alias("n"))
-    )
-    merged = per_bucket.agg(F.kll_merge_agg_bigint("sketch").alias("sketch"), F.sum("n").alias("n"))
-    answers = F.when(
-        F.col("n") > 0, F.kll_sketch_get_quantile_bigint("sketch", F.array(*[F.lit(p) for p in probs]))
+        .agg(sketch_agg(values, F.lit(int(k))).alias("sketch"), F.count(F.lit(1)).alias("n"))
     )
+    merged = per_bucket.agg(merge_agg("sketch").alias("sketch"), F.sum("n").alias("n"))
+    answers = F.when(F.col("n") > 0, quantile("sketch", F.array(*[F.lit(p) for p in probs])))
     items = F.transform(
         F.array(*[F.lit(p) for p in probs]),
         lambda p, i: F.struct(p.alias("p"), F.get(answers, i).alias(column)),

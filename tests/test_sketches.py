@@ -99,3 +99,14 @@ def test_bucket_count_does_not_change_answers(spark, buckets):
     assert heavy == {r.client_ip for r in queries.approx_heavy_clients(spark, tables_dir).collect()}
     q1 = [r.response_bytes for r in sketches.approx_quantiles(staged, "response_bytes", buckets=buckets).collect()]
     assert len(q1) == 3 and all(v is not None for v in q1)
+
+
+def test_quantiles_of_a_double_column(spark):
+    values = [float(i % 997) / 7.0 for i in range(20000)]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double")
+    ordered = sorted(values)
+    n = len(ordered)
+    for row in sketches.approx_quantiles(df, "x").collect():
+        first = bisect.bisect_left(ordered, row.x) + 1
+        last = bisect.bisect_right(ordered, row.x)
+        assert first <= last and first - 0.01 * n <= row.p * n <= last + 0.01 * n
