@@ -13,8 +13,8 @@ single task, which grows with the input.
   ``max_items`` counters per bucket (values again split by hash); an
   estimate is off by at most about ``3.5 n / max_items``.  A value holding a
   third of all rows is one counter in its bucket, so skew costs nothing.
-* Quantiles: KLL sketches (``kll_sketch_agg_bigint``) merged with
-  ``kll_merge_agg_bigint``; the rank error is about ``2.3 / k^0.97`` of n
+* Quantiles: KLL sketches (``kll_sketch_agg_bigint`` or ``_double``) merged
+  with ``kll_merge_agg_*``; the rank error is about ``2.3 / k^0.97`` of n
   (well under 0.1 % at the default ``k``).
 """
 
