@@ -16,10 +16,12 @@ reported by :func:`unreadable_archives`, and the other archives are read on.
 from __future__ import annotations
 
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,10 @@ from loglens.schema import RAW_FIELDS
 ARCHIVE_LINES_SCHEMA = "archive_name string, member_name string, line_no bigint, line string"
 UNREADABLE_SCHEMA = "archive_name string, received_at timestamp_ntz, error string"
 
+# The unpacking functions run in Python workers; shipping this module's code
+# with them means the workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _CHUNK_BYTES = 8 << 20
 _BATCH_LINES = 10_000
 _LINE_FIELDS = pa.schema(
