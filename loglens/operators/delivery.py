@@ -13,13 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.fields import parse_log_date, written_timestamp
+from loglens.schema import MONTH_ABBREVIATIONS
 
 LINE_KEY = ("file_name", "line_no")
 
+_MONTHS = "|".join(month.lower() for month in MONTH_ABBREVIATIONS)
+
 # A well-formed Common or Combined Log Format record; group 1 is the date.
 WELL_FORMED_PATTERN = (
     r"^[^ ]+ [^ ]+ [^ ]+ "
-    r"\[([0-9]{1,2}/(?i:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)/[0-9]{4})"
+    r"\[([0-9]{1,2}/(?i:" + _MONTHS + r")/[0-9]{4})"
     r":(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] [+-][0-9]{4}\] "
     r'"[^"]*" [0-9]{3} (?:[0-9]+|-)'
     r'(?: "[^"]*" "[^"]*")?\z'
