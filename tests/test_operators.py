@@ -351,3 +351,12 @@ def test_job_fails_on_missing_input(spark, scratch):
         jobs.access_log_job(spark, os.path.join(scratch, "no_such_table"), os.path.join(scratch, "run"))
     with pytest.raises(Exception):
         jobs.fields_to_report(spark, os.path.join(scratch, "no_such_table"), os.path.join(scratch, "run"))
+
+
+def test_distinct_keys_group_like_spark(spark):
+    rows = [(0.0, datetime.date(2026, 3, 2), b"\x00a"), (-0.0, datetime.date(2026, 3, 2), b"\x00a"),
+            (float("nan"), None, b"\xff"), (float("nan"), datetime.date(2026, 3, 3), None), (1.5, None, b"")]
+    df = spark.createDataFrame(rows, "x double, d date, b binary")
+    ours = {r.column_name: r.distinct_count for r in profile.profile_distinct(df).collect()}
+    spark_counts = df.agg(*[F.count_distinct(c).alias(c) for c in df.columns]).first().asDict()
+    assert ours == spark_counts
