@@ -31,6 +31,10 @@ from pyspark.sql.window import Window
 from loglens.operators.profile import value_key
 
 DEFAULT_BUCKETS = 64
+# Frequent-items and KLL sketches are larger (a frequent-items sketch keeps
+# its full capacity per bucket so a hot bucket keeps the error bound), so a
+# task holds fewer of them; 16 final merges still run in parallel.
+LARGE_SKETCH_BUCKETS = 16
 
 _HLL_TYPES = (T.StringType, T.IntegerType, T.LongType, T.BinaryType)
 
@@ -100,7 +104,7 @@ def approx_quantiles(
     column: str,
     probabilities: Sequence[float] = (0.5, 0.9, 0.99),
     k: int = 4000,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int = LARGE_SKETCH_BUCKETS,
 ) -> DataFrame:
     """``p, <column>``: one row per probability, NULL when there are no
     values.  Each answer is one of the values, at a rank within a small
@@ -133,7 +137,7 @@ def heavy_hitters(
     column: str,
     min_share: float = 0.01,
     max_items: int = 100_000,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int = LARGE_SKETCH_BUCKETS,
 ) -> DataFrame:
     """``<column>, requests``: values holding at least ``min_share`` of all rows.
 
