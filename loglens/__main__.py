@@ -34,11 +34,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--input", required=True, help="input table or text folder")
     parser.add_argument("--run", required=True, help="folder for staged/, report/ and work tables")
     parser.add_argument("--format", default="parquet", help="storage format of the staged table")
+    parser.add_argument("--partition-by", nargs="*", default=None, help="staged columns to lay the table out by")
     args = parser.parse_args(argv)
 
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s %(message)s")
     spark = SparkSession.builder.appName(f"loglens-{args.source}").getOrCreate()
-    result = JOBS[args.source](spark, args.input, args.run, args.format)
+    result = JOBS[args.source](spark, args.input, args.run, args.format, args.partition_by)
     row = result.report.first()
     print(json.dumps(row.asDict(recursive=True), sort_keys=True, default=str))
 

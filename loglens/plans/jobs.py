@@ -54,8 +54,10 @@ def report_from_raw_fields(
     staged_path: str,
     report_path: str,
     fmt: str = "parquet",
+    partition_by: list[str] | None = None,
 ) -> JobResult:
-    """Steps 2-5 of the job over raw positional fields."""
+    """Steps 2-5 of the job over raw positional fields.  ``partition_by``
+    (for example ``["request_date"]``) lays the staged table out by value."""
     screening = profile.screen_columns(raw, SPARSE_LIMIT_PCT, LOW_CARDINALITY_LIMIT, keep=REQUIRED_RAW_FIELDS)
     log.info("dropped sparse columns: %s", screening.dropped_sparse)
     log.info("dropped low-cardinality columns: %s", screening.dropped_low_cardinality)
@@ -63,7 +65,7 @@ def report_from_raw_fields(
     log.info("column profile: %s", profile_rows)
 
     staged = clean.clean_access_log(clean.name_log_fields(screening.table))
-    staging.stage_overwrite(staged, staged_path, fmt)
+    staging.stage_overwrite(staged, staged_path, fmt, partition_by=partition_by)
 
     report = metrics.traffic_report(staging.stage_scan(spark, staged_path, fmt))
     report_json.write_report_json(report, report_path)
@@ -83,6 +85,7 @@ def access_log_job(
     lines_path: str,
     run_path: str,
     fmt: str = "parquet",
+    partition_by: list[str] | None = None,
 ) -> JobResult:
     """The whole job over a stored table of delivered log lines.
 
@@ -91,7 +94,7 @@ def access_log_job(
     """
     lines = text.read_log_lines(spark, lines_path)
     raw = deduplicated_raw_fields(spark, lines, f"{run_path}/raw")
-    return report_from_raw_fields(spark, raw, f"{run_path}/staged", f"{run_path}/report", fmt)
+    return report_from_raw_fields(spark, raw, f"{run_path}/staged", f"{run_path}/report", fmt, partition_by)
 
 
 def access_log_job_from_text(
@@ -99,10 +102,11 @@ def access_log_job_from_text(
     paths: str | list[str],
     run_path: str,
     fmt: str = "parquet",
+    partition_by: list[str] | None = None,
 ) -> JobResult:
     """The whole job over plain or compressed log text files."""
     raw = text.read_log_text(spark, paths).drop("file_name")
-    return report_from_raw_fields(spark, raw, f"{run_path}/staged", f"{run_path}/report", fmt)
+    return report_from_raw_fields(spark, raw, f"{run_path}/staged", f"{run_path}/report", fmt, partition_by)
 
 
 def fields_to_report(
@@ -110,11 +114,12 @@ def fields_to_report(
     fields_path: str,
     run_path: str,
     fmt: str = "parquet",
+    partition_by: list[str] | None = None,
 ) -> JobResult:
     """The job from a stored table of already split log fields; every row is
     one request."""
     raw = spark.read.parquet(fields_path)
-    return report_from_raw_fields(spark, raw, f"{run_path}/staged", f"{run_path}/report", fmt)
+    return report_from_raw_fields(spark, raw, f"{run_path}/staged", f"{run_path}/report", fmt, partition_by)
 
 
 def access_log_job_from_archives(
@@ -122,6 +127,7 @@ def access_log_job_from_archives(
     archives_path: str,
     run_path: str,
     fmt: str = "parquet",
+    partition_by: list[str] | None = None,
 ) -> JobResult:
     """The whole job over a stored table of ZIP archives of log files.
 
@@ -142,6 +148,6 @@ def access_log_job_from_archives(
     raw_path = f"{run_path}/raw"
     archives.scan_zipped_logs(stored).write.mode("overwrite").parquet(raw_path)
     raw = spark.read.parquet(raw_path).drop("archive_name", "member_name", "line_no")
-    result = report_from_raw_fields(spark, raw, f"{run_path}/staged", f"{run_path}/report", fmt)
+    result = report_from_raw_fields(spark, raw, f"{run_path}/staged", f"{run_path}/report", fmt, partition_by)
     result.unreadable_archives = bad_names
     return result

@@ -18,3 +18,10 @@ def test_cli_runs_the_job(spark, scratch, capsys):
     assert printed["distinct_clients"] == written.distinct_clients
     assert printed["top_clients"][0]["client_ip"] == written.top_clients[0].client_ip
     assert os.path.isdir(f"{run}/staged")
+
+
+def test_cli_stages_by_date(spark, scratch, capsys):
+    run = os.path.join(scratch, "run")
+    main(["fields", "--input", f"{data_dir()}/sf0.001/log_fields.parquet", "--run", run, "--partition-by", "request_date"])
+    capsys.readouterr()
+    assert any(name.startswith("request_date=") for name in os.listdir(f"{run}/staged"))
