@@ -26,6 +26,7 @@ from pyspark.sql.window import Window
 
 from loglens.functions.fields import written_timestamp
 
+
 def client_sessions(staged: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 300) -> DataFrame:
     """One row per visit: ``client_ip, visit, started_at, ended_at,
     requests, total_bytes``.
