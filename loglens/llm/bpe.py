@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame
 from loglens.llm.workers import map_texts
 
 #: Blank-separated stretches whose encodings a worker keeps before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 _BLANKS = regex.compile(r"\p{White_Space}+")
@@ -121,7 +121,7 @@ class WordEncoder:
             {t.removesuffix(_END) + _END_CHAR if t.endswith(_END) and t != _END else t: i for t, i in vocabulary.items()}
         )
         self.apart: dict[tuple[int, int], bool] = {}
-        self.known: dict[str, tuple[bytes, str]] = {}
+        self.known: dict[str, bytes] = {}
 
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether merging the text of both entries gives exactly these two.
@@ -175,16 +175,14 @@ class WordEncoder:
         ids.reverse()
         return ids
 
-    def _learn(self, stretch: str) -> tuple[bytes, str]:
+    def _learn(self, stretch: str) -> bytes:
         """Encodes the words of a stretch without blanks, and keeps the result."""
         words = _WORDS.findall(stretch)
         if words == [stretch]:
             shown = stretch if stretch.isascii() and stretch.isprintable() else "".join(map(self.byte_text.__getitem__, stretch.encode()))
-            ids = self.encode_word(shown)
-            found = array("I", ids).tobytes(), " ".join([self.text_of[i] for i in ids])
+            found = array("I", self.encode_word(shown)).tobytes()
         else:
-            pieces = [self.known.get(w) or self._learn(w) for w in words]
-            found = b"".join([p[0] for p in pieces]), " ".join([p[1] for p in pieces])
+            found = b"".join([self.known.get(w) or self._learn(w) for w in words])
         if len(stretch) < 64:
             if len(self.known) >= REMEMBERED:
                 self.known.clear()
@@ -192,33 +190,25 @@ class WordEncoder:
             self.known[stretch] = found
         return found
 
-    def _pieces(self, text: str) -> list[tuple[bytes, str]]:
-        known, learn, pieces = self.known, self._learn, []
-        at = 0
-        for special in [*self.special_pattern.finditer(text), None]:
-            part = text[at : special.start() if special else len(text)]
-            pieces += [known.get(x) or learn(x) for x in stretches(normalise(part))]
-            if special:
-                token = self.special[special[0]]
-                pieces.append((array("I", [token]).tobytes(), self.text_of[token]))
-                at = special.end()
-        return pieces
+    def _encode_plain(self, text: str) -> bytes:
+        """The ids of a text without special tokens."""
+        known, learn = self.known, self._learn
+        return b"".join([known.get(x) or learn(x) for x in stretches(normalise(text))])
 
     def encode_bytes(self, text: str | None) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
-        return b"".join([p[0] for p in self._pieces(text or "")])
-
-    def encode_and_decode(self, text: str | None) -> tuple[bytes, str]:
-        """The ids as bytes, and the text they decode to."""
-        pieces = self._pieces(text or "")
-        return b"".join([p[0] for p in pieces]), " ".join([p[1] for p in pieces])
+        pieces, at = [], 0
+        for special in self.special_pattern.finditer(text or ""):
+            pieces += self._encode_plain(text[at : special.start()]), array("I", [self.special[special[0]]]).tobytes()
+            at = special.end()
+        return b"".join([*pieces, self._encode_plain((text or "")[at:])])
 
     def encode(self, text: str | None) -> list[int]:
         return array("I", self.encode_bytes(text)).tolist()
 
     def decode(self, ids) -> str:
         """The entries of the ids, joined by a space: the vocabulary names no decoder."""
-        return " ".join([self.text_of[i] for i in ids])
+        return " ".join(map(self.text_of.__getitem__, ids))
 
 
 def normalise(text: str) -> str:
@@ -256,8 +246,8 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id"
 
     def encode(texts: pa.Array) -> list[pa.Array]:
         own = encoder(sent.value)
-        pairs = [own.encode_and_decode(t) for t in texts.to_pylist()]
-        return [_id_lists([p[0] for p in pairs]), pa.array([p[1] for p in pairs], pa.string())]
+        encoded = [own.encode_bytes(t.as_py()) for t in texts]
+        return [_id_lists(encoded), pa.array([own.decode(array("I", ids)) for ids in encoded], pa.string())]
 
     return map_texts(docs, text_column, [id_column], "ids array<int>, decoded string", encode)
 
@@ -278,7 +268,8 @@ def digest_encodings(docs: DataFrame, vocabulary: str, id_column: str = "doc_id"
         own = encoder(sent.value)
         rows = []
         for text in texts:
-            ids, decoded = own.encode_and_decode(text.as_py())
+            ids = own.encode_bytes(text.as_py())
+            decoded = own.decode(array("I", ids))
             rows.append((len(ids) // 4, sha256(ids).hexdigest(), sha256(decoded.encode()).hexdigest()))
         counts, *digests = zip(*rows, strict=True) if rows else ((), (), ())
         return [pa.array(counts, pa.int64()), *(pa.array(d, pa.string()) for d in digests)]
