@@ -3,43 +3,3 @@
 They are plain built-in Spark expressions, so they stay inside whole-stage
 code generation and behave the same with ANSI mode on or off.
 """
-
-from loglens.functions.fields import (
-    extract_bracketed,
-    extract_token,
-    integer_of_trimmed,
-    log_date_text,
-    parse_log_date,
-    request_date,
-    request_method,
-    request_target,
-    request_time,
-    route_of,
-    strict_integer,
-    time_of_stamp_pieces,
-    weekday_label,
-    written_timestamp,
-)
-from loglens.functions.lines import field_value, is_blank, line_pieces, split_fields, strip_line_end
-
-__all__ = [
-    "extract_bracketed",
-    "extract_token",
-    "field_value",
-    "integer_of_trimmed",
-    "is_blank",
-    "line_pieces",
-    "log_date_text",
-    "parse_log_date",
-    "request_date",
-    "request_method",
-    "request_target",
-    "request_time",
-    "route_of",
-    "split_fields",
-    "strict_integer",
-    "strip_line_end",
-    "time_of_stamp_pieces",
-    "weekday_label",
-    "written_timestamp",
-]

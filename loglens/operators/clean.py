@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from loglens.functions.fields import (
     extract_bracketed,
-    extract_token,
     integer_of_trimmed,
     parse_log_date,
     route_of,
@@ -111,54 +110,3 @@ def clean_access_log(
         weekday_label(F.col("request_date"), labels).alias("weekday"),
     )
     return staged.select(*carried, *[F.col(f.name).cast(f.dataType) for f in STAGED_SCHEMA.fields])
-
-
-# --- table-to-table steps -----------------------------------------------------------
-# Each step takes and returns a DataFrame, so a caller can compose the cleaning
-# piece by piece with ``DataFrame.transform``; ``clean_access_log`` does them all
-# in one go.
-
-
-def add_token(df: DataFrame, column: str, separator: str, position: int) -> tuple[DataFrame, str]:
-    """Add ``raw_<column>``: piece ``position`` (zero-based) of ``column`` cut
-    at every match of the regular expression ``separator``, NULL when there
-    are fewer pieces.  The source column is kept; returns the new name too."""
-    name = f"raw_{column}"
-    return df.withColumn(name, extract_token(_col(column), separator, position)), name
-
-
-def keep_bracketed(df: DataFrame, column: str) -> DataFrame:
-    """Replace ``column`` by its text after the first ``[`` up to the next
-    bracket or the end; NULL when it has no ``[``."""
-    return df.withColumn(column, extract_bracketed(_col(column)))
-
-
-def add_request_date(
-    df: DataFrame, column: str = "stamp", name: str = "request_date", default: Column | None = None
-) -> DataFrame:
-    """Add the request date parsed from the stamp ``column``, which is kept.
-    ``default`` replaces a missing date (for example ``F.current_date()``)."""
-    text = extract_bracketed(extract_token(_col(column), ":", 0))
-    return df.withColumn(name, parse_log_date(text, default))
-
-
-def replace_with_request_time(df: DataFrame, column: str = "stamp", name: str = "request_time") -> DataFrame:
-    """Replace the stamp ``column`` by the ``HH:mm:ss`` time written in it."""
-    return df.withColumn(name, time_of_stamp_pieces(F.split(_col(column), ":"))).drop(column)
-
-
-def add_weekday(
-    df: DataFrame, date_column: str = "request_date", name: str = "weekday", labels: Sequence[str] = WEEKDAY_LABELS
-) -> DataFrame:
-    """Add the weekday label of ``date_column``, Sunday first."""
-    return df.withColumn(name, weekday_label(_col(date_column), labels))
-
-
-def split_request_column(df: DataFrame, column: str = "request") -> DataFrame:
-    """Replace the request line ``column`` by ``method`` and ``route``."""
-    pieces = F.split(_col(column), " ")
-    return (
-        df.withColumn("method", F.get(pieces, 0))
-        .withColumn("route", route_of(F.get(pieces, 1)))
-        .drop(column)
-    )

@@ -124,33 +124,15 @@ def validate_file_completeness(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-# Registries up to this many files are broadcast to the tasks reading lines.
-BROADCAST_REGISTRY_ROWS = 2_000_000
-
-
-def _join_registry(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Inner join of lines with the registry rows they need.
-
-    The registry has one row per file, so it is broadcast when its row count
-    (measured here) is small enough; a larger registry takes Spark's
-    sort-merge join, where adaptive execution splits the partition of a file
-    holding a large share of the lines.
-    """
-    registry = files.select("file_name", "host", "rotated_at")
-    if files.count() <= BROADCAST_REGISTRY_ROWS:
-        registry = F.broadcast(registry)
-    return lines.join(registry, "file_name", "inner")
-
-
 def late_lines_by_host(staged_lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Per host: lines of registered files, lines whose written stamp is
+    """Per host: staged lines of registered files (blank lines are not staged), lines whose written stamp is
     earlier than the hour their file covers (``rotated_at``), and the largest
     such delay in seconds (NULL when none is late).
 
     ``staged_lines`` is the typed request table with the line key in front;
     lines without a date or time are never late.
     """
-    joined = _join_registry(staged_lines, files)
+    joined = staged_lines.join(files.select("file_name", "host", "rotated_at"), "file_name")
     written = written_timestamp(F.col("request_date"), F.col("request_time"))
     delay = F.timestamp_diff("SECOND", written, F.col("rotated_at"))
     late = written.isNotNull() & (written < F.col("rotated_at"))

@@ -35,7 +35,7 @@ def filter_status(df: DataFrame, codes: Iterable[int] = DEFAULT_ERROR_CODES) ->
     """
     codes = sorted(set(int(c) for c in codes))
     if not codes:
-        raise ValueError("at least one status code is needed")
+        return df.where(F.lit(False))
     status = F.col("status")
     if codes == list(range(codes[0], codes[-1] + 1)) and len(codes) > 1:
         return df.where(status.between(codes[0], codes[-1]))

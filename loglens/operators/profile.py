@@ -49,7 +49,9 @@ def value_key(df: DataFrame, name: str) -> Column:
     if isinstance(dtype, T.BinaryType):
         return F.base64(c)
     if isinstance(dtype, T.ArrayType | T.MapType | T.StructType):
-        return F.to_json(F.array(c))
+        return F.when(c.isNotNull(), F.to_json(F.array(c)))
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(c).cast("string")  # text would merge the two passes of a repeated hour
     return c.cast("string")
 
 

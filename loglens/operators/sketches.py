@@ -36,18 +36,13 @@ DEFAULT_BUCKETS = 64
 # task holds fewer of them; 16 final merges still run in parallel.
 LARGE_SKETCH_BUCKETS = 16
 
-_HLL_TYPES = (T.StringType, T.IntegerType, T.LongType, T.BinaryType)
-
-
 def _bucket(values: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(values), F.lit(int(buckets)))
 
 
-def _hll_input(df: DataFrame, name: str) -> Column:
-    column = F.col(f"`{name}`")
-    if isinstance(df.schema[name].dataType, _HLL_TYPES):
-        return column
-    return value_key(df, name)
+def _hashed(values: Column) -> Column:
+    """Hashes for a distinct sketch, which would pass over empty text; NULL stays NULL."""
+    return F.when(values.isNotNull(), F.xxhash64(values))
 
 
 def approx_distinct(
@@ -60,7 +55,7 @@ def approx_distinct(
     ``1.04 / 2^(lg_k / 2)`` (0.8 % at ``lg_k = 14``), and the bucket errors
     average out in the sum, so the total stays far inside 2 %.
     """
-    values = _hll_input(df, column)
+    values = _hashed(value_key(df, column))
     per_bucket = df.groupBy(_bucket(values, buckets).alias("bucket")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(values, lg_k)).alias("distinct"),
         F.max(values.isNull().cast("int")).alias("has_null"),
@@ -72,27 +67,26 @@ def approx_distinct(
 
 
 def approx_profile_distinct(
-    df: DataFrame, lg_k: int = 14, columns: Sequence[str] | None = None, buckets: int = DEFAULT_BUCKETS
+    df: DataFrame, lg_k: int = 14, columns: Sequence[str] | None = None
 ) -> DataFrame:
     """``column_name, approx_distinct``: estimated distinct non-NULL values of
     every column from one pass.  Rows are unpivoted into ``(column, value)``
-    pairs, sketched per column and value bucket, and the bucket estimates of
-    each column are added; values are compared through an exact text key."""
+    pairs, each task sketches the values' hashes per column, and a column's
+    sketches are merged; values are compared through an exact text key."""
     names = list(df.columns) if columns is None else list(columns)
     pairs = df.select(
         F.inline(
             F.array(
-                *[F.struct(F.lit(i).alias("column_index"), value_key(df, n).alias("value")) for i, n in enumerate(names)]
+                *[F.struct(F.lit(i).alias("column_index"), _hashed(value_key(df, n)).alias("value")) for i, n in enumerate(names)]
             )
         )
-    ).where(F.col("value").isNotNull())
-    per_bucket = pairs.groupBy("column_index", _bucket(F.col("value"), buckets).alias("bucket")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_k)).alias("distinct")
-    )
+    ).where(F.col("value").isNotNull()).withColumn("task", F.spark_partition_id())
+    per_task = pairs.groupBy("column_index", "task").agg(F.hll_sketch_agg("value", lg_k).alias("sketch"))
+    estimates = per_task.groupBy("column_index").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct"))
     seeds = df.sparkSession.createDataFrame(
         [(i, 0) for i in range(len(names))], "column_index int, distinct bigint"
     )
-    per_column = per_bucket.select("column_index", "distinct").unionByName(seeds).groupBy("column_index").agg(
+    per_column = estimates.unionByName(seeds).groupBy("column_index").agg(
         F.sum("distinct").cast("double").alias("approx_distinct")
     )
     labels = F.array(*[F.lit(n) for n in names])

@@ -2,29 +2,27 @@
 
 Incremental staging
 -------------------
-A file counts as arrived at its registry ``received_at``.  Each run stages
-the lines of the files that arrived after the previous run's mark, up to the
-run's own mark.  Progress lives in the state folder:
+A file has arrived once the registry lists it.  Each run stages the lines of
+the listed files that no earlier run took, so a file that is registered late is
+staged by the next run.  Progress lives in the state folder:
 
-* ``runs/`` -- one row per run (``run_id, after, through``), written before
-  the run stages anything;
+* ``taken/run_id=N/`` -- the names of the files that run N stages, written
+  before it stages anything;
 * ``staged/run_id=N/`` -- the lines staged by run N (each file belongs to
   exactly one run, so runs never overlap);
 * ``commits/`` -- one row per finished run.
 
-A run stopped after writing its ``runs`` row but before its commit is redone
-on the next start, with the same window, into the same partition (dynamic
-partition overwrite), so no line is lost or staged twice.  Readers see only
-committed runs.
+A run stopped before its commit is redone on the next start, with the same
+files, into the same partition (dynamic partition overwrite), so no line is
+lost or staged twice.  Readers see only committed runs.
 
 Merging re-deliveries
 ---------------------
-The merged table is keyed by ``(file_name, line_no)``.  A merge writes a new
-version ``v=N``: the previous version without the delivery's keys, plus the
-delivery's lines; the version becomes current once ``versions/`` records
-it.  Parquet has no in-place upsert, so each merge rewrites the table --
-merge deliveries in large batches, or use a table format with ``MERGE``
-where one is installed.
+The merged table is keyed by ``(file_name, line_no)`` and laid out in
+``MERGE_PARTS`` parts by a hash of the file name.  A merge writes new versions
+of the parts that the delivery touches: their lines without the delivery's
+keys, plus the delivery's lines.  The new versions count once ``versions/``
+records them; the files of all other parts stay as they are.
 """
 
 from __future__ import annotations
@@ -32,20 +30,25 @@ from __future__ import annotations
 import datetime
 import logging
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructType
 from pyspark.sql.window import Window
 from pyspark.sql.utils import AnalysisException
 
 from loglens.operators import clean, delivery
+from loglens.schema import LOG_LINES_SCHEMA, STAGED_SCHEMA
 from loglens.sources import text
 
 log = logging.getLogger(__name__)
 
-_RUNS_SCHEMA = "run_id bigint, after timestamp_ntz, through timestamp_ntz"
+_TAKEN_SCHEMA = "file_name string, run_id bigint"
 _COMMITS_SCHEMA = "run_id bigint"
-_VERSIONS_SCHEMA = "version bigint"
+_VERSIONS_SCHEMA = "version bigint, part int"
+MERGE_PARTS = 64
 
 
 def _read_small(spark: SparkSession, path: str, schema: str) -> list:
@@ -62,11 +65,17 @@ def stage_lines(lines: DataFrame) -> DataFrame:
     return clean.clean_access_log(text.parse_lines(unique, keep=delivery.LINE_KEY), keep=delivery.LINE_KEY)
 
 
+def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The stored table, or an empty one where nothing has been written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 @dataclass
 class RunSummary:
-    run_id: int | None
-    after: datetime.datetime | None
-    through: datetime.datetime | None
+    run_id: int | None  # None when there was nothing to stage
     redone: bool
     unregistered_files: int  # -1 when the run did not list them
 
@@ -76,13 +85,13 @@ def _local_time(value: datetime.datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def _arrivals(files: DataFrame, after, through) -> DataFrame:
-    window = files
-    if after is not None:
-        window = window.where(F.col("received_at") > _local_time(after))
-    if through is not None:
-        window = window.where(F.col("received_at") <= _local_time(through))
-    return window
+def _lines_of(lines: DataFrame, names: DataFrame) -> DataFrame:
+    """The lines of the named files.  A range of names for each host (the first
+    part of a name) lets the scan pass over all row groups outside."""
+    host = F.substring_index("file_name", "/", 1)
+    ranges = names.groupBy(host.alias("host")).agg(F.min("file_name").alias("low"), F.max("file_name").alias("high")).collect()
+    within = [F.col("file_name").between(r.low, r.high) for r in ranges]
+    return lines.where(reduce(or_, within, F.lit(False))).join(names, "file_name", "left_semi")
 
 
 def stage_arrivals(
@@ -93,32 +102,31 @@ def stage_arrivals(
     as_of: datetime.datetime | None = None,
     list_unregistered: bool = True,
 ) -> RunSummary:
-    """One run of incremental staging, covering arrivals up to ``as_of``
-    (everything when None).  Unfinished earlier work is completed first.
+    """One run of incremental staging, covering files received up to ``as_of``
+    (all when None).  Unfinished earlier work is completed instead.
 
     With ``list_unregistered`` the run also writes the names of delivered
     files missing from the registry to ``unregistered/`` (a pass over all
     delivered lines, so frequent runs may do it only now and then).
     """
-    runs = sorted(_read_small(spark, f"{state_path}/runs", _RUNS_SCHEMA), key=lambda r: r.run_id)
+    taken = _read_or_empty(spark, f"{state_path}/taken", _TAKEN_SCHEMA)
+    last = taken.agg(F.max("run_id")).first()[0]
     committed = {r.run_id for r in _read_small(spark, f"{state_path}/commits", _COMMITS_SCHEMA)}
-    redone = bool(runs) and runs[-1].run_id not in committed
+    redone = last is not None and last not in committed
     if redone:
-        run_id, after, through = runs[-1].run_id, runs[-1].after, runs[-1].through
+        run_id = last
         log.warning("redoing unfinished run %d", run_id)
     else:
-        after = runs[-1].through if runs else None
-        window = _arrivals(files, after, as_of)
-        through = window.agg(F.max("received_at")).first()[0]
-        if through is None:
-            missing = _list_unregistered(spark, lines, files, state_path) if list_unregistered else -1
-            return RunSummary(None, after, after, False, missing)
-        run_id = runs[-1].run_id + 1 if runs else 0
-        record = spark.createDataFrame([(run_id, after, through)], _RUNS_SCHEMA)
-        record.coalesce(1).write.mode("append").parquet(f"{state_path}/runs")
-
-    arrived = _arrivals(files, after, through).select("file_name")
-    staged = stage_lines(lines.join(arrived, "file_name", "left_semi")).withColumn("run_id", F.lit(run_id))
+        run_id = 0 if last is None else last + 1
+        received = files if as_of is None else files.where(F.col("received_at") <= _local_time(as_of))
+        fresh = received.select("file_name").distinct().join(taken, "file_name", "left_anti")
+        fresh.write.mode("overwrite").parquet(f"{state_path}/taken/run_id={run_id}")
+
+    names = _read_or_empty(spark, f"{state_path}/taken", _TAKEN_SCHEMA).where(F.col("run_id") == run_id).select("file_name")
+    if names.isEmpty():
+        missing = _list_unregistered(spark, lines, files, state_path) if list_unregistered else -1
+        return RunSummary(None, False, missing)
+    staged = stage_lines(_lines_of(lines, names)).withColumn("run_id", F.lit(run_id))
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -129,7 +137,7 @@ def stage_arrivals(
         f"{state_path}/commits"
     )
     missing = _list_unregistered(spark, lines, files, state_path) if list_unregistered else -1
-    return RunSummary(run_id, after, through, redone, missing)
+    return RunSummary(run_id, redone, missing)
 
 
 def _list_unregistered(spark: SparkSession, lines: DataFrame, files: DataFrame, state_path: str) -> int:
@@ -142,44 +150,59 @@ def _list_unregistered(spark: SparkSession, lines: DataFrame, files: DataFrame,
     return count
 
 
+def _keyed_schema() -> StructType:
+    """The typed request table with the line key in front."""
+    return StructType([LOG_LINES_SCHEMA["file_name"], LOG_LINES_SCHEMA["line_no"], *STAGED_SCHEMA.fields])
+
+
 def read_staged(spark: SparkSession, state_path: str) -> DataFrame:
-    """The staged lines of all committed runs."""
+    """The staged lines of all committed runs; none before the first."""
     committed = [r.run_id for r in _read_small(spark, f"{state_path}/commits", _COMMITS_SCHEMA)]
-    staged = spark.read.parquet(f"{state_path}/staged")
+    staged = _read_or_empty(spark, f"{state_path}/staged", _keyed_schema().add("run_id", LongType()))
     return staged.where(F.col("run_id").isin(committed)).drop("run_id")
 
 
+def _versions(spark: SparkSession, table_path: str) -> dict[int, int]:
+    """The current version of each part that has lines."""
+    current: dict[int, int] = {}
+    for row in _read_small(spark, f"{table_path}/versions", _VERSIONS_SCHEMA):
+        current[row.part] = max(row.version, current.get(row.part, 0))
+    return current
+
+
 def current_version(spark: SparkSession, table_path: str) -> int | None:
-    versions = [r.version for r in _read_small(spark, f"{table_path}/versions", _VERSIONS_SCHEMA)]
-    return max(versions) if versions else None
+    """The number of the newest merge, from 0."""
+    return max(_versions(spark, table_path).values(), default=None)
+
+
+def _read_parts(spark: SparkSession, table_path: str, versions: dict[int, int]) -> DataFrame:
+    schema = _keyed_schema().add("version", LongType()).add("part", IntegerType())
+    stored = _read_or_empty(spark, f"{table_path}/data", schema)
+    current = [(F.col("version") == version) & (F.col("part") == part) for part, version in versions.items()]
+    return stored.where(reduce(or_, current, F.lit(False))).drop("version", "part")
 
 
 def read_merged(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current version of a merged table."""
-    version = current_version(spark, table_path)
-    if version is None:
-        raise FileNotFoundError(f"no merged table at {table_path}")
-    return spark.read.parquet(f"{table_path}/v={version}")
+    """The current lines of a merged table; none before the first merge."""
+    return _read_parts(spark, table_path, _versions(spark, table_path))
 
 
 def merge_delivery(spark: SparkSession, lines: DataFrame, table_path: str) -> int:
     """Upsert one delivery of log lines into the merged table; returns the
     new version.  A key already present is replaced by the delivery's line,
     a new key is added, other keys stay as they are."""
-    version = current_version(spark, table_path)
-    incoming = stage_lines(lines)
-    if version is None:
-        merged = incoming
-    else:
-        previous = spark.read.parquet(f"{table_path}/v={version}")
-        keys = lines.select(*delivery.LINE_KEY).distinct()
-        merged = previous.join(keys, list(delivery.LINE_KEY), "left_anti").unionByName(incoming)
-    new_version = 0 if version is None else version + 1
-    merged.write.mode("overwrite").parquet(f"{table_path}/v={new_version}")
-    spark.createDataFrame([(new_version,)], _VERSIONS_SCHEMA).coalesce(1).write.mode("append").parquet(
+    part = F.pmod(F.xxhash64("file_name"), F.lit(MERGE_PARTS)).cast("int")
+    versions = _versions(spark, table_path)
+    touched = [r.part for r in lines.select(part.alias("part")).distinct().collect()]
+    previous = _read_parts(spark, table_path, {p: v for p, v in versions.items() if p in touched})
+    keys = lines.select(*delivery.LINE_KEY).distinct()
+    merged = previous.join(keys, list(delivery.LINE_KEY), "left_anti").unionByName(stage_lines(lines))
+    version = max(versions.values(), default=-1) + 1
+    merged.withColumn("part", part).write.mode("overwrite").partitionBy("part").parquet(f"{table_path}/data/version={version}")
+    spark.createDataFrame([(version, p) for p in touched], _VERSIONS_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{table_path}/versions"
     )
-    return new_version
+    return version
 
 
 def delivery_copies(lines: DataFrame) -> DataFrame:

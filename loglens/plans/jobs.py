@@ -21,12 +21,12 @@ lineage is cut before the later steps.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import clean, metrics, profile
-from loglens.operators.delivery import dedup_replayed_lines
+from loglens.operators.delivery import LINE_KEY, dedup_replayed_lines, quarantine_malformed_lines
 from loglens.schema import REPORT_FIELDS, REQUIRED_RAW_FIELDS
 from loglens.sources import archives, report_json, staging, text
 
@@ -45,7 +45,7 @@ class JobResult:
     report_path: str
     dropped_columns: list[str]
     profile: list[dict]
-    unreadable_archives: list[str] = field(default_factory=list)
+    unreadable_archives: DataFrame | None = None
 
 
 def report_from_raw_fields(
@@ -97,6 +97,19 @@ def access_log_job(
     return report_from_raw_fields(spark, raw, f"{run_path}/staged", f"{run_path}/report", fmt, partition_by)
 
 
+def stage_well_formed(spark: SparkSession, lines: DataFrame, run_path: str) -> tuple[DataFrame, DataFrame]:
+    """Sets malformed lines aside and cleans the rest.
+
+    Returns the staged requests, with their line keys, and the quarantined
+    lines with their reasons, as written to ``run_path/staged`` and
+    ``run_path/quarantine``.  Together they hold every delivered line once.
+    """
+    well_formed, _ = quarantine_malformed_lines(lines, f"{run_path}/quarantine")
+    raw = text.parse_lines(well_formed, keep=LINE_KEY)
+    staging.stage_overwrite(clean.clean_access_log(raw, keep=LINE_KEY), f"{run_path}/staged")
+    return spark.read.parquet(f"{run_path}/staged"), spark.read.parquet(f"{run_path}/quarantine")
+
+
 def access_log_job_from_text(
     spark: SparkSession,
     paths: str | list[str],
@@ -131,8 +144,8 @@ def access_log_job_from_archives(
 ) -> JobResult:
     """The whole job over a stored table of ZIP archives of log files.
 
-    Unreadable archives are written to ``run_path/unreadable`` and named in
-    the log; they do not stop the job.  Every line of every readable member
+    Unreadable archives do not stop the job: all are written to
+    ``run_path/unreadable``, which the result returns as a table.  Every line of every readable member
     is one request.  Unpacked fields are written once to ``run_path/raw``
     so the screening and cleaning passes do not unpack twice.
     """
@@ -141,13 +154,12 @@ def access_log_job_from_archives(
     archives.unreadable_archives(stored).write.mode("overwrite").parquet(unreadable_path)
     unreadable = spark.read.parquet(unreadable_path)
     bad_count = unreadable.count()
-    bad_names = [r.archive_name for r in unreadable.select("archive_name").limit(100).collect()]
     if bad_count:
-        log.warning("%d archives cannot be opened, for example: %s", bad_count, bad_names)
+        log.warning("%d archives cannot be opened; they are listed in %s", bad_count, unreadable_path)
 
     raw_path = f"{run_path}/raw"
     archives.scan_zipped_logs(stored).write.mode("overwrite").parquet(raw_path)
     raw = spark.read.parquet(raw_path).drop("archive_name", "member_name", "line_no")
     result = report_from_raw_fields(spark, raw, f"{run_path}/staged", f"{run_path}/report", fmt, partition_by)
-    result.unreadable_archives = bad_names
+    result.unreadable_archives = unreadable
     return result

@@ -21,11 +21,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from loglens.functions import fields as fx
 from loglens.operators import clean, delivery, metrics, profile, sessions, sketches
 from loglens.plans import incremental, jobs, workspace
-from loglens.schema import REQUIRED_RAW_FIELDS, WEEKDAY_LABELS
+from loglens.schema import LOG_LINES_SCHEMA, REQUIRED_RAW_FIELDS, WEEKDAY_LABELS
 from loglens.sources import archives, jdbc, staging, text
 from loglens.sources import report_json as report_json_sink
 from loglens.streaming import jobs as streaming_jobs
@@ -542,10 +543,9 @@ DEDUP_REPLAYED_LINES_SQL = "SELECT DISTINCT file_name, line_no, line FROM log_li
 
 def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines that are not well-formed records, with the reason, as written to
-    the quarantine folder of a fresh run."""
+    the quarantine folder of a fresh run that stages all other lines."""
     folder = workspace.run_dir(spark, "quarantine")
-    delivery.quarantine_malformed_lines(table(spark, tables_dir, "log_lines"), folder)
-    return spark.read.parquet(folder)
+    return jobs.stage_well_formed(spark, table(spark, tables_dir, "log_lines"), folder)[1]
 
 
 def validate_file_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -675,7 +675,11 @@ def access_log_job_from_archives(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def _lines_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return streaming_jobs.line_stream(spark, tables_dir.rstrip("/"), glob="log_lines.parquet")
+    """Streams the table's part files; a table of one file is watched for in its folder."""
+    folder = tables_dir.rstrip("/")
+    if text.is_folder(spark, f"{folder}/log_lines.parquet"):
+        return streaming_jobs.line_stream(spark, f"{folder}/log_lines.parquet")
+    return streaming_jobs.line_stream(spark, folder, glob="log_lines.parquet")
 
 
 def stream_clean_to_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -731,14 +735,12 @@ def merge_redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     The table of delivered lines holds each delivery's copy of a line; the
     n-th copy of a line key belongs to its n-th delivery.
     """
-    numbered = incremental.delivery_copies(table(spark, tables_dir, "log_lines")).checkpoint()
-    deliveries = numbered.agg(F.max("delivery")).first()[0] or 0
-    path = workspace.run_dir(spark, "merged-lines")
-    if deliveries == 0:
-        return incremental.stage_lines(numbered.drop("delivery"))
-    for k in range(1, deliveries + 1):
-        incremental.merge_delivery(spark, numbered.where(F.col("delivery") == k).drop("delivery"), path)
-    return incremental.read_merged(spark, path)
+    run = workspace.run_dir(spark, "merged-lines")
+    incremental.delivery_copies(table(spark, tables_dir, "log_lines")).write.partitionBy("delivery").parquet(f"{run}/deliveries")
+    numbered = spark.read.schema(StructType([*LOG_LINES_SCHEMA.fields, StructField("delivery", IntegerType())])).parquet(f"{run}/deliveries")
+    for k in range(1, (numbered.agg(F.max("delivery")).first()[0] or 0) + 1):
+        incremental.merge_delivery(spark, numbered.where(F.col("delivery") == k).drop("delivery"), f"{run}/merged")
+    return incremental.read_merged(spark, f"{run}/merged")
 
 
 # --- relational database copy ----------------------------------------------------

@@ -14,21 +14,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _normalise(path: str) -> str:
-    path = path.rstrip("/")
-    for prefix in ("file://", "file:"):
-        if path.startswith(prefix):
-            path = path[len(prefix):]
-    return path
+def _location(spark: SparkSession, path: str, encoded: bool = False) -> str:
+    """The full address of a path, without ``..`` or escapes; ``encoded`` for
+    paths that Spark reports, which are URIs."""
+    jvm = spark._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI.create(path) if encoded else path)
+    system = hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return system.makeQualified(hadoop_path).toString().rstrip("/")
 
 
 def _reads_from(df: DataFrame, path: str) -> bool:
-    target = _normalise(path)
-    for name in df.inputFiles():
-        source = _normalise(name)
-        if source == target or source.startswith(target + "/") or target.startswith(source + "/"):
-            return True
-    return False
+    spark = df.sparkSession
+    target = _location(spark, path)
+    folders = {name.rpartition("/")[0] for name in df.inputFiles()}
+    sources = {_location(spark, folder, encoded=True) for folder in folders}
+    files = {_location(spark, name, encoded=True) for name in df.inputFiles()} if any(target.startswith(s + "/") for s in sources) else set()
+    return target in files or any(s == target or s.startswith(target + "/") for s in sources)
 
 
 def stage_overwrite(

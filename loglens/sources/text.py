@@ -47,3 +47,10 @@ def read_log_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
         F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
     )
     return parse_lines(text, keep=("file_name",))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path, in any store that Spark reads, is a folder."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return system.getFileStatus(hadoop_path).isDirectory()

@@ -49,12 +49,11 @@ def _plan(df) -> str:
     return out.getvalue()
 
 
-def test_registry_broadcast_only_when_small(spark, monkeypatch):
+def test_registry_broadcast_only_when_small(spark):
     tables_dir = f"{data_dir()}/sf0.01"
     lines = incremental.stage_lines(spark.read.parquet(f"{tables_dir}/log_lines.parquet"))
     files = spark.read.parquet(f"{tables_dir}/log_files.parquet")
     assert "BroadcastHashJoin" in _plan(delivery.late_lines_by_host(lines, files))
-    monkeypatch.setattr(delivery, "BROADCAST_REGISTRY_ROWS", 0)
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:

@@ -34,9 +34,9 @@ def session(spark, request):
 
 
 def test_parse_log_date(session):
-    df = session.createDataFrame([("01/Jan/2024",), ("",), (None,), ("31/Feb/2026",), ("1/jan/2024",), ("01/Jan/20245",)], "s string")
+    df = session.createDataFrame([("17/Aug/2025",), ("",), (None,), ("30/Feb/2025",), ("7/aug/2025",), ("17/Aug/20251",)], "s string")
     got = [r[0] for r in df.select(fx.parse_log_date(F.col("s"))).collect()]
-    assert got == [datetime.date(2024, 1, 1), None, None, None, datetime.date(2024, 1, 1), None]
+    assert got == [datetime.date(2025, 8, 17), None, None, None, datetime.date(2025, 8, 7), None]
     today = [r[0] for r in df.select(fx.parse_log_date(F.col("s"), F.current_date())).collect()]
     assert today[1] == today[2] == datetime.date.today()
 
@@ -52,39 +52,39 @@ def test_parse_log_date_strict(session):
 
 
 def test_request_parts(session):
-    df = session.createDataFrame([("GET /route/path?param=value",), ("get",), (None,), ("GET  /x",)], "r string")
+    df = session.createDataFrame([("PUT /shop/cart?item=4&n=2",), ("head",), (None,), ("GET  /x",)], "r string")
     rows = df.select(
         fx.request_method(F.col("r")), fx.route_of(fx.request_target(F.col("r")))
     ).collect()
-    assert [tuple(r) for r in rows] == [("GET", "/route/path"), ("get", None), (None, None), ("GET", "")]
+    assert [tuple(r) for r in rows] == [("PUT", "/shop/cart"), ("head", None), (None, None), ("GET", "")]
 
 
 def test_extract_token_and_bracketed(session):
-    df = session.createDataFrame([("2024-10-01T12:34:56", "field[2024-10-01]"), (None, "no bracket")], "a string, b string")
-    rows = df.select(fx.extract_token(F.col("a"), "T", 0), fx.extract_token(F.col("a"), "T", 5), fx.extract_bracketed(F.col("b"))).collect()
-    assert [tuple(r) for r in rows] == [("2024-10-01", None, "2024-10-01"), (None, None, None)]
+    df = session.createDataFrame([("red-green-blue", "size [42 cm] wide"), (None, "no bracket")], "a string, b string")
+    rows = df.select(fx.extract_token(F.col("a"), "-", 1), fx.extract_token(F.col("a"), "-", 5), fx.extract_bracketed(F.col("b"))).collect()
+    assert [tuple(r) for r in rows] == [("green", None, "42 cm"), (None, None, None)]
 
 
 def test_convert_column_names_and_places_result(session):
-    df = session.createDataFrame([("x", "2024-10-01", 1)], "a string, raw_data_col string, z int")
-    out = clean.convert_column(df, "raw_data_col", F.to_date)
-    assert out.columns == ["a", "trat_data_col", "z"]
-    assert out.first().trat_data_col == datetime.date(2024, 10, 1)
+    df = session.createDataFrame([(7, "2025-03-30", "end")], "id int, raw_opened string, note string")
+    out = clean.convert_column(df, "raw_opened", F.to_date)
+    assert out.columns == ["id", "trat_opened", "note"]
+    assert out.first().trat_opened == datetime.date(2025, 3, 30)
 
 
 def test_date_time_weekday_from_stamp(session):
     df = session.createDataFrame(
-        [("01/Oct/2024:12:34:56",), ("[02/Mar/2026:02:36:52",), ("[02/Mar/2026:02:36",), (None,)], "s string"
+        [("09/Nov/2025:08:15:00",), ("[02/Mar/2026:02:36:52",), ("[02/Mar/2026:02:36",), (None,)], "s string"
     )
     date = fx.request_date(F.col("s"))
     rows = df.select(date, fx.request_time(F.col("s")), fx.weekday_label(date)).collect()
     assert [tuple(r) for r in rows] == [
-        (None, "12:34:56", None),
+        (None, "08:15:00", None),
         (datetime.date(2026, 3, 2), "02:36:52", "Seg"),
         (datetime.date(2026, 3, 2), None, "Seg"),
         (None, None, None),
     ]
-    tuesday = session.createDataFrame([(datetime.date(2024, 10, 1),)], "d date")
+    tuesday = session.createDataFrame([(datetime.date(2025, 12, 30),)], "d date")
     assert tuesday.select(fx.weekday_label(F.col("d"))).first()[0] == "Ter"
 
 
@@ -99,25 +99,6 @@ def test_name_log_fields_from_positional_columns(session):
     assert clean.name_log_fields(df).columns == ["client_ip", "stamp", "request", "status", "response_bytes"]
 
 
-def test_table_steps_compose_like_the_one_go_cleaning(session):
-    raw = parse_lines(session.createDataFrame([(line,) for line in EDGE_LINES], "line string"))
-    stepped = (
-        clean.name_log_fields(raw)
-        .transform(clean.split_request_column)
-        .transform(clean.add_request_date)
-        .transform(clean.replace_with_request_time)
-        .transform(clean.add_weekday)
-        .transform(clean.cast_response_bytes)
-        .withColumn("status", fx.strict_integer(F.col("status"), "int"))
-        .select(*clean.STAGED_SCHEMA.fieldNames())
-    )
-    assert sorted(map(tuple, stepped.collect())) == sorted(EXPECTED)
-    with_token, name = clean.add_token(session.createDataFrame([("2024-10-01T12:34:56",)], "d string"), "d", "T", 0)
-    assert name == "raw_d" and with_token.columns == ["d", "raw_d"] and with_token.first().raw_d == "2024-10-01"
-    bracketed = clean.keep_bracketed(session.createDataFrame([("field[2024-10-01]",)], "c string"), "c")
-    assert bracketed.first().c == "2024-10-01"
-
-
 # --- edge lines through the split and the cleaning ------------------------------
 
 EDGE_LINES = [
@@ -156,20 +137,35 @@ def _pairs(session, rows, schema="numeric_col int, text_col string"):
 
 
 def test_profile_values(session):
-    df = _pairs(session, [(1, "A"), (None, "B"), (3, "A"), (4, None)], "numeric_col int, string_col string")
-    rows = {r.column_name: r for r in profile.profile_columns(df).collect()}
-    n, s = rows["numeric_col"], rows["string_col"]
-    assert (n.null_count, n.distinct_count, n.max_value, n.min_value) == (1, 3, 4.0, 1.0)
-    assert n.mean_value == pytest.approx(8 / 3)
-    assert (n.null_pct, n.distinct_pct) == (25.0, 75.0)
-    assert (s.null_count, s.distinct_count, s.null_pct, s.distinct_pct) == (1, 2, 25.0, 50.0)
-    assert s.mean_value is None
-    numeric = {r.column_name for r in profile.profile_numeric(df).collect()}
-    assert numeric == {"numeric_col"}
+    rows = [(10, "ada"), (None, "bob"), (20, "ada"), (20, None), (60, "cy")]
+    df = session.createDataFrame(rows, "bytes int, client string")
+    found = {r.column_name: r for r in profile.profile_columns(df).collect()}
+    size, client = found["bytes"], found["client"]
+    assert (size.null_count, size.distinct_count, size.null_pct, size.distinct_pct) == (1, 3, 20.0, 60.0)
+    assert (size.mean_value, size.max_value, size.min_value) == (27.5, 60.0, 10.0)
+    assert (client.null_count, client.distinct_count, client.mean_value) == (1, 3, None)
+    assert {r.column_name for r in profile.profile_numeric(df).collect()} == {"bytes"}
+
+
+def test_profile_counts_nested_nulls_and_repeated_hours(session):
+    # 00:30 and 01:30 UTC are both 02:30 in Paris on the last Sunday of October.
+    rows = [(None, 1761438600), (None, 1761442200), ((1,), 1761442200)]
+    df = session.createDataFrame(rows, "s struct<a:int>, t bigint").withColumn("t", F.timestamp_seconds("t"))
+    previous = session.conf.get("spark.sql.session.timeZone")
+    session.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+    try:
+        found = {r.column_name: (r.null_count, r.distinct_count) for r in profile.profile_columns(df).collect()}
+    finally:
+        session.conf.set("spark.sql.session.timeZone", previous)
+    assert found == {"s": (2, 1), "t": (0, 2)}
+
+
+def test_no_status_codes_match_nothing(session):
+    assert metrics.filter_status(session.createDataFrame([(400,), (None,)], "status int"), []).count() == 0
 
 
 def test_drop_sparse_columns(session):
-    df = _pairs(session, [(1, None), (2, None), (3, "text"), (None, None)])
+    df = _pairs(session, [(5, None), (6, None), (None, None), (7, "only one"), (8, None)])
     result = profile.drop_sparse_columns(df, 50.0)
     assert result.dropped == ["text_col"] and result.table.columns == ["numeric_col"]
     at_limit = _pairs(session, [(1, None), (2, "a")])
@@ -180,10 +176,10 @@ def test_drop_sparse_columns(session):
 
 
 def test_drop_low_cardinality_columns(session):
-    df = _pairs(session, [(1, "A"), (2, "A"), (3, "A"), (4, "B")])
+    df = _pairs(session, [(n, "odd" if n % 2 else "even") for n in range(9)])
     result = profile.drop_low_cardinality_columns(df, 2)
     assert result.dropped == ["text_col"]
-    with_null = _pairs(session, [(1, "A"), (2, "B"), (3, None)])
+    with_null = _pairs(session, [(4, "yes"), (5, None), (6, "no")])
     decisions = {r.column_name: r for r in profile.drop_low_cardinality_columns(with_null, 2).decisions.collect()}
     assert decisions["text_col"].value_count == 3 and not decisions["text_col"].dropped
     assert profile.drop_low_cardinality_columns(with_null, 2).dropped == []

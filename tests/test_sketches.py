@@ -110,3 +110,9 @@ def test_quantiles_of_a_double_column(spark):
         first = bisect.bisect_left(ordered, row.x) + 1
         last = bisect.bisect_right(ordered, row.x)
         assert first <= last and first - 0.01 * n <= row.p * n <= last + 0.01 * n
+
+
+def test_empty_text_is_a_value(spark):
+    df = spark.createDataFrame([("",), ("",), (None,)], "c string")
+    assert sketches.approx_profile_distinct(df).first().approx_distinct == 1
+    assert sketches.approx_distinct(df, "c").first()[0] == 2

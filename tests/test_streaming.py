@@ -11,6 +11,7 @@ import pytest
 from compare import spark_rows
 from conftest import data_dir
 from loglens.operators import clean, delivery, metrics
+from loglens.plans import queries
 from loglens.sources.text import parse_lines
 from loglens.streaming import jobs as streaming
 
@@ -85,3 +86,10 @@ def test_latest_ignores_a_batch_cut_short(spark, scratch):
     # A later batch whose result was written but never recorded as done.
     spark.createDataFrame([("Seg", 99)], schema).write.parquet(os.path.join(out, "batch_id=2"))
     assert [tuple(r) for r in streaming.latest(spark, out).collect()] == [("Seg", 5)]
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, scratch):
+    source = f"{data_dir()}/sf0.001"
+    spark.read.parquet(f"{source}/log_lines.parquet").repartition(3).write.parquet(f"{scratch}/log_lines.parquet")
+    for query in (queries.stream_clean_to_staging, queries.stream_errors_by_weekday, queries.stream_traffic_report):
+        assert spark_rows(query(spark, scratch)) == spark_rows(query(spark, source))
