@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame
 from loglens.llm.workers import map_texts
 
 #: Blank-separated stretches whose encodings a worker keeps before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 750_000
 
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 _BLANKS = regex.compile(r"\p{White_Space}+")
