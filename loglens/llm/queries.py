@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import bpe, neighbours, packing, pii, quality, rules, simhash
+from loglens.llm import backoff, bpe, neighbours, packing, pii, quality, rules, simhash
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -68,6 +68,11 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well a stupid-backoff model of the whole corpus predicts every document."""
+    return backoff.score_documents(table(spark, tables_dir, "documents"))
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth vector."""
     return neighbours.nearest_vectors(table(spark, tables_dir, "embeddings"), lambda vec_id: vec_id % 100 == 0)
