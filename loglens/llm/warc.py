@@ -32,22 +32,30 @@ _DERIVED = pa.list_(pa.struct(list(zip(_FIELDS, _TYPES, strict=True))))
 # no page is searched again and again.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<hidden>script|style|noscript|template|head)\b.*?(?:</(?P=hidden)\s*>|\Z)"
+    r"|<(?P<hidden>script|style|noscript|template|title)\b.*?(?:</(?P=hidden)\s*>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)"
     r"|</?(?P<tag>[a-z][a-z0-9]*)(?>[^>=]+|=\s*\"[^\"]*\"|=\s*'[^']*'|=)*+(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)(?:</title|\Z)", re.IGNORECASE | re.DOTALL)
-_LINK = re.compile(r"<a\s(?:[^>]*?\s)?href\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.IGNORECASE)
+_TITLE = re.compile(r"<title\b[^>]*(?:>|\Z)(.*?)(?:</title|\Z)", re.IGNORECASE | re.DOTALL)
+_LINK = re.compile(r"\shref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.IGNORECASE)
 
 
-def plain_text(page: str) -> str:
+def read_page(page: str) -> tuple[str, list[str]]:
     """The visible text of an HTML page, one line for each block, without
-    blank lines or repeated blanks."""
-    text = _MARKUP.sub(lambda m: "" if (m["tag"] or "").lower() in _INLINE else "\0", re.sub(r"[\s\0]+", " ", page))
+    blank lines or repeated blanks; and the targets of its links."""
+    links = []
+
+    def replaced(markup: re.Match) -> str:
+        tag = (markup["tag"] or "").lower()
+        if tag == "a" and (link := _LINK.search(markup[0])):
+            links.append(html.unescape(link[1] or link[2] or link[3] or ""))
+        return "" if tag in _INLINE else "\0"
+
+    text = _MARKUP.sub(replaced, re.sub(r"[\s\0]+", " ", page))
     lines = (" ".join(html.unescape(line).split()) for line in text.split("\0"))
-    return "\n".join(line for line in lines if line)
+    return "\n".join(line for line in lines if line), links
 
 
 def parse_headers(head: bytes) -> tuple[str, list[tuple[str, str]]]:
@@ -121,7 +129,7 @@ def derive(record: bytes | None) -> list[dict]:
         return [problem | {"problem": "damaged body"}]
 
     is_html = "html" in (_value(http, "content-type") or "html").lower()
-    text = (plain_text(page) if is_html else page).encode("utf-8", "replace")
+    text, links = read_page(page) if is_html else (page, [])
     title = _TITLE.search(page) if is_html else None
     text_id, about_id = (f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {source_id}').urn}>" for kind in ("conversion", "metadata"))
     about = {
@@ -132,12 +140,12 @@ def derive(record: bytes | None) -> list[dict]:
         "payload_digest_matches": None if (said := _value(source, "warc-payload-digest")) is None else said == sha1_digest(body),
         "conversion": text_id,
         "title": " ".join(html.unescape(title[1]).split()) if title else None,
-        "links": [html.unescape(a or b or c) for a, b, c in _LINK.findall(page)] if is_html else [],
+        "links": links,
     }
     derived = []
     for kind, own_id, content_type, content in (
         ("metadata", about_id, "application/json", json.dumps(about, ensure_ascii=False).encode("utf-8", "replace")),
-        ("conversion", text_id, "text/plain; charset=utf-8", text),
+        ("conversion", text_id, "text/plain; charset=utf-8", text.encode("utf-8", "replace")),
     ):
         headers = [
             ("WARC-Type", kind), ("WARC-Record-ID", own_id), ("WARC-Refers-To", source_id),

@@ -73,6 +73,6 @@ def test_damaged_and_other_records(spark):
 
 def test_unclosed_markup_takes_linear_time():
     began = time.perf_counter()
-    for part in ("<script>", "<!--", "<a ", "<a href=\"", "<a href='x", "<title>", "<p =", "<", "</", "<!"):
+    for part in ("<script>", "<!--", "<a ", "<a href=\"", "<a href='x", "<title>", "<title ", "<a href ", "<p =", "<", "</", "<!"):
         warc.derive(response((part * 40_000).encode()))
     assert time.perf_counter() - began < 20
