@@ -12,6 +12,7 @@ Tables:
 * ``log_files`` -- registry of delivered files;
 * ``log_archives(archive_name, received_at, content)`` -- ZIP archives;
 * ``log_fields`` -- log lines already split into positional string fields;
+* ``delivered_fields`` -- split log lines with the delivery that brought them;
 * ``staged_requests`` -- the typed request table.
 """
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from loglens.functions import fields as fx
-from loglens.operators import clean, delivery, metrics, profile, sessions, sketches
+from loglens.operators import audience, clean, delivery, metrics, profile, sessions, sketches
 from loglens.plans import incremental, jobs, workspace
 from loglens.schema import LOG_LINES_SCHEMA, REQUIRED_RAW_FIELDS, WEEKDAY_LABELS
 from loglens.sources import archives, jdbc, staging, text
@@ -840,3 +841,112 @@ SELECT route, window_start, window_start + INTERVAL 5 MINUTE AS window_end, requ
        server_errors / requests AS error_share
 FROM w WHERE requests >= 5 AND server_errors / requests >= 0.2
 """
+
+
+# --- visitors, links and referrers ----------------------------------------------------
+
+
+def _latest(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    return audience.latest_lines(table(spark, tables_dir, "delivered_fields"), columns)
+
+
+def _latest_requests(spark: SparkSession, tables_dir: str, *keep: str) -> DataFrame:
+    """The last version of each delivered line as a typed request."""
+    lines = _latest(spark, tables_dir, *REQUIRED_RAW_FIELDS, *(c for c in keep if c == "referrer"))
+    return clean.clean_access_log(lines, keep=keep)
+
+
+_SQL_LATEST = (
+    "(SELECT * FROM delivered_fields QUALIFY row_number() OVER "
+    "(PARTITION BY file_name, line_no ORDER BY delivery_id DESC) = 1)"
+)
+_SQL_LATEST_REQUESTS = (
+    "(SELECT file_name, line_no, client_ip, referrer, " + _SQL_STRICT_INT.format(c="status", t="INTEGER") + " AS status, "
+    "string_split(request, ' ')[1] AS method, "
+    "trim(string_split(string_split(request, ' ')[2], '?')[1], ' ') AS route, "
+    + _SQL_PARSE_DATE.format(t="(" + _SQL_DATE_TEXT_OF_STAMP + ")") + " AS request_date, "
+    + _SQL_TIME + " AS request_time FROM " + _SQL_LATEST + ")"
+)
+
+
+def top_referrers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten hosts that refer the most requests."""
+    return audience.top_referrers(_latest(spark, tables_dir, "referrer"))
+
+
+TOP_REFERRERS_SQL = r"""
+WITH authorities AS (
+    SELECT regexp_extract(referrer, '^[A-Za-z0-9+.-]+://([^/?#]*)', 1) AS a FROM """ + _SQL_LATEST + r"""),
+hosts AS (SELECT lower(regexp_replace(string_split(a, '@')[-1], ':[0-9]*$', '')) AS host FROM authorities)
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, host) AS INTEGER) AS rank, host, count(*) AS requests
+FROM hosts WHERE host <> '' GROUP BY host ORDER BY rank LIMIT 10
+"""
+
+
+def user_agent_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per family of user agent."""
+    return audience.user_agent_families(_latest(spark, tables_dir, "user_agent"))
+
+
+USER_AGENT_FAMILIES_SQL = """
+SELECT CASE WHEN user_agent IS NULL OR user_agent = '-' THEN 'none'
+            WHEN user_agent ILIKE '%bot%' OR user_agent ILIKE '%crawl%' OR user_agent ILIKE '%spider%' THEN 'bot'
+            WHEN user_agent ILIKE 'mozilla/%' OR user_agent ILIKE 'opera/%' THEN 'browser'
+            WHEN user_agent ILIKE 'curl%' OR user_agent ILIKE 'wget%' OR user_agent ILIKE 'httpie%' THEN 'tool'
+            ELSE 'other' END AS family, count(*) AS requests
+FROM """ + _SQL_LATEST + " GROUP BY family"
+
+
+def anonymize_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests that are safe to share, as written to a table of their own."""
+    path = workspace.run_dir(spark, "anonymized") + "/requests"
+    audience.anonymize(_latest_requests(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def broken_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links to missing pages, with the page that holds each link."""
+    return audience.broken_links(_latest_requests(spark, tables_dir, "referrer"))
+
+
+BROKEN_LINKS_SQL = """
+SELECT route, referrer, count(*) AS requests, count(DISTINCT client_ip) AS clients, max(request_date) AS last_date
+FROM """ + _SQL_LATEST_REQUESTS + """
+WHERE status = 404 AND route IS NOT NULL AND referrer <> '-' GROUP BY route, referrer
+"""
+
+
+def page_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often one page is viewed after another within a visit."""
+    return audience.page_transitions(_latest_requests(spark, tables_dir, "file_name", "line_no"))
+
+
+PAGE_TRANSITIONS_SQL = """
+WITH views AS (
+    SELECT client_ip, route, file_name, line_no, request_date + CAST(request_time AS TIME) AS viewed_at
+    FROM """ + _SQL_LATEST_REQUESTS + """
+    WHERE client_ip IS NOT NULL AND method = 'GET' AND status IN (200, 304) AND request_date IS NOT NULL
+      AND NOT contains(string_split(route, '/')[-1], '.')
+      AND regexp_full_match(request_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')),
+steps AS (
+    SELECT client_ip, lag(route) OVER w AS from_route, route AS to_route, viewed_at - lag(viewed_at) OVER w AS gap
+    FROM views WINDOW w AS (PARTITION BY client_ip ORDER BY viewed_at, file_name, line_no))
+SELECT from_route, to_route, count(*) AS transitions, count(DISTINCT client_ip) AS clients
+FROM steps WHERE gap <= INTERVAL 30 MINUTE GROUP BY from_route, to_route
+"""
+
+
+def weekly_client_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many clients come back in the weeks after their first visit."""
+    return audience.weekly_retention(_staged(spark, tables_dir))
+
+
+WEEKLY_CLIENT_RETENTION_SQL = """
+WITH active AS (
+    SELECT DISTINCT client_ip, request_date - CAST(dayofweek(request_date) AS INTEGER) AS week
+    FROM staged_requests WHERE client_ip IS NOT NULL AND request_date IS NOT NULL),
+since AS (SELECT *, min(week) OVER (PARTITION BY client_ip) AS first_week FROM active)
+SELECT CAST(first_week AS DATE) AS first_week, CAST((week - first_week) // 7 AS INTEGER) AS weeks_later, count(*) AS clients,
+       count(*) / max(count(*)) OVER (PARTITION BY first_week) AS share
+FROM since GROUP BY first_week, week
+"""

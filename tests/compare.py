@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("log_lines", "log_files", "log_archives", "log_fields", "staged_requests")
+TABLES = ("log_lines", "log_files", "log_archives", "log_fields", "delivered_fields", "staged_requests")
 
 
 def normalise(value):
