@@ -3,15 +3,15 @@
 A window over each client's whole timeline would put a busy client -- a
 crawler can send a third of all requests -- into a single task.  Instead:
 
-1. requests are cut into short time buckets; a window over each
-   ``(client, bucket)`` finds the runs of requests with no gap above the
-   limit (the *pieces* of visits inside the bucket);
+1. requests are counted per client and second, and the seconds are cut into
+   short time buckets; a window over each ``(client, bucket)`` finds the runs
+   with no gap above the limit (the *pieces* of visits inside the bucket);
 2. pieces are aggregated (start, end, requests, bytes), which leaves at most
    a few rows per client and bucket;
 3. a window over each client's pieces, ordered by time, merges consecutive
    pieces whose gap is within the limit and numbers the visits.
 
-Step 1 bounds a task by the requests of one client in one bucket; step 3
+Step 1 gives a window at most one row for each second of a bucket; step 3
 sees one or two rows per busy bucket of a client.  The result equals
 sessionising each client's whole ordered timeline, because pieces inside a
 bucket are already separated by more than the gap, and pieces in different
@@ -36,7 +36,7 @@ def client_sessions(staged: DataFrame, gap_seconds: int = 1800, bucket_seconds:
     ``total_bytes`` is NULL when no request of the visit has a size.
     """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    events = (
+    timed = (
         staged.select(
             "client_ip",
             written_timestamp(F.col("request_date"), F.col("request_time")).alias("ts"),
@@ -44,6 +44,10 @@ def client_sessions(staged: DataFrame, gap_seconds: int = 1800, bucket_seconds:
         )
         .where(F.col("client_ip").isNotNull() & F.col("ts").isNotNull())
         .withColumn("second", F.timestamp_diff("SECOND", epoch, F.col("ts")))
+    )
+    events = (
+        timed.groupBy("client_ip", "second")
+        .agg(F.min("ts").alias("ts"), F.count("*").alias("requests"), F.sum("response_bytes").alias("response_bytes"))
         .withColumn("bucket", F.floor(F.col("second") / F.lit(bucket_seconds)))
     )
 
@@ -58,7 +62,7 @@ def client_sessions(staged: DataFrame, gap_seconds: int = 1800, bucket_seconds:
         F.max("second").alias("last_second"),
         F.min("ts").alias("started_at"),
         F.max("ts").alias("ended_at"),
-        F.count(F.lit(1)).alias("requests"),
+        F.sum("requests").alias("requests"),
         F.sum("response_bytes").alias("total_bytes"),
     )
 
