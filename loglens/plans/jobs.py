@@ -144,21 +144,19 @@ def access_log_job_from_archives(
 ) -> JobResult:
     """The whole job over a stored table of ZIP archives of log files.
 
-    Unreadable archives do not stop the job: all are written to
-    ``run_path/unreadable``, which the result returns as a table.  Every line of every readable member
-    is one request.  Unpacked fields are written once to ``run_path/raw``
-    so the screening and cleaning passes do not unpack twice.
+    Unreadable archives do not stop the job: the result returns all of them as
+    a table.  Every line of every readable member is one request.  Archives are
+    unpacked once, to ``run_path/unpacked``, and lines are split once, to
+    ``run_path/raw``.
     """
-    stored = spark.read.parquet(archives_path)
-    unreadable_path = f"{run_path}/unreadable"
-    archives.unreadable_archives(stored).write.mode("overwrite").parquet(unreadable_path)
-    unreadable = spark.read.parquet(unreadable_path)
+    unpacked = archives.unpack_archives(spark.read.parquet(archives_path), f"{run_path}/unpacked")
+    unreadable = unpacked.where("error IS NOT NULL").select("archive_name", "received_at", "error")
     bad_count = unreadable.count()
     if bad_count:
-        log.warning("%d archives cannot be opened; they are listed in %s", bad_count, unreadable_path)
+        log.warning("%d archives cannot be opened; they are listed in %s/unpacked", bad_count, run_path)
 
     raw_path = f"{run_path}/raw"
-    archives.scan_zipped_logs(stored).write.mode("overwrite").parquet(raw_path)
+    archives.scan_zipped_logs(unpacked).write.mode("overwrite").parquet(raw_path)
     raw = spark.read.parquet(raw_path).drop("archive_name", "member_name", "line_no")
     result = report_from_raw_fields(spark, raw, f"{run_path}/staged", f"{run_path}/report", fmt, partition_by)
     result.unreadable_archives = unreadable

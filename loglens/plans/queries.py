@@ -655,7 +655,8 @@ def approx_profile_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_zipped_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every non-blank line of every readable archive member, split."""
-    return archives.scan_zipped_logs(table(spark, tables_dir, "log_archives"))
+    path = workspace.run_dir(spark, "archives") + "/unpacked"
+    return archives.scan_zipped_logs(archives.unpack_archives(table(spark, tables_dir, "log_archives"), path))
 
 
 def list_unreadable_archives(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,19 +2,21 @@
 
 Spark has no ZIP source, so one small Arrow function unpacks archives inside
 the tasks: each task streams the members of its archives in fixed-size
-chunks and emits raw lines in bounded batches.  Everything after that --
-dropping blank lines and splitting fields -- is the same JVM expression used
-for plain log lines.  Parallelism comes from the number of archives (one
-archive cannot be split); Spark's Arrow input batches are capped in bytes,
-so a task holds at most a few archives in memory at once.
+chunks and emits them as blocks of text, cut at line ends.  Everything after
+that -- cutting blocks into lines, dropping blank lines and splitting fields --
+is done by built-in expressions.  Unpacked blocks are stored, so that every archive is
+decompressed once.  One archive cannot be split; archives are spread over the
+tasks, and Spark caps its Arrow input batches in bytes, so a task holds at most
+a few archives in memory at once.
 
 An archive that is not a complete, readable ZIP file, or that has a member
 whose data fails its checksum, is unreadable: it contributes no lines and is
-reported by :func:`unreadable_archives`, and the other archives are read on.
+reported by name, and the other archives are read on.
 """
 
 from __future__ import annotations
 
+import hashlib
 import io
 import sys
 import zipfile
@@ -28,18 +30,17 @@ from pyspark.sql import functions as F
 from loglens.functions.lines import is_blank, split_fields
 from loglens.schema import RAW_FIELDS
 
-ARCHIVE_LINES_SCHEMA = "archive_name string, member_name string, line_no bigint, line string"
+UNPACKED_SCHEMA = (
+    "archive_id string, archive_name string, received_at timestamp_ntz, "
+    "member_name string, first_line bigint, text string, error string"
+)
 UNREADABLE_SCHEMA = "archive_name string, received_at timestamp_ntz, error string"
 
 # The unpacking functions run in Python workers; shipping this module's code
 # with them means the workers need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_CHUNK_BYTES = 8 << 20
-_BATCH_LINES = 10_000
-_LINE_FIELDS = pa.schema(
-    [("archive_name", pa.string()), ("member_name", pa.string()), ("line_no", pa.int64()), ("line", pa.string())]
-)
+_CHUNK_BYTES = 4 << 20
 
 
 def archive_error(content: bytes | memoryview) -> str | None:
@@ -54,83 +55,87 @@ def archive_error(content: bytes | memoryview) -> str | None:
     return None
 
 
-def member_lines(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> Iterator[tuple[int, str]]:
-    """``(line_no, line)`` of one member, cut at LF (a CR before the LF goes
-    with it), decoded as UTF-8, read in fixed-size chunks."""
-    line_no = 0
+def member_blocks(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> Iterator[tuple[int, str]]:
+    """The text of one member in blocks of whole lines, decoded as UTF-8, each
+    with the number of its first line and without its last line end."""
+    line_no = 1
     carry = b""
     with archive.open(info) as stream:
-        while True:
-            chunk = stream.read(_CHUNK_BYTES)
-            if not chunk:
-                break
-            pieces = (carry + chunk).split(b"\n")
-            carry = pieces.pop()
-            for piece in pieces:
-                line_no += 1
-                if piece.endswith(b"\r"):
-                    piece = piece[:-1]
-                yield line_no, piece.decode("utf-8", errors="replace")
+        while chunk := stream.read(_CHUNK_BYTES):
+            block, end, rest = chunk.rpartition(b"\n")
+            if not end:
+                carry += chunk
+                continue
+            block = carry + block
+            yield line_no, block.decode("utf-8", errors="replace")
+            line_no += block.count(b"\n") + 1
+            carry = rest
     if carry:
-        yield line_no + 1, carry.decode("utf-8", errors="replace")
+        yield line_no, carry.decode("utf-8", errors="replace")
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    out: dict[str, list] = {name: [] for name in _LINE_FIELDS.names}
+    types = [pa.string(), pa.string(), pa.timestamp("us"), pa.string(), pa.int64(), pa.string(), pa.string()]
+    names = [field.split()[0] for field in UNPACKED_SCHEMA.split(", ")]
 
-    def flush() -> pa.RecordBatch:
-        batch = pa.RecordBatch.from_pydict(out, schema=_LINE_FIELDS)
-        for values in out.values():
-            values.clear()
-        return batch
+    def row(*values) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types, strict=True)], names)
 
     for batch in batches:
-        names = batch.column(0)
-        contents = batch.column(1)
-        for i in range(batch.num_rows):
-            if not contents[i].is_valid:
+        for name, received_at, content in zip(*batch.columns, strict=True):
+            about = (name.as_py(), received_at.as_py())
+            if not content.is_valid:
+                yield row(None, *about, None, None, None, "no content")
                 continue
-            content = contents[i].as_buffer()
-            if archive_error(content) is not None:
-                continue
-            name = names[i].as_py()
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                for info in archive.infolist():
-                    if info.is_dir():
-                        continue
-                    for line_no, line in member_lines(archive, info):
-                        out["archive_name"].append(name)
-                        out["member_name"].append(info.filename)
-                        out["line_no"].append(line_no)
-                        out["line"].append(line)
-                        if len(out["line"]) >= _BATCH_LINES:
-                            yield flush()
-    if out["line"]:
-        yield flush()
+            data = content.as_buffer()
+            archive_id = hashlib.sha256(data).hexdigest()
+            try:
+                with zipfile.ZipFile(io.BytesIO(data)) as archive:
+                    for info in archive.infolist():
+                        if not info.is_dir():
+                            for first_line, text in member_blocks(archive, info):
+                                yield row(archive_id, *about, info.filename, first_line, text, None)
+            except Exception as exc:  # every failure means "cannot be opened"
+                yield row(archive_id, *about, None, None, None, f"{type(exc).__name__}: {exc}")
 
 
 def _spread(archives: DataFrame, partitions: int | None) -> DataFrame:
-    """Optionally spread archives over ``partitions`` tasks by name before
-    unpacking.  Unpacking costs far more than moving the compressed bytes, so
-    this pays off when a few input splits hold many archives."""
-    return archives if not partitions else archives.repartition(int(partitions), "archive_name")
+    """Spreads archives over tasks by name, as many as other shuffles have
+    unless ``partitions`` says otherwise: unpacking costs far more than moving
+    the compressed bytes, and a few input splits can hold many archives."""
+    count = partitions or int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return archives.repartition(count, "archive_name")
+
+
+def unpack_archives(archives: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
+    """Writes the members of all archives to ``path``, as blocks of whole
+    lines, and returns that table.  An archive found to be unreadable also has
+    a row with its ``error``."""
+    source = _spread(archives.select("archive_name", "received_at", "content"), partitions)
+    source.mapInArrow(_unpack, UNPACKED_SCHEMA).write.mode("overwrite").parquet(path)
+    return archives.sparkSession.read.schema(UNPACKED_SCHEMA).parquet(path)
 
 
-def archive_lines(archives: DataFrame, partitions: int | None = None) -> DataFrame:
+def archive_lines(unpacked: DataFrame) -> DataFrame:
     """``archive_name, member_name, line_no, line`` for every line of every
     file member of every readable archive (blank lines included)."""
-    return _spread(archives.select("archive_name", "content"), partitions).mapInArrow(
-        _unpack, ARCHIVE_LINES_SCHEMA
+    failed = unpacked.where("error IS NOT NULL").select("archive_id")
+    blocks = unpacked.where("error IS NULL").join(failed, "archive_id", "left_anti")
+    cut = F.posexplode(F.split("text", "\n")).alias("position", "line")
+    return blocks.select("archive_name", "member_name", "first_line", cut).select(
+        "archive_name",
+        "member_name",
+        (F.col("first_line") + F.col("position")).alias("line_no"),
+        F.regexp_replace("line", r"\r\z", "").alias("line"),
     )
 
 
-def scan_zipped_logs(archives: DataFrame, partitions: int | None = None) -> DataFrame:
+def scan_zipped_logs(unpacked: DataFrame) -> DataFrame:
     """Every non-blank line of every readable archive, split into the eight
     raw fields, keyed by ``archive_name, member_name, line_no``."""
-    lines = archive_lines(archives, partitions)
     line = F.col("line")
     return split_fields(
-        lines.where(~is_blank(line)), "line", RAW_FIELDS, keep=("archive_name", "member_name", "line_no")
+        archive_lines(unpacked).where(~is_blank(line)), "line", RAW_FIELDS, keep=("archive_name", "member_name", "line_no")
     )
 
 
@@ -152,7 +157,7 @@ def _find_unreadable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def unreadable_archives(archives: DataFrame, partitions: int | None = None) -> DataFrame:
     """``archive_name, received_at, error`` for each archive that cannot be
-    opened or read back intact."""
+    opened or read back intact, without storing what the others hold."""
     return _spread(archives.select("archive_name", "received_at", "content"), partitions).mapInArrow(
         _find_unreadable, UNREADABLE_SCHEMA
     )

@@ -84,7 +84,7 @@ def made_archives():
     return rows
 
 
-def test_made_archives(spark, made_archives):
+def test_made_archives(spark, made_archives, scratch):
     stamp = datetime.datetime(2026, 3, 2, 3, 0)
     frame = pd.DataFrame(
         {"archive_name": [r[0] for r in made_archives], "received_at": [stamp] * 5,
@@ -93,10 +93,12 @@ def test_made_archives(spark, made_archives):
     df = spark.createDataFrame(frame, "archive_name string, received_at timestamp_ntz, content binary")
     expected, bad = _python_rows(made_archives)
     assert bad == {"cut.zip", "crc.zip", "junk.zip"}
-    assert spark_rows(archives.scan_zipped_logs(df)) == expected
+    unpacked = archives.unpack_archives(df, scratch)
+    assert spark_rows(archives.scan_zipped_logs(unpacked)) == expected
+    assert {r.archive_name for r in unpacked.where("error IS NOT NULL").collect()} == bad
     got_bad = {r.archive_name for r in archives.unreadable_archives(df).collect()}
     assert got_bad == bad
-    lines = archives.archive_lines(df).where("archive_name = 'good.zip'").collect()
+    lines = archives.archive_lines(unpacked).where("archive_name = 'good.zip'").collect()
     members = Counter(r.member_name for r in lines)
     assert members == {"logs/access_log.txt": 3, "logs/access_log.1.txt": 5, "logs/no_newline.txt": 1}
 
@@ -134,10 +136,21 @@ def test_archive_job_matches_sql(spark, folder):
     assert spark_rows(queries.access_log_job_from_archives(spark, tables_dir)) == expected
 
 
-def test_spreading_archives_gives_the_same_lines(spark):
+def test_blocks_hold_whole_numbered_lines(monkeypatch):
+    monkeypatch.setattr(archives, "_CHUNK_BYTES", 7)
+    text = "one\ntwo\n\na line longer than any chunk é\r\nfive\n\nlast"
+    with zipfile.ZipFile(io.BytesIO(_zip({"a.txt": text.encode()}, dirs=()))) as archive:
+        blocks = list(archives.member_blocks(archive, archive.infolist()[0]))
+    numbered = [(first + n, line) for first, block in blocks for n, line in enumerate(block.split("\n"))]
+    assert len(blocks) > 2
+    assert numbered == list(enumerate(text.split("\n"), start=1))
+
+
+def test_spreading_archives_gives_the_same_lines(spark, scratch):
     tables_dir = f"{data_dir()}/sf0.01"
     stored = spark.read.parquet(f"{tables_dir}/log_archives.parquet")
-    assert spark_rows(archives.scan_zipped_logs(stored, partitions=8)) == spark_rows(archives.scan_zipped_logs(stored))
+    in_many, in_one = (archives.unpack_archives(stored, f"{scratch}/{n}", partitions=n) for n in (8, 1))
+    assert spark_rows(archives.scan_zipped_logs(in_many)) == spark_rows(archives.scan_zipped_logs(in_one))
     assert {r.archive_name for r in archives.unreadable_archives(stored, partitions=8).collect()} == {
         r.archive_name for r in archives.unreadable_archives(stored).collect()
     }
