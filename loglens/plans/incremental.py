@@ -51,7 +51,7 @@ _VERSIONS_SCHEMA = "version bigint, part int"
 MERGE_PARTS = 64
 
 
-def _read_small(spark: SparkSession, path: str, schema: str) -> list:
+def read_small(spark: SparkSession, path: str, schema: str) -> list:
     try:
         return spark.read.schema(schema).parquet(path).collect()
     except AnalysisException:
@@ -65,7 +65,7 @@ def stage_lines(lines: DataFrame) -> DataFrame:
     return clean.clean_access_log(text.parse_lines(unique, keep=delivery.LINE_KEY), keep=delivery.LINE_KEY)
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """The stored table, or an empty one where nothing has been written yet."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -85,7 +85,7 @@ def _local_time(value: datetime.datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def _lines_of(lines: DataFrame, names: DataFrame) -> DataFrame:
+def lines_of(lines: DataFrame, names: DataFrame) -> DataFrame:
     """The lines of the named files.  A range of names for each host (the first
     part of a name) lets the scan pass over all row groups outside."""
     host = F.substring_index("file_name", "/", 1)
@@ -109,9 +109,9 @@ def stage_arrivals(
     files missing from the registry to ``unregistered/`` (a pass over all
     delivered lines, so frequent runs may do it only now and then).
     """
-    taken = _read_or_empty(spark, f"{state_path}/taken", _TAKEN_SCHEMA)
+    taken = read_or_empty(spark, f"{state_path}/taken", _TAKEN_SCHEMA)
     last = taken.agg(F.max("run_id")).first()[0]
-    committed = {r.run_id for r in _read_small(spark, f"{state_path}/commits", _COMMITS_SCHEMA)}
+    committed = {r.run_id for r in read_small(spark, f"{state_path}/commits", _COMMITS_SCHEMA)}
     redone = last is not None and last not in committed
     if redone:
         run_id = last
@@ -122,11 +122,11 @@ def stage_arrivals(
         fresh = received.select("file_name").distinct().join(taken, "file_name", "left_anti")
         fresh.write.mode("overwrite").parquet(f"{state_path}/taken/run_id={run_id}")
 
-    names = _read_or_empty(spark, f"{state_path}/taken", _TAKEN_SCHEMA).where(F.col("run_id") == run_id).select("file_name")
+    names = read_or_empty(spark, f"{state_path}/taken", _TAKEN_SCHEMA).where(F.col("run_id") == run_id).select("file_name")
     if names.isEmpty():
         missing = _list_unregistered(spark, lines, files, state_path) if list_unregistered else -1
         return RunSummary(None, False, missing)
-    staged = stage_lines(_lines_of(lines, names)).withColumn("run_id", F.lit(run_id))
+    staged = stage_lines(lines_of(lines, names)).withColumn("run_id", F.lit(run_id))
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -157,15 +157,15 @@ def _keyed_schema() -> StructType:
 
 def read_staged(spark: SparkSession, state_path: str) -> DataFrame:
     """The staged lines of all committed runs; none before the first."""
-    committed = [r.run_id for r in _read_small(spark, f"{state_path}/commits", _COMMITS_SCHEMA)]
-    staged = _read_or_empty(spark, f"{state_path}/staged", _keyed_schema().add("run_id", LongType()))
+    committed = [r.run_id for r in read_small(spark, f"{state_path}/commits", _COMMITS_SCHEMA)]
+    staged = read_or_empty(spark, f"{state_path}/staged", _keyed_schema().add("run_id", LongType()))
     return staged.where(F.col("run_id").isin(committed)).drop("run_id")
 
 
 def _versions(spark: SparkSession, table_path: str) -> dict[int, int]:
     """The current version of each part that has lines."""
     current: dict[int, int] = {}
-    for row in _read_small(spark, f"{table_path}/versions", _VERSIONS_SCHEMA):
+    for row in read_small(spark, f"{table_path}/versions", _VERSIONS_SCHEMA):
         current[row.part] = max(row.version, current.get(row.part, 0))
     return current
 
@@ -177,7 +177,7 @@ def current_version(spark: SparkSession, table_path: str) -> int | None:
 
 def _read_parts(spark: SparkSession, table_path: str, versions: dict[int, int]) -> DataFrame:
     schema = _keyed_schema().add("version", LongType()).add("part", IntegerType())
-    stored = _read_or_empty(spark, f"{table_path}/data", schema)
+    stored = read_or_empty(spark, f"{table_path}/data", schema)
     current = [(F.col("version") == version) & (F.col("part") == part) for part, version in versions.items()]
     return stored.where(reduce(or_, current, F.lit(False))).drop("version", "part")
 

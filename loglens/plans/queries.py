@@ -26,7 +26,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from loglens.functions import fields as fx
 from loglens.operators import audience, clean, delivery, metrics, profile, sessions, sketches
-from loglens.plans import incremental, jobs, workspace
+from loglens.plans import history, incremental, jobs, workspace
 from loglens.schema import LOG_LINES_SCHEMA, REQUIRED_RAW_FIELDS, WEEKDAY_LABELS
 from loglens.sources import archives, jdbc, staging, text
 from loglens.sources import report_json as report_json_sink
@@ -951,3 +951,20 @@ SELECT CAST(first_week AS DATE) AS first_week, CAST((week - first_week) // 7 AS
        count(*) / max(count(*)) OVER (PARTITION BY first_week) AS share
 FROM since GROUP BY first_week, week
 """
+
+
+def client_daily_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and bytes per client and day after all deliveries, taken in two runs."""
+    state = workspace.run_dir(spark, "client-history")
+    delivered = table(spark, tables_dir, "delivered_fields")
+    half = delivered.agg(((F.min("delivery_id") + F.max("delivery_id")) / 2).cast("bigint")).first()[0]
+    history.add_deliveries(spark, delivered, state, half)
+    history.add_deliveries(spark, delivered, state)
+    return history.read_history(spark, state)
+
+
+CLIENT_DAILY_HISTORY_SQL = (
+    "SELECT client_ip, request_date, count(*) AS requests, CAST(sum(size) AS BIGINT) AS total_bytes FROM (SELECT client_ip, "
+    + _SQL_PARSE_DATE.format(t="(" + _SQL_DATE_TEXT_OF_STAMP + ")") + " AS request_date, "
+    + _SQL_STRICT_INT.format(c="response_bytes", t="BIGINT") + " AS size FROM " + _SQL_LATEST + ") GROUP BY ALL"
+)
