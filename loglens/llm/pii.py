@@ -17,6 +17,7 @@ Everything here is DataFrame functions; no Python runs on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +31,8 @@ MIN_EVIDENCE = 5
 GENERALISE_FROM = 0.8
 REMOVE_FROM = 0.95
 _AROUND = 30  # characters on either side that tell surroundings apart
+_TOGETHER = 128  # values that are gathered in one block
+_BLOCK_BITS = 10  # parts of texts are looked up in blocks of 2^10 characters
 
 
 @dataclass(frozen=True)
@@ -67,25 +70,55 @@ def _is_valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _running(items: Column, step: Callable[[Column, Column], tuple[Column, Column]], made: str) -> Column:
+    """What ``step`` makes of each item, as an array of type ``made``.
+
+    ``step`` gets a position, from 0, and an item, and returns the next
+    position and a value.  Appending copies an array, so values are gathered in
+    blocks, and then the blocks: a long text with very many items stays quick.
+    """
+
+    def begin(at: Column, kind: str) -> Column:
+        return F.struct(at.alias("at"), F.array().cast(f"array<{kind}>").alias("made"))
+
+    def add(seen: Column, item: Column) -> Column:
+        at, value = step(seen.at, item)
+        return F.struct(at.alias("at"), F.array_append(seen.made, value.cast(made)).alias("made"))
+
+    def add_block(seen: Column, block: Column) -> Column:
+        inside = F.aggregate(block, begin(seen.at, made), add)
+        return _named(inside, lambda x: F.struct(x.at.alias("at"), F.array_append(seen.made, x.made).alias("made")))
+
+    def cut(every: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(every), F.lit(1)), F.lit(_TOGETHER))
+        return F.transform(starts, lambda start: F.slice(every, start, F.lit(_TOGETHER)))
+
+    return F.flatten(F.aggregate(_named(items, cut), begin(F.lit(0), f"array<{made}>"), add_block, lambda seen: seen.made))
+
+
 def spans(text: Column, pattern: Column, kind: str) -> Column:
     """Where the pattern matches, from the left and without overlaps, as an
     array of spans (characters from 0, end exclusive)."""
     matches, gaps = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1)
     steps = F.zip_with(matches, gaps, lambda m, g: F.struct(m.alias("found"), F.length(g).alias("gap")))
 
-    def step(seen: Column, x: Column) -> Column:
-        start = seen.at + x.gap
+    def step(at: Column, x: Column) -> tuple[Column, Column]:
+        start = at + x.gap
         end = start + F.length(x.found)
         span = F.struct(
             start.alias("start"), F.lit(_ORDER.index(kind)).alias("place"), end.alias("end"),
             F.lit(kind).alias("kind"), x.found.alias("value"),
-        ).cast(_SPAN)
-        return F.struct(end.alias("at"), F.when(_is_valid(kind, x.found), F.array_append(seen.spans, span)).otherwise(seen.spans).alias("spans"))
+        )
+        return end, F.when(_is_valid(kind, x.found), span)
 
     # Gaps outnumber matches by one: the last pair has no match.
     paired = F.filter(steps, lambda x: x.found.isNotNull())
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
-    return F.aggregate(paired, begin, step, lambda seen: seen.spans)
+    return F.filter(_running(paired, step, _SPAN), lambda span: span.isNotNull())
 
 
 def personal_data(text: Column) -> Column:
@@ -98,21 +131,37 @@ def personal_data(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
+def _blocks(text: Column) -> Column:
+    """The text in blocks of equal length: a character's place in a text takes
+    longer to find the further back it lies."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{1 << _BLOCK_BITS}}}"), F.lit(0))
+
+
+def _between(blocks: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` up to ``end`` of a text in blocks."""
+    first, last = F.shiftright(start, _BLOCK_BITS), F.shiftright(end, _BLOCK_BITS)
+    near = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+    return F.substr(near, start - F.shiftleft(first, _BLOCK_BITS) + 1, end - start)
+
+
 def blank_out(text: Column, found: Column) -> Column:
     """The text with blanks in place of the spans; every other character keeps its place."""
     return _rewrite(text, found, lambda s: F.repeat(F.lit(" "), s.end - s.start))
 
 
-def _rewrite(text: Column, found: Column, replacement) -> Column:
-    def step(seen: Column, s: Column) -> Column:
-        between = F.substr(text, seen.at + 1, s.start - seen.at)
-        fresh = F.struct(s.end.alias("at"), F.concat(seen.out, between, replacement(s)).alias("out"))
-        # A span that starts inside the one before only makes the hole longer.
-        rest = F.struct(F.greatest(seen.at, s.end).alias("at"), F.concat(seen.out, F.repeat(F.lit(""), F.lit(0))).alias("out"))
-        return F.when(s.start >= seen.at, fresh).otherwise(rest)
+def _rewrite(text: Column, found: Column, replacement: Callable[[Column], Column]) -> Column:
+    """The text with each span replaced."""
+
+    def rewritten(blocks: Column) -> Column:
+        def step(at: Column, s: Column) -> tuple[Column, Column]:
+            # A span that starts inside the one before only makes the hole longer.
+            piece = F.when(s.start >= at, F.concat(_between(blocks, at, s.start), replacement(s))).otherwise("")
+            return F.greatest(at, s.end), piece
 
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.aggregate(found, begin, step, lambda seen: F.concat(seen.out, F.substr(text, seen.at + 1)))
+        reached = F.coalesce(F.array_max(F.transform(found, lambda s: s.end)), F.lit(0))
+        return F.concat(F.array_join(_running(found, step, "string"), ""), _between(blocks, reached, F.length(text)))
+
+    return _named(_blocks(text), rewritten)
 
 
 def replace_spans(text: Column, found: Column) -> Column:
@@ -135,11 +184,13 @@ def telling_terms(docs: DataFrame) -> DataFrame:
     """Per document ``id``: the lower-case words ``general`` and ``removed``
     that give away an entity which it mentions.  ``docs`` has ``id`` and ``text``."""
     marked = docs.select("id", "text", personal_data(F.col("text")).alias("found")).where(F.size("found") > 0)
-    around = lambda s: F.xxhash64(
-        F.substr("text", F.greatest(s.start - _AROUND, F.lit(0)) + 1, F.least(s.start, F.lit(_AROUND))),
-        F.substr("text", s.end + 1, F.lit(_AROUND)),
+    around = lambda blocks, s: F.xxhash64(
+        _between(blocks, F.greatest(s.start - _AROUND, F.lit(0)), s.start), _between(blocks, s.end, s.end + _AROUND)
+    )
+    mentioned = _named(
+        _blocks(F.col("text")),
+        lambda blocks: F.transform("found", lambda s: F.struct(F.lower(s.value).alias("entity"), around(blocks, s).alias("around"))),
     )
-    mentioned = F.transform("found", lambda s: F.struct(F.lower(s.value).alias("entity"), around(s).alias("around")))
     mentions = stored(marked.select("id", F.explode(mentioned).alias("m")).select("id", "m.*"), "mentions")
     entities = (
         mentions.groupBy("entity")
@@ -187,7 +238,7 @@ def _mark(docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame,
 
     def of(words: str, kind: str) -> Column:
         pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join(words, "|"), F.lit(r")(?![\p{L}\p{N}])"))
-        return F.when(F.size(words) > 0, spans(blank_out(text, F.col("base")), pattern, kind)).otherwise(none)
+        return F.when((F.size(words) > 0) & text.isNotNull(), spans(blank_out(text, F.col("base")), pattern, kind)).otherwise(none)
 
     every = F.concat("base", of("general", GENERAL_TERM), of("removed", REMOVED_TERM))
     return joined.select(*names, F.array_sort(every).alias("found")), text

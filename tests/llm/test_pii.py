@@ -6,6 +6,7 @@ import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from loglens.llm import pii
 
@@ -59,14 +60,36 @@ def test_long_runs_don_t_take_long(spark):
     assert [len(x) for x in scan(spark, texts)] == [0, 0, 0, 1, 0]
 
 
+def test_long_texts_with_many_spans(spark):
+    # Made-up addresses, beyond one block of spans and many blocks of text.
+    text = " ".join(f"é😀 item {i} by user{i}@mail{i % 7}.example.org or +49 30 {100000 + i}" for i in range(6000))
+    docs = spark.createDataFrame([(text,), ("x" * 2048,), ("a@b.c",), ("",), (None,)], "text string")
+    found = docs.select("text", pii.personal_data(docs.text).alias("found"))
+    rows = found.select("text", "found", pii.replace_spans(F.col("text"), F.col("found")).alias("new"), pii.blank_out(F.col("text"), F.col("found")).alias("blank")).collect()
+    first = next(r for r in rows if r.text == text)
+    assert [f"{s.kind}:{s.start}:{s.end}" for s in first.found] == plain_spans(text)
+    assert first.new == re.sub(r"\+49 30 \d+", "<PHONE>", re.sub(r"user\d+@[a-z0-9.]+", "<EMAIL>", text))
+    assert first.blank == re.sub(r"\+49 30 \d+|user\d+@[a-z0-9.]+", lambda m: " " * len(m[0]), text)
+    assert {r.text: r.new for r in rows if r.text != text} == {"x" * 2048: "x" * 2048, "a@b.c": "<EMAIL>", "": "", None: None}
+
+
+def test_overlapping_spans_leave_one_hole(spark):
+    # Made up: a card number inside a phone number, and an address that starts in one and ends after it.
+    docs = spark.createDataFrame([("call +378282246310005 now",), ("call +49 30 1234567@x.org now",)], "text string")
+    found = docs.select("text", pii.personal_data(docs.text).alias("found"))
+    rows = found.select(F.size("found"), pii.replace_spans(F.col("text"), F.col("found"))).collect()
+    assert [tuple(r) for r in rows] == [(2, "call <PHONE> now")] * 2
+
+
 def test_words_that_give_an_address_away_are_replaced(spark):
     # Made up: "Zanzibar" stands only beside one address, "garden" is everywhere.
     rows = [(i, f"case {i}{'abcdefgh'[i]} near Zanzibar garden mail p.q@example.org about item {i * 7}") for i in range(8)]
     rows += [(i, f"a garden with number {i} and nothing else") for i in range(100, 160)]
-    rows += [(200, "Zanzibar alone"), (201, None), (202, "")]
+    rows += [(200, "Zanzibar alone"), (201, None), (202, ""), (3, None)]  # the last shares its id with another row
     docs = spark.createDataFrame([(*r, 5) for r in rows], "doc_id bigint, text string, n_chars int")
-    texts = {r.doc_id: r for r in pii.redact(docs).collect()}
-    assert len(texts) == len(rows)
+    redacted = pii.redact(docs).collect()
+    assert len(redacted) == len(rows) and [r.text is None for r in redacted if r.doc_id == 3].count(True) == 1
+    texts = {r.doc_id: r for r in redacted if r.text is not None or r.doc_id != 3}
     assert "<EMAIL>" in texts[3].text and "example" not in texts[3].text
     assert "Zanzibar" not in texts[3].text and "garden" in texts[3].text
     assert texts[3].n_chars == len(texts[3].text)
