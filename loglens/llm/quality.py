@@ -121,11 +121,13 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
 
     ``labels`` has the id and ``quality`` (1 good, 0 poor; other rows are
     ignored).  At most ``MAX_PER_CLASS`` labels of each class are used, chosen
-    by a hash of the id, so their features fit in the driver.
+    by a hash of the id, so their features fit in the driver.  An id counts once,
+    however often its label or its document is repeated.
     """
     chosen = [
         labels.select(F.col(id_column).alias("id"), "quality")
         .where((F.col("quality") == quality) & F.col("id").isNotNull() & ~is_held_out(F.col("id")))
+        .distinct()
         .orderBy(F.xxhash64("id"), "id")
         .limit(MAX_PER_CLASS)
         for quality in (0, 1)
@@ -133,7 +135,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     # At most 2 * MAX_PER_CLASS rows of two numbers.
     labelled = texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "id")
-    rows = map_texts(labelled, "text", ["id", "quality"], "features array<double>", _measure_all).collect()
+    measured = map_texts(labelled, "text", ["id", "quality"], "features array<double>", _measure_all)
+    rows = measured.groupBy("id", "quality").agg(F.min("features").alias("features")).collect()
     rows.sort(key=lambda r: (r["id"], r["features"]))
     of = lambda quality: np.array([r["features"] for r in rows if r["quality"] == quality])
     return learn(of(1), of(0))

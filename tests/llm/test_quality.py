@@ -34,3 +34,12 @@ def test_held_out_is_decided_by_the_id(spark):
 
     rows = spark.range(50).select("id", quality.is_held_out(F.col("id")).alias("held")).collect()
     assert all(r.held == (zlib.crc32(str(r.id).encode()) % 5 == 0) for r in rows)
+
+
+def test_repeated_rows_count_once(spark):
+    texts = {i: f"a calm sentence about subject {i}, told in plain words" if i % 2 else "BUY !!! $$$ NOW NOW NOW " * (i + 1) for i in range(12)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in texts], "doc_id bigint, quality int")
+    copies = spark.range(50).select()
+    once, often = quality.fit(docs, labels), quality.fit(docs.crossJoin(copies), labels.crossJoin(copies))
+    assert (once.weights == often.weights).all() and (once.knots == often.knots).all()
