@@ -9,8 +9,9 @@ How much a word tells is measured over the whole corpus.  An entity found in
 away ``ln(N * n_both / (n_word * n_e))`` of it.  In documents that mention the
 entity, words that give away more than one share are replaced by their general
 kind, and words that give away more than another are removed.  Only what
-appears in several different surroundings counts as evidence, so copies of one
-document prove nothing.
+appears in several different texts counts as evidence, so copies of one
+document prove nothing, even if each names another address; a signature at the
+end of different texts does.
 
 Everything here is DataFrame functions; no Python runs on the executors.
 """
@@ -25,12 +26,11 @@ from pyspark.sql import functions as F
 
 from loglens.llm.workers import stored
 
-#: Different surroundings in which an entity must appear together with a word.
+#: Different texts in which an entity must appear together with a word.
 MIN_EVIDENCE = 5
 #: Shares of an entity's information from which a word is made general or removed.
 GENERALISE_FROM = 0.8
 REMOVE_FROM = 0.95
-_AROUND = 30  # characters on either side that tell surroundings apart
 _TOGETHER = 128  # values that are gathered in one block
 _BLOCK_BITS = 10  # parts of texts are looked up in blocks of 2^10 characters
 
@@ -184,21 +184,17 @@ def telling_terms(docs: DataFrame) -> DataFrame:
     """Per document ``id``: the lower-case words ``general`` and ``removed``
     that give away an entity which it mentions.  ``docs`` has ``id`` and ``text``."""
     marked = docs.select("id", "text", personal_data(F.col("text")).alias("found")).where(F.size("found") > 0)
-    around = lambda blocks, s: F.xxhash64(
-        _between(blocks, F.greatest(s.start - _AROUND, F.lit(0)), s.start), _between(blocks, s.end, s.end + _AROUND)
-    )
-    mentioned = _named(
-        _blocks(F.col("text")),
-        lambda blocks: F.transform("found", lambda s: F.struct(F.lower(s.value).alias("entity"), around(blocks, s).alias("around"))),
-    )
-    mentions = stored(marked.select("id", F.explode(mentioned).alias("m")).select("id", "m.*"), "mentions")
+    entities_of = F.array_distinct(F.transform("found", lambda s: F.lower(s.value)))
+    content = F.xxhash64(replace_spans(F.col("text"), F.col("found")))
+    named = marked.select("id", entities_of.alias("entities"), content.alias("content"))
+    mentions = stored(named.select("id", "content", F.explode("entities").alias("entity")), "mentions")
     entities = (
         mentions.groupBy("entity")
-        .agg(F.countDistinct("around").alias("evidence"), F.countDistinct("id").alias("n_e"))
+        .agg(F.countDistinct("content").alias("evidence"), F.countDistinct("id").alias("n_e"))
         .where(F.col("evidence") >= MIN_EVIDENCE)
         .select("entity", "n_e")
     )
-    known = stored(mentions.join(entities, "entity").groupBy("id", "entity", "n_e").agg(F.min("around").alias("around")), "known")
+    known = stored(mentions.join(entities, "entity").groupBy("id", "entity", "n_e").agg(F.min("content").alias("content")), "known")
 
     words = lambda text: F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0)))
     near = (
@@ -208,7 +204,7 @@ def telling_terms(docs: DataFrame) -> DataFrame:
     )
     together = stored(
         near.groupBy("entity", "term", "n_e")
-        .agg(F.countDistinct("around").alias("evidence"), F.countDistinct("id").alias("n_both"))
+        .agg(F.countDistinct("content").alias("evidence"), F.countDistinct("id").alias("n_both"))
         .where(F.col("evidence") >= MIN_EVIDENCE),
         "together",
     )

@@ -103,6 +103,26 @@ def test_copies_of_a_document_are_no_evidence(spark):
     assert {r.spans.count("term") for r in found} == {0}
 
 
+def test_a_signature_under_different_texts_gives_its_address_away(spark):
+    # Made up: the same name and address end eight letters about different things.
+    things = ["roofs", "boats", "wells", "looms", "kilns", "mills", "barns", "forges"]
+    rows = [(i, f"We have seen your {x} and like them.\n\nKind regards,\nZbigniew Kowalczyk\nzk@example.org") for i, x in enumerate(things)]
+    rows += [(i, f"Thank you for letter {i}.\n\nKind regards") for i in range(100, 160)]
+    texts = {r.doc_id: r.text for r in pii.redact(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    for i, x in enumerate(things):
+        assert "Zbigniew" not in texts[i] and "Kowalczyk" not in texts[i] and "<EMAIL>" in texts[i]
+        assert x in texts[i] and "Kind regards" in texts[i]
+    assert texts[100] == dict(rows)[100]
+
+
+def test_copies_with_other_addresses_are_no_evidence(spark):
+    # Made up: one letter, whose second address has another length in each copy.
+    rows = [(i, f"our Zanzibar office, mail p.q@example.org or {'x' * (i + 1)}@example.org") for i in range(30)]
+    rows += [(i, f"other {i}") for i in range(30, 60)]
+    found = pii.digest_spans(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.spans.count("term") for r in found} == {0}
+
+
 def test_documents(odd_documents, no_documents):
     rows = pii.digest_spans(odd_documents).collect()
     assert len(rows) == odd_documents.count()
