@@ -87,6 +87,23 @@ def link_fingerprints(fingerprints: DataFrame) -> DataFrame:
     return _meeting(candidates, near).where("fp != least").distinct()
 
 
+def _fingerprints(rows: DataFrame, keep: list[str]) -> DataFrame:
+    """The ``keep`` columns and ``fp``, the fingerprint of column ``text``."""
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        return [pa.array([_signed(fingerprint(t.as_py())) for t in texts], pa.int64())]
+
+    return stored(map_texts(rows, "text", keep, "fp bigint", compute), "fingerprints")
+
+
+def _grouped(marked: DataFrame) -> DataFrame:
+    """Per distinct fingerprint: ``fp``, its smallest id and ``root``, which
+    names all fingerprints that can be reached over links."""
+    distinct = stored(marked.groupBy("fp").agg(F.min("id").alias("first_id")), "distinct")
+    roots = stored(connected_components(link_fingerprints(distinct.select("fp"))), "roots")
+    return distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per input row: the id, ``fingerprint`` (16 hexadecimal digits)
     and ``component_id``, the smallest id that can be reached over links.
@@ -96,15 +113,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     without an id takes part; its group is named by the ids it has (NULL when
     none has one).  An empty table gives an empty result.
     """
-
-    def compute(texts: pa.Array) -> list[pa.Array]:
-        return [pa.array([_signed(fingerprint(t.as_py())) for t in texts], pa.int64())]
-
-    marked = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    marked = stored(map_texts(marked, "text", ["id"], "fp bigint", compute), "fingerprints")
-    distinct = stored(marked.groupBy("fp").agg(F.min("id").alias("first_id")), "distinct")
-    roots = stored(connected_components(link_fingerprints(distinct.select("fp"))), "roots")
-    grouped = distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    marked = _fingerprints(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")), ["id"])
+    grouped = _grouped(marked)
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = grouped.join(smallest, "root").select("fp", "component_id")
     return marked.join(named, "fp").select(
@@ -113,10 +123,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents without those that are near copies of one with a smaller id.
+    """One document of each group of near copies: the one with the smallest id.
 
-    Rows that share an id stay or go together; rows without an id stay.
+    Ids need not be unique.  Of rows that share the smallest id one stays, and
+    a row without an id stays only where the whole group has none.
     """
-    groups = near_duplicates(docs, id_column, text_column)
-    surplus = groups.where(F.col("component_id") < F.col(id_column)).select(id_column).distinct()
-    return docs.join(surplus, id_column, "left_anti").select(*docs.columns)
+    # Rows get their numbers once, in the shared folder: computed again, they could come in another order.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")
+    own_id, text = F.col("doc").getField(id_column), F.col("doc").getField(text_column)
+    marked = _fingerprints(rows.select("row", own_id.alias("id"), F.xxhash64(text).alias("digest"), text.alias("text")), ["row", "id", "digest"])
+    members = marked.join(_grouped(marked).select("fp", "root"), "fp")
+    first = members.groupBy("root").agg(F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "digest", "row")).alias("first"))
+    surplus = members.join(first, "root").where(F.col("row") != F.col("first.row")).select("row")
+    return rows.join(surplus, "row", "left_anti").select("doc.*")

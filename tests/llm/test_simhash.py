@@ -82,5 +82,14 @@ def test_documents(odd_documents, no_documents):
 def test_one_document_of_each_group_stays(odd_documents):
     kept = simhash.drop_near_duplicates(odd_documents)
     assert kept.columns == odd_documents.columns
-    # The empty texts 0, 1 and 2 are copies, as are 5 and 6; "one" is stored twice under one id.
-    assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == [0, 3, 3, 4, 5, 7, 8, 9]
+    # The empty texts 0, 1 and 2 are copies, as are 5 and 6, and "one", which is stored twice under one id.
+    assert sorted(-1 if r.doc_id is None else r.doc_id for r in kept.collect()) == [-1, 0, 3, 4, 5, 7, 8, 9]
+
+
+def test_ids_need_not_be_unique(spark):
+    river, bridge = "the river runs past the old stone mill", "a bridge of copper and glass over the harbour"
+    market, lantern = "every market day begins with bread and apples", "lanterns hang where the narrow street turns"
+    rows = [(1, river), (2, river), (2, bridge), (5, market), (5, market), (None, market), (None, lantern), (None, lantern)]
+    docs = spark.createDataFrame(rows * 2, "doc_id bigint, text string").repartition(3)
+    kept = [tuple(r) for r in simhash.drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, river), (2, bridge), (5, market), (None, lantern)], key=str)
