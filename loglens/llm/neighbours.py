@@ -15,8 +15,8 @@ all queries visit is still one row.
 
 Equal vectors are one vertex of the graph, whose copies come back at the end:
 however many there are, only the smallest ids can be among a query's nearest.
-The graph is built with half-precision vectors; results are ranked by distances
-in double precision between the stored ones.
+Vectors keep the precision in which they are stored, so neither one huge
+component nor many vectors that hardly differ blur the distances of the others.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 from pyspark.sql.window import Window
 
 from loglens.llm.workers import ship_package, stored
@@ -38,7 +39,10 @@ ORDERS, ROUNDS = 3, 5
 SEARCH_WIDTH = 1000
 BLOCK = 1024
 _NEIGHBOURHOOD = 400  # vectors compared with each other for the first lists
-_CHECKED = 4  # times as many results are compared exactly as are returned
+_CHECKED = 4  # times as many results are compared exactly as are returned, and all that tie with the last
+_TIE = 1 + 1e-6  # distances within this factor may be equal
+_CLOSE = 1e-8  # share of a vector's square below which products say too little about a distance
+_AT_ONCE = 1 << 16  # close pairs that are compared at a time
 
 
 def _batches(df: DataFrame, schema: str, compute: Callable[[pa.RecordBatch], list]) -> DataFrame:
@@ -54,15 +58,24 @@ def _batches(df: DataFrame, schema: str, compute: Callable[[pa.RecordBatch], lis
     return df.mapInArrow(run, schema)
 
 
-def _matrix(codes: pa.Array) -> np.ndarray:
-    """Half-precision vectors stored as bytes, one in each row."""
-    codes = codes.to_pylist()
-    return np.frombuffer(b"".join(codes), np.float16).reshape(len(codes), -1).astype(np.float32)
+def _matrix(codes: list[bytes], precision: str) -> np.ndarray:
+    """Vectors stored as bytes, one in each row."""
+    return np.frombuffer(b"".join(codes), precision).reshape(len(codes), -1)
 
 
-def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Squared distances between the rows of two matrices."""
-    return np.maximum((a * a).sum(1)[:, None] + (b * b).sum(1) - 2 * a @ b.T, 0)
+def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Distances between the rows of two matrices, in double precision."""
+    a, b = a.astype(np.float64), b.astype(np.float64)
+    own = (a * a).sum(1)[:, None]
+    squares = a @ b.T
+    squares *= -2
+    squares += own
+    squares += (b * b).sum(1)
+    i, j = np.nonzero(squares < _CLOSE * own)
+    for at in range(0, len(i), _AT_ONCE):
+        p, q = i[at : at + _AT_ONCE], j[at : at + _AT_ONCE]
+        squares[p, q] = ((a[p] - b[q]) ** 2).sum(1)
+    return np.sqrt(squares, out=squares)
 
 
 def _nearest(rows: DataFrame, key: str, count: int) -> DataFrame:
@@ -85,22 +98,22 @@ def usable(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "
     return rows.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def build_graph(points: DataFrame) -> DataFrame:
+def build_graph(points: DataFrame, precision: str) -> DataFrame:
     """(``node``, ``other``, ``distance``): the nearest others found for every node.
-    ``points`` has ``node`` and ``code``, the vector's half-precision bytes."""
+    ``points`` has ``node`` and ``code``, the vector's bytes in that precision."""
 
     def place(batch: pa.RecordBatch, order: int) -> list:
-        vectors = _matrix(batch.column(1))
-        sides = np.random.default_rng(order).normal(size=(vectors.shape[1], 12)).astype(np.float32)
+        vectors = _matrix(batch.column(1).to_pylist(), precision).astype(np.float64)
+        sides = np.random.default_rng(order).normal(size=(vectors.shape[1], 12))
         return [batch.column(0), batch.column(1), (vectors @ sides > 0) @ (1 << np.arange(12))]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, _NEIGHBOURHOOD):
                 part = batch.slice(at, _NEIGHBOURHOOD)
-                nodes, vectors = part.column(0).to_numpy(), _matrix(part.column(1))
+                nodes, vectors = part.column(0).to_numpy(), _matrix(part.column(1).to_pylist(), precision)
                 count = min(LISTED, len(nodes) - 1)
-                distances = _squares(vectors, vectors)
+                distances = _distances(vectors, vectors)
                 np.fill_diagonal(distances, np.inf)
                 best = np.argsort(distances, axis=1)[:, :count]
                 yield pa.RecordBatch.from_arrays(
@@ -113,11 +126,11 @@ def build_graph(points: DataFrame) -> DataFrame:
         placed = _batches(points, "node bigint, code binary, side bigint", partial(place, order=order))
         by = "side", F.xxhash64("node", F.lit(order))
         in_order = placed.repartitionByRange(*by).sortWithinPartitions(*by).select("node", "code")
-        lists = in_order.mapInArrow(compare, "node bigint, other bigint, distance float")
+        lists = in_order.mapInArrow(compare, "node bigint, other bigint, distance double")
         first = lists if first is None else first.unionByName(lists)
     graph = stored(_nearest(first.distinct(), "node", LISTED), "graph")
     for _ in range(ROUNDS):
-        graph = stored(_introduce(graph, points), "graph")
+        graph = stored(_introduce(graph, points, precision), "graph")
     return graph
 
 
@@ -127,40 +140,40 @@ def both_ways(graph: DataFrame) -> DataFrame:
     return graph.unionByName(back).groupBy("node", "other").agg(F.min("distance").alias("distance"))
 
 
-def _introduce(graph: DataFrame, points: DataFrame) -> DataFrame:
+def _introduce(graph: DataFrame, points: DataFrame, precision: str) -> DataFrame:
     """One round: everyone whom a node knows, or who knows it, meets the others."""
     known = _nearest(both_ways(graph), "node", INTRODUCED)
-    furthest = graph.groupBy("node").agg(F.when(F.count("*") >= LISTED, F.max("distance")).otherwise(float("inf")).cast("float").alias("furthest"))
-    guests = points.join(furthest, "node", "left").select(F.col("node").alias("other"), "code", F.coalesce("furthest", F.lit(float("inf")).cast("float")).alias("furthest"))
+    furthest = graph.groupBy("node").agg(F.when(F.count("*") >= LISTED, F.max("distance")).otherwise(float("inf")).alias("furthest"))
+    guests = points.join(furthest, "node", "left").select(F.col("node").alias("other"), "code", F.coalesce("furthest", F.lit(float("inf"))).alias("furthest"))
     met = known.join(guests, "other").groupBy("node").agg(F.collect_list(F.struct("other", "code", "furthest")).alias("guests"))
 
     def compare(batch: pa.RecordBatch) -> list:
         guests = batch.column(0)
         offsets = guests.offsets.to_numpy()
         flat = guests.values
-        ids, vectors, furthest = flat.field(0).to_numpy(), _matrix(flat.field(1)), flat.field(2).to_numpy()
+        ids, vectors, furthest = flat.field(0).to_numpy(), _matrix(flat.field(1).to_pylist(), precision), flat.field(2).to_numpy()
         found = []
         for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
-            distances = _squares(vectors[a:b], vectors[a:b])
+            distances = _distances(vectors[a:b], vectors[a:b])
             np.fill_diagonal(distances, np.inf)
             i, j = np.nonzero(distances < furthest[a:b, None])
             found.append((ids[a + i], ids[a + j], distances[i, j]))
         return [np.concatenate(x) for x in zip(*found, strict=True)]
 
-    closer = _batches(met.select("guests"), "node bigint, other bigint, distance float", compare)
+    closer = _batches(met.select("guests"), "node bigint, other bigint, distance double", compare)
     every = graph.unionByName(closer).groupBy("node", "other").agg(F.min("distance").alias("distance"))
     return _nearest(every, "node", LISTED)
 
 
-def _search(links: DataFrame, points: DataFrame, queries: list) -> DataFrame:
+def _search(links: DataFrame, points: DataFrame, queries: list, precision: str) -> DataFrame:
     """(``query``, ``node``, ``distance``): the best nodes found for a block of
     queries, given as rows with ``node`` and ``code``."""
     spark = points.sparkSession
-    wanted = np.frombuffer(b"".join(q.code for q in queries), np.float16).reshape(len(queries), -1).astype(np.float32)
+    wanted = _matrix([q.code for q in queries], precision)
     words = [f"w{i}" for i in range(-(-len(queries) // 64))]
     start = [(i, q.node, 0.0, False) for i, q in enumerate(queries)]
-    pool = spark.createDataFrame(start, "query int, node bigint, distance float, done boolean")
-    limits = np.full(len(queries), np.inf, np.float32)  # a query that keeps enough takes only what is closer
+    pool = spark.createDataFrame(start, "query int, node bigint, distance double, done boolean")
+    limits = np.full(len(queries), np.inf)  # a query that keeps enough takes only what is closer
     while True:
         bit = F.expr("shiftleft(1L, query % 64)")
         visitors = pool.where("not done").groupBy("node").agg(
@@ -172,11 +185,11 @@ def _search(links: DataFrame, points: DataFrame, queries: list) -> DataFrame:
         def measure(batch: pa.RecordBatch, limits: np.ndarray = limits) -> list:
             bits = np.stack([c.to_numpy() for c in batch.columns[2:]], axis=1).view(np.uint8)
             asked = np.unpackbits(bits, axis=1, bitorder="little")[:, : len(wanted)].astype(bool)
-            distances = _squares(_matrix(batch.column(1)), wanted)
+            distances = _distances(_matrix(batch.column(1).to_pylist(), precision), wanted)
             i, j = np.nonzero(asked & (distances < limits))
             return [j.astype(np.int32), batch.column(0).to_numpy()[i], distances[i, j], np.zeros(len(i), bool)]
 
-        new = _batches(arrived, "query int, node bigint, distance float, done boolean", measure)
+        new = _batches(arrived, "query int, node bigint, distance double, done boolean", measure)
         every = pool.withColumn("done", F.lit(True)).unionByName(new)
         merged = every.groupBy("query", "node").agg(F.min("distance").alias("distance"), F.max("done").alias("done"))
         pool = stored(_nearest(merged, "query", SEARCH_WIDTH), "pool")
@@ -189,6 +202,12 @@ def _search(links: DataFrame, points: DataFrame, queries: list) -> DataFrame:
             return pool
 
 
+def _to_check(pool: DataFrame, count: int) -> DataFrame:
+    """The ``count`` best nodes of each query and all that tie with the last of them."""
+    last = _nearest(pool, "query", count).groupBy("query").agg((F.max("distance") * _TIE).alias("last"))
+    return pool.join(last, "query").where(F.col("distance") <= F.col("last"))
+
+
 def euclidean(a: Column, b: Column) -> Column:
     """The distance of two vectors in double precision."""
     squares = F.zip_with(a, b, lambda x, y: F.pow(x.cast("double") - y.cast("double"), F.lit(2.0)))
@@ -210,15 +229,15 @@ def nearest_vectors(
     distinct = stored(rows.groupBy("vector").agg(F.min("id").alias("node")), "distinct")
     copies = rows.join(distinct, "vector").select("node", "id", F.lit(0).alias("distance"))
     copies = stored(copies.withColumnRenamed("id", "other"), "copies")
-    largest = distinct.agg(F.max(F.array_max(F.transform("vector", F.abs)))).first()[0] or 1.0
+    precision = "f4" if distinct.schema["vector"].dataType.elementType == FloatType() else "f8"
 
     def encode(batch: pa.RecordBatch) -> list:
         lists = batch.column(1)
-        values = (lists.flatten().to_numpy().astype(np.float64) / largest).astype(np.float16).reshape(len(lists), -1)
+        values = lists.flatten().to_numpy().astype(precision).reshape(len(lists), -1)
         return [batch.column(0), pa.array([v.tobytes() for v in values], pa.binary())]
 
     points = stored(_batches(distinct.select("node", "vector"), "node bigint, code binary", encode), "points")
-    links = stored(both_ways(build_graph(points)).select("node", "other"), "links")
+    links = stored(both_ways(build_graph(points, precision)).select("node", "other"), "links")
 
     asked = copies.where(is_query(F.col("other"))).select("node").distinct()
     numbered = stored(points.join(asked, "node").withColumn("part", F.pmod(F.xxhash64("node"), F.lit(max(1, -(-2 * asked.count() // BLOCK))))), "queries")
@@ -228,7 +247,7 @@ def nearest_vectors(
         for at in range(0, len(every), BLOCK):
             block = every[at : at + BLOCK]
             names = spark.createDataFrame([(i, q.node) for i, q in enumerate(block)], "query int, asked bigint")
-            best = _nearest(_search(links, points, block), "query", _CHECKED * (count + 1)).join(names, "query").select("asked", "node")
+            best = _to_check(_search(links, points, block, precision), _CHECKED * (count + 1)).join(names, "query").select("asked", "node")
             found = best if found is None else found.unionByName(best)
     if found is None:
         found = spark.createDataFrame([], "asked bigint, node bigint")

@@ -34,6 +34,23 @@ def test_nearest_of_odd_vectors(spark):
     assert [i for i, _ in found[910]] == [3, *range(900, 909)]  # ties go to the smaller id
 
 
+def test_a_huge_component_and_near_copies_blur_nothing(spark):
+    chance = np.random.default_rng(11)
+    apart = chance.normal(size=(200, 12))
+    close = apart[0] + chance.normal(size=(200, 12)) * 1e-5
+    matrix = np.concatenate([apart, close, [[1e8] + [0.5] * 11]]).astype(np.float32)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "vec_id bigint, embedding array<float>")
+    found = {}
+    for row in neighbours.nearest_vectors(df, lambda i: i % 10 == 0).collect():
+        found.setdefault(row.query_id, set()).add(row.vec_id)
+    assert sorted(found) == list(range(0, 401, 10))
+    exact = np.sqrt(((matrix[:, None].astype(np.float64) - matrix) ** 2).sum(2))
+    np.fill_diagonal(exact, np.inf)
+    for part in (range(0, 200, 10), range(200, 400, 10)):
+        hits = sum(len(found[i] & set(np.argsort(exact[i])[:10].tolist())) for i in part)
+        assert hits >= 0.95 * 10 * len(part)
+
+
 def test_few_and_no_vectors(spark):
     df = spark.createDataFrame([(i, [float(i), 1.0]) for i in (0, 1, 5)], "vec_id bigint, embedding array<float>")
     found = sorted(tuple(r) for r in neighbours.nearest_vectors(df, lambda i: i == 0).collect())
