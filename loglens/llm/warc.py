@@ -38,6 +38,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
+_INFLATED = frozenset(("gzip", "x-gzip", "deflate"))
 _TITLE = re.compile(r"<title\b[^>]*(?:>|\Z)(.*?)(?:</title|\Z)", re.IGNORECASE | re.DOTALL)
 _LINK = re.compile(r"\shref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.IGNORECASE)
 
@@ -90,13 +91,28 @@ def _unchunked(body: bytes) -> bytes:
     return b"".join(parts)
 
 
+def _codings(headers: list[tuple[str, str]]) -> list[str]:
+    """The content codings of a response body, in the order in which they were applied."""
+    named = (coding.strip() for coding in (_value(headers, "content-encoding") or "").lower().split(","))
+    return [coding for coding in named if coding not in ("", "identity")]
+
+
+def _inflated(body: bytes, coding: str) -> bytes:
+    try:
+        return zlib.decompressobj(47).decompress(body)
+    except zlib.error:
+        if coding != "deflate":
+            raise
+        return zlib.decompressobj(-15).decompress(body)  # many servers leave out the zlib header
+
+
 def _page(headers: list[tuple[str, str]], body: bytes) -> str:
     """The text that a response body holds, after its transfer and content
     codings; a compressed body that was cut off gives the text up to there."""
     if (_value(headers, "transfer-encoding") or "").lower() == "chunked":
         body = _unchunked(body)
-    if (_value(headers, "content-encoding") or "").lower() in ("gzip", "x-gzip", "deflate"):
-        body = zlib.decompressobj(47).decompress(body)
+    for coding in reversed(_codings(headers)):
+        body = _inflated(body, coding)
     charset = re.search(r"charset=[\"']?([\w-]+)", _value(headers, "content-type") or "", re.IGNORECASE)
     try:
         return body.decode(charset[1] if charset else "utf-8", "replace")
@@ -108,7 +124,9 @@ def derive(record: bytes | None) -> list[dict]:
     """The metadata and conversion records of one response record.
 
     Records of other types give none.  A record that is missing, cut off or
-    otherwise damaged gives one entry that only names the ``problem``.
+    otherwise damaged gives one entry that only names the ``problem``.  A body
+    in a content coding that cannot be undone here gives its metadata record,
+    with the ``problem``, and no conversion.
     """
     head, parted, rest = (record or b"").partition(b"\r\n\r\n")
     version, source = parse_headers(head)
@@ -123,8 +141,9 @@ def derive(record: bytes | None) -> list[dict]:
     block = rest[: int(length)]
     http_head, _, body = block.partition(b"\r\n\r\n")
     status, http = parse_headers(http_head)
+    unknown = [coding for coding in _codings(http) if coding not in _INFLATED]
     try:
-        page = _page(http, body)
+        page = "" if unknown else _page(http, body)
     except (ValueError, zlib.error):
         return [problem | {"problem": "damaged body"}]
 
@@ -138,15 +157,19 @@ def derive(record: bytes | None) -> list[dict]:
         "http_headers": http,
         "payload_digest": sha1_digest(body),
         "payload_digest_matches": None if (said := _value(source, "warc-payload-digest")) is None else said == sha1_digest(body),
-        "conversion": text_id,
+        "conversion": None if unknown else text_id,
         "title": " ".join(html.unescape(title[1]).split()) if title else None,
-        "links": links,
+        "links": None if unknown else links,
     }
+    if unknown:
+        problem["problem"] = f"unknown content coding: {', '.join(unknown)}"
     derived = []
     for kind, own_id, content_type, content in (
         ("metadata", about_id, "application/json", json.dumps(about, ensure_ascii=False).encode("utf-8", "replace")),
         ("conversion", text_id, "text/plain; charset=utf-8", text.encode("utf-8", "replace")),
     ):
+        if unknown and kind == "conversion":
+            continue
         headers = [
             ("WARC-Type", kind), ("WARC-Record-ID", own_id), ("WARC-Refers-To", source_id),
             ("WARC-Target-URI", problem["target_uri"]), ("WARC-Date", _value(source, "warc-date")), ("Content-Type", content_type),
@@ -161,7 +184,8 @@ def derive_records(responses: DataFrame, id_column: str, record_column: str = "r
     Two rows for each response (see ``derive``): the id, ``record_type``,
     ``record_id``, ``refers_to``, ``target_uri``, ``digest`` of the content,
     the whole ``record`` and ``problem``, which is NULL.  A NULL or damaged
-    record gives one row with its ``problem``; other record types give none.
+    record gives one row with its ``problem``, as does a body in an unknown
+    content coding, with its metadata record; other record types give none.
     Repeated rows give repeated records, with the same identifiers.  Other
     columns are left behind.  No rows are moved between tasks.
     """

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import json
 import time
+import zlib
 
 from loglens.llm import warc
 
@@ -57,6 +58,17 @@ def test_codings_are_undone():
     assert text(b"a <b> c", "Content-Type: text/plain; charset=nobody-knows") == "a <b> c"
 
 
+def test_deflate_without_a_header_and_unknown_codings():
+    packer = zlib.compressobj(wbits=-15)
+    raw = packer.compress(b"<p>hi") + packer.flush()
+    for body, coding in ((raw, "deflate"), (zlib.compress(b"<p>hi"), "deflate"), (gzip.compress(raw), "deflate, gzip")):
+        assert parsed(warc.derive(response(body, f"Content-Encoding: {coding}"))[1]["record"])[1] == b"hi"
+    (about,) = warc.derive(response(b"\x0b\x02\x80<p>hi\x03", "Content-Encoding: br"))  # made up, not read as Brotli
+    assert (about["record_type"], about["problem"]) == ("metadata", "unknown content coding: br")
+    kept = json.loads(parsed(about["record"])[1])
+    assert ["Content-Encoding", "br"] in kept["http_headers"] and kept["conversion"] is None
+
+
 def test_damaged_and_other_records(spark):
     good = response(b"<p>x")
     rows = [(1, None, 0), (2, b"", 0), (3, good[:-20], 0), (4, response(b"", kind="request"), 0), (5, response(b"not compressed", "Content-Encoding: gzip"), 0)]
