@@ -1,7 +1,7 @@
 """The corpus operators applied to stored tables.
 
 Each function takes ``(spark, tables_dir)`` and reads whole tables from
-``{tables_dir}/{table}.parquet``.  The vocabulary of the encoders lies in the
+``{tables_dir}/{table}.parquet``.  The vocabularies of the encoders lie in the
 folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import backoff, bpe, neighbours, packing, pii, quality, rules, simhash
+from loglens.llm import alignment, backoff, bpe, neighbours, packing, pieces, pii, quality, rules, simhash
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -24,6 +24,11 @@ def vocabulary() -> str:
     return bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
+def piece_model() -> bytes:
+    """The file of the piece vocabulary."""
+    return pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(table(spark, tables_dir, "documents"))
@@ -34,6 +39,18 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bpe.digest_encodings(table(spark, tables_dir, "documents"), vocabulary())
 
 
+def piece_encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same with the vocabulary of pieces, and how much of each text its pieces cover."""
+    return pieces.digest_encodings(table(spark, tables_dir, "documents"), piece_model())
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte vocabulary and of the pieces lie over each other in every document."""
+    bytewise = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    aligned = alignment.align_documents(table(spark, tables_dir, "documents"), bytewise, piece_model(), digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document holds personal data or words that give it away."""
     return pii.digest_spans(table(spark, tables_dir, "documents"))

@@ -16,6 +16,31 @@ from loglens.plans.workspace import run_dir
 _shipped: set[str] = set()
 
 
+class Remembered(dict):
+    """What ``compute`` makes of each key, kept once a key is asked for again.
+
+    In running text most different words occur once.  ``seen`` marks the places
+    of the keys that came before, so that only words which return take memory;
+    two keys with one place only make one of them stay earlier.
+    """
+
+    def __init__(self, compute: Callable[[str], bytes], size: int):
+        super().__init__()
+        self.compute, self.size, self.seen = compute, size, bytearray(1 << 24)
+
+    def __missing__(self, key: str) -> bytes:
+        found = self.compute(key)
+        place = hash(key) & 0xFFFFFF
+        if not self.seen[place]:
+            self.seen[place] = 1
+        elif len(key) < 64:
+            if len(self) >= self.size:
+                self.clear()
+                self.seen = bytearray(1 << 24)
+            self[key] = found
+        return found
+
+
 def ship_package(spark: SparkSession) -> None:
     """Sends this package's source to the executors, once per application, so
     that their Python workers need no installed copy."""
