@@ -6,11 +6,10 @@ import datetime
 import decimal
 import math
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 
-TABLES = ("log_lines", "log_files", "log_archives", "log_fields", "delivered_fields", "staged_requests")
-
 
 def normalise(value):
     if value is None:
@@ -39,8 +38,8 @@ def spark_rows(df) -> Counter:
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], Counter]:
     con = duckdb.connect()
-    for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
+    for table in Path(tables_dir).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{table}')")
     cursor = con.execute(sql)
     names = [d[0] for d in cursor.description]
     rows = Counter(tuple(normalise(v) for v in row) for row in cursor.fetchall())
