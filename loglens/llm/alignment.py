@@ -47,7 +47,7 @@ RANGE = 1 << 16
 #: Neighbouring fragments that are joined at once.
 JOINED = 8
 #: Links in a block of documents, but for one longer document.
-BLOCK_LINKS = 4_000_000
+BLOCK_LINKS = 1_000_000
 #: How byte-level vocabularies split a text before they encode it.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -161,17 +161,16 @@ def _in_blocks(aligned: Iterable[tuple[object, Closed]], id_type: pa.DataType, d
     first row of a block has that list, and how many of its documents hold each."""
     names = ["id", *(c.split()[0] for c in _BLOCKS.split(", "))]
 
-    def block(number: int, rows: list[tuple[object, Closed]]) -> pa.RecordBatch:
-        links, documents = np.unique(np.concatenate([np.unique(c.links) for _, c in rows]), return_counts=True)
-        places = [np.diff(np.sort(np.searchsorted(links, c.links)), prepend=0) for _, c in rows]
-        groups = [c.written[:-1] for _, c in rows]
-        counts = np.array([[*c.counts, len(c.links)] for _, c in rows])
+    def block(number: int, rows: list[tuple[object, str, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        links, documents = np.unique(np.concatenate([np.unique(own) for *_, own in rows]), return_counts=True)
+        places = [np.diff(np.sort(np.searchsorted(links, own)), prepend=0).astype(np.int32) for *_, own in rows]
+        counts = np.array([[*counts, len(own)] for _, _, counts, own in rows])
         once = [None] * (len(rows) - 1)
         columns = [
-            pa.array([document for document, _ in rows], id_type),
+            pa.array([document for document, *_ in rows], id_type),
             pa.array([number] * len(rows), pa.int64()),
             *map(pa.array, counts.T),
-            pa.array([sha256(g.encode()).hexdigest() if g and digest else g for g in groups], pa.string()),
+            pa.array([groups for _, groups, _, _ in rows], pa.string()),
             pa.array(places, pa.list_(pa.int32())),
             pa.array([links, *once], pa.list_(pa.int64())),
             pa.array([documents, *once], pa.list_(pa.int32())),
@@ -179,9 +178,10 @@ def _in_blocks(aligned: Iterable[tuple[object, Closed]], id_type: pa.DataType, d
         return pa.RecordBatch.from_arrays(columns, names)
 
     number, rows, waiting = TaskContext.get().partitionId() << 32, [], 0
-    for row in aligned:
-        rows.append(row)
-        waiting += len(row[1].links) + 100
+    for document, closed in aligned:
+        groups = closed.written[:-1]
+        rows.append((document, sha256(groups.encode()).hexdigest() if groups and digest else groups, closed.counts, closed.links))
+        waiting += len(closed.links) + 100
         if waiting >= BLOCK_LINKS:
             yield block(number, rows)
             number, rows, waiting = number + 1, [], 0
