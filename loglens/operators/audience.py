@@ -64,12 +64,16 @@ def user_agent_families(lines: DataFrame) -> DataFrame:
     return lines.groupBy(user_agent_family(F.col("user_agent")).alias("family")).agg(F.count("*").alias("requests"))
 
 
-def client_network(address: Column) -> Column:
-    """The network of a client address: an IPv4 address with its last number
-    set to 0, or the first three groups of an IPv6 address, the same for all
+def address_parts(address: Column) -> Column:
+    """The four numbers of an IPv4 address, or the eight groups of an IPv6
+    address in lower-case hexadecimal without leading zeros, the same for all
     its spellings; NULL for any other text."""
-    # An IPv4 address at the end stands for the last two groups, which are not shown.
-    written = F.regexp_replace(F.lower(address), rf"(?<=:){_IPV4}\z", "0:0")
+    # An IPv4 address at the end stands for the last two groups.
+    text = F.lower(address)
+    ending = F.split(F.regexp_extract(text, rf"(?<=:)({_IPV4})\z", 1), r"\.")
+    number = lambda i: F.get(ending, i).try_cast("int")
+    pair = lambda i: F.lower(F.hex(number(i) * 256 + number(i + 1)))
+    written = F.when(F.size(ending) == 4, F.concat(F.regexp_replace(text, rf"(?<=:){_IPV4}\z", ""), pair(0), F.lit(":"), pair(2))).otherwise(text)
 
     def groups(text: Column) -> Column:
         return F.filter(F.split(text, ":"), lambda g: g != "")
@@ -80,9 +84,18 @@ def client_network(address: Column) -> Column:
     before = groups(F.substring_index(written, "::", 1))
     after = F.when(shortened, groups(F.substring_index(written, "::", -1))).otherwise(F.array().cast("array<string>"))
     every = F.concat(before, F.array_repeat(F.lit("0"), F.greatest(missing, F.lit(0))), after)
-    first = F.transform(F.slice(every, 1, 3), lambda g: F.regexp_replace(g, "^0+(?=.)", ""))
-    return F.when(address.rlike(rf"^{_IPV4}\z"), F.regexp_replace(address, r"[0-9]+\z", "0")).when(
-        legal, F.concat(F.array_join(first, ":"), F.lit("::"))
+    return F.when(address.rlike(rf"^{_IPV4}\z"), F.split(address, r"\.")).when(
+        legal, F.transform(every, lambda g: F.regexp_replace(g, "^0+(?=.)", ""))
+    )
+
+
+def client_network(address: Column) -> Column:
+    """The network of a client address: an IPv4 address with its last number
+    set to 0, or the first three groups of an IPv6 address; NULL for any other text."""
+    parts = address_parts(address)
+    first = F.slice(parts, 1, 3)
+    return F.when(F.size(parts) == 4, F.concat(F.array_join(first, "."), F.lit(".0"))).when(
+        F.size(parts) == 8, F.concat(F.array_join(first, ":"), F.lit("::"))
     )
 
 
@@ -110,25 +123,34 @@ def broken_links(requests: DataFrame) -> DataFrame:
     )
 
 
+def written_second() -> Column:
+    """A request's date and time as written, in seconds since 1970; NULL when
+    either is missing or not valid."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("SECOND", epoch, written_timestamp(F.col("request_date"), F.col("request_time")))
+
+
+def is_page_view() -> Column:
+    """Whether a request shows a page to a client at a known time: method GET,
+    status 200 or 304, and a route that names no static file."""
+    shown = (F.col("method") == "GET") & F.col("status").isin(200, 304) & ~F.substring_index("route", "/", -1).contains(".")
+    return F.col("client_ip").isNotNull() & shown & written_second().isNotNull()
+
+
 def page_transitions(requests: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 300) -> DataFrame:
     """How often, and by how many clients, one page was viewed after another.
 
     Two consecutive page views of a client at most ``gap_seconds`` apart are a
-    transition.  Views have method GET, status 200 or 304, and a route that
-    names no static file.  ``requests`` needs the line key, which orders views
-    of the same second.
+    transition.  ``requests`` needs the line key, which orders views of the
+    same second.
 
     A busy client's views are not ordered in one task: neighbours are found
     within short time buckets, and then between the last view of a bucket and
     the first one of the client's next bucket.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    viewed_at = written_timestamp(F.col("request_date"), F.col("request_time"))
     views = (
-        requests.where("client_ip IS NOT NULL AND method = 'GET' AND status IN (200, 304)")
-        .where(~F.substring_index("route", "/", -1).contains("."))
-        .select("client_ip", F.struct(F.timestamp_diff("SECOND", epoch, viewed_at).alias("second"), *LINE_KEY, "route").alias("view"))
-        .where("view.second IS NOT NULL")
+        requests.where(is_page_view())
+        .select("client_ip", F.struct(written_second().alias("second"), *LINE_KEY, "route").alias("view"))
         .withColumn("bucket", F.floor(F.col("view.second") / F.lit(bucket_seconds)))
     )
     in_bucket = Window.partitionBy("client_ip", "bucket").orderBy("view")

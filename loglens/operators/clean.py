@@ -44,16 +44,14 @@ def convert_column(
 ) -> DataFrame:
     """Replace column ``name`` by ``convert(name)`` called ``prefix + base``.
 
-    ``base`` is ``name`` without a leading ``raw_``.  The converted column
-    takes the raw column's place; the raw column is gone.
+    ``base`` is ``name`` without a leading ``raw_``.  The converted column comes
+    last; the raw column, and an earlier column of the new name, are gone.
     """
     if name not in df.columns:
         raise ValueError(f"no column {name!r}")
     base = name[len("raw_"):] if name.startswith("raw_") else name
     out = prefix + base
-    return df.select(
-        *[convert(_col(c)).alias(out) if c == name else _col(c) for c in df.columns if c != out or c == name]
-    )
+    return df.select(*[_col(c) for c in df.columns if c not in (name, out)], convert(_col(name)).alias(out))
 
 
 def cast_response_bytes(df: DataFrame, column: str = "response_bytes", dtype: str = "bigint") -> DataFrame:

@@ -289,3 +289,26 @@ def error_bursts(
         "server_errors",
         share.alias("error_share"),
     )
+
+
+def traffic_cube(requests: DataFrame) -> DataFrame:
+    """Requests, clients and bytes by every subset of date, method and status class.
+
+    ``grouped_by`` names the subset of a row; columns outside it are NULL.
+    Requests are first counted per client and combination, so a busy client
+    is one row when the eight groupings are spread out.
+    """
+    dimensions = ["request_date", "method", "status_class"]
+    status = F.floor(F.col("status") / 100)
+    status_class = F.when(status.between(2, 5), F.concat(status.cast("string"), F.lit("xx"))).otherwise("other")
+    per_client = requests.groupBy("request_date", "method", status_class.alias("status_class"), "client_ip").agg(
+        F.count("*").alias("requests"), F.sum("response_bytes").alias("total_bytes")
+    )
+    left_out = F.grouping_id()  # one bit for each column, the first one highest
+    names = [F.when(left_out.bitwiseAND(4 >> i) == 0, name) for i, name in enumerate(dimensions)]
+    return per_client.cube(*dimensions).agg(
+        F.concat_ws(",", *names).alias("grouped_by"),
+        F.sum("requests").alias("requests"),
+        F.countDistinct("client_ip").alias("distinct_clients"),
+        F.sum("total_bytes").alias("total_bytes"),
+    ).select("grouped_by", *dimensions, "requests", "distinct_clients", "total_bytes")

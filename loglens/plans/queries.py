@@ -154,9 +154,8 @@ def convert_column(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 CONVERT_COLUMN_SQL = (
-    "SELECT client_ip, ident, auth_user, stamp, utc_offset, request, "
-    + _SQL_STRICT_INT.format(c="status", t="INTEGER")
-    + " AS trat_status, response_bytes, referrer, user_agent FROM log_fields"
+    "SELECT client_ip, ident, auth_user, stamp, utc_offset, request, response_bytes, referrer, user_agent, "
+    + _SQL_STRICT_INT.format(c="status", t="INTEGER") + " AS trat_status FROM log_fields"
 )
 
 
@@ -851,7 +850,7 @@ def _latest(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     return audience.latest_lines(table(spark, tables_dir, "delivered_fields"), columns)
 
 
-def _latest_requests(spark: SparkSession, tables_dir: str, *keep: str) -> DataFrame:
+def latest_requests(spark: SparkSession, tables_dir: str, *keep: str) -> DataFrame:
     """The last version of each delivered line as a typed request."""
     lines = _latest(spark, tables_dir, *REQUIRED_RAW_FIELDS, *(c for c in keep if c == "referrer"))
     return clean.clean_access_log(lines, keep=keep)
@@ -861,7 +860,7 @@ _SQL_LATEST = (
     "(SELECT * FROM delivered_fields QUALIFY row_number() OVER "
     "(PARTITION BY file_name, line_no ORDER BY delivery_id DESC) = 1)"
 )
-_SQL_LATEST_REQUESTS = (
+LATEST_REQUESTS_SQL = (
     "(SELECT file_name, line_no, client_ip, referrer, " + _SQL_STRICT_INT.format(c="status", t="INTEGER") + " AS status, "
     "string_split(request, ' ')[1] AS method, "
     "trim(string_split(string_split(request, ' ')[2], '?')[1], ' ') AS route, "
@@ -901,31 +900,31 @@ FROM """ + _SQL_LATEST + " GROUP BY family"
 def anonymize_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests that are safe to share, as written to a table of their own."""
     path = workspace.run_dir(spark, "anonymized") + "/requests"
-    audience.anonymize(_latest_requests(spark, tables_dir)).write.parquet(path)
+    audience.anonymize(latest_requests(spark, tables_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def broken_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links to missing pages, with the page that holds each link."""
-    return audience.broken_links(_latest_requests(spark, tables_dir, "referrer"))
+    return audience.broken_links(latest_requests(spark, tables_dir, "referrer"))
 
 
 BROKEN_LINKS_SQL = """
 SELECT route, referrer, count(*) AS requests, count(DISTINCT client_ip) AS clients, max(request_date) AS last_date
-FROM """ + _SQL_LATEST_REQUESTS + """
+FROM """ + LATEST_REQUESTS_SQL + """
 WHERE status = 404 AND route IS NOT NULL AND referrer <> '-' GROUP BY route, referrer
 """
 
 
 def page_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often one page is viewed after another within a visit."""
-    return audience.page_transitions(_latest_requests(spark, tables_dir, "file_name", "line_no"))
+    return audience.page_transitions(latest_requests(spark, tables_dir, "file_name", "line_no"))
 
 
 PAGE_TRANSITIONS_SQL = """
 WITH views AS (
     SELECT client_ip, route, file_name, line_no, request_date + CAST(request_time AS TIME) AS viewed_at
-    FROM """ + _SQL_LATEST_REQUESTS + """
+    FROM """ + LATEST_REQUESTS_SQL + """
     WHERE client_ip IS NOT NULL AND method = 'GET' AND status IN (200, 304) AND request_date IS NOT NULL
       AND NOT contains(string_split(route, '/')[-1], '.')
       AND regexp_full_match(request_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')),

@@ -14,22 +14,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _location(spark: SparkSession, path: str, encoded: bool = False) -> str:
-    """The full address of a path, without ``..`` or escapes; ``encoded`` for
-    paths that Spark reports, which are URIs."""
-    jvm = spark._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI.create(path) if encoded else path)
+def _location(spark: SparkSession, path: str) -> str:
+    """The full address of a path, without ``..``."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     system = hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     return system.makeQualified(hadoop_path).toString().rstrip("/")
 
 
+def _source_paths(df: DataFrame) -> list[str]:
+    """The folders and files that the tables behind ``df`` were opened with:
+    a few paths, however many files they hold."""
+    kind = lambda x: x.getClass().getSimpleName()
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    relations = [leaf.relation() for leaf in map(leaves.apply, range(leaves.size())) if kind(leaf) == "LogicalRelation"]
+    roots = [relation.location().rootPaths() for relation in relations if kind(relation) == "HadoopFsRelation"]
+    return [_location(df.sparkSession, paths.apply(i).toString()) for paths in roots for i in range(paths.size())]
+
+
 def _reads_from(df: DataFrame, path: str) -> bool:
-    spark = df.sparkSession
-    target = _location(spark, path)
-    folders = {name.rpartition("/")[0] for name in df.inputFiles()}
-    sources = {_location(spark, folder, encoded=True) for folder in folders}
-    files = {_location(spark, name, encoded=True) for name in df.inputFiles()} if any(target.startswith(s + "/") for s in sources) else set()
-    return target in files or any(s == target or s.startswith(target + "/") for s in sources)
+    target = _location(df.sparkSession, path)
+    return any(f"{source}/".startswith(f"{target}/") or f"{target}/".startswith(f"{source}/") for source in _source_paths(df))
 
 
 def stage_overwrite(

@@ -65,11 +65,14 @@ def test_extract_token_and_bracketed(session):
     assert [tuple(r) for r in rows] == [("green", None, "42 cm"), (None, None, None)]
 
 
-def test_convert_column_names_and_places_result(session):
-    df = session.createDataFrame([(7, "2025-03-30", "end")], "id int, raw_opened string, note string")
-    out = clean.convert_column(df, "raw_opened", F.to_date)
-    assert out.columns == ["id", "trat_opened", "note"]
-    assert out.first().trat_opened == datetime.date(2025, 3, 30)
+def test_converted_column_comes_last_and_replaces_the_raw_one(session):
+    lines = session.createDataFrame([(" 200 ", "x", 5), ("4O4", None, 5), (None, "y", 5)], "status string, request string, trat_status int")
+    converted = clean.convert_column(lines, "status", lambda c: fx.strict_integer(c, "int"))
+    assert converted.columns == ["request", "trat_status"]
+    assert sorted(converted.collect(), key=str) == [("x", 200), ("y", None), (None, None)]
+    assert clean.convert_column(lines.withColumnRenamed("request", "raw_size"), "raw_size", F.length).columns[-1] == "trat_size"
+    with pytest.raises(ValueError, match="no column"):
+        clean.convert_column(lines, "size", F.length)
 
 
 def test_date_time_weekday_from_stamp(session):
@@ -94,9 +97,12 @@ def test_strict_integer(session):
     assert [r[0] for r in df.select(fx.strict_integer(F.col("s"), "int")).collect()][-1] == 16777217
 
 
-def test_name_log_fields_from_positional_columns(session):
-    df = session.createDataFrame([tuple(f"v{i}" for i in (0, 2, 3, 4, 5, 6, 7))], ", ".join(f"_c{i} string" for i in (0, 2, 3, 4, 5, 6, 7)))
-    assert clean.name_log_fields(df).columns == ["client_ip", "stamp", "request", "status", "response_bytes"]
+def test_naming_keeps_unknown_columns_and_drops_user_and_offset(session):
+    lines = session.createDataFrame([("10.0.0.1", "ann", "-0300]", "200", "f.log")], "_c0 string, _c2 string, _c4 string, _c6 string, file_name string")
+    named = clean.name_log_fields(lines)
+    assert named.columns == ["client_ip", "status", "file_name"]
+    assert tuple(named.first()) == ("10.0.0.1", "200", "f.log")
+    assert clean.name_log_fields(named).columns == named.columns
 
 
 # --- edge lines through the split and the cleaning ------------------------------

@@ -7,13 +7,14 @@ import pytest
 
 from compare import assert_same
 from conftest import data_dir
-from loglens.plans import queries
+from loglens.plans import insights, queries
 
-WITH_SQL = sorted(
-    name[: -len("_SQL")].lower()
-    for name in dir(queries)
-    if name.endswith("_SQL") and callable(getattr(queries, name[: -len("_SQL")].lower(), None))
-)
+WITH_SQL = {
+    name: (getattr(module, name), sql)
+    for module in (queries, insights)
+    for constant, sql in vars(module).items()
+    if constant.endswith("_SQL") and callable(getattr(module, name := constant.removesuffix("_SQL").lower(), None)) and constant != "LATEST_REQUESTS_SQL"
+}
 
 
 def test_sql_list_is_not_empty():
@@ -21,20 +22,20 @@ def test_sql_list_is_not_empty():
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", WITH_SQL)
+@pytest.mark.parametrize("name", sorted(WITH_SQL))
 def test_query_matches_sql(spark, name, folder):
     tables_dir = f"{data_dir()}/{folder}"
-    df = getattr(queries, name)(spark, tables_dir)
-    assert_same(df, tables_dir, getattr(queries, name.upper() + "_SQL"))
+    query, sql = WITH_SQL[name]
+    assert_same(query(spark, tables_dir), tables_dir, sql)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
+@pytest.mark.parametrize("name", sorted(WITH_SQL))
 def test_query_matches_sql_with_ansi_off(spark, name):
     tables_dir = f"{data_dir()}/sf0.01"
     previous = spark.conf.get("spark.sql.ansi.enabled")
     spark.conf.set("spark.sql.ansi.enabled", "false")
     try:
-        df = getattr(queries, name)(spark, tables_dir)
-        assert_same(df, tables_dir, getattr(queries, name.upper() + "_SQL"))
+        query, sql = WITH_SQL[name]
+        assert_same(query(spark, tables_dir), tables_dir, sql)
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
