@@ -31,10 +31,11 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
-from loglens.llm.workers import map_texts
+from loglens.llm.workers import Remembered, map_texts
 
-#: Blank-separated stretches whose encodings a worker keeps before it starts anew.
+#: Blank-separated stretches whose encodings a worker remembers.
 REMEMBERED = 750_000
 
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
@@ -52,6 +53,12 @@ def byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
+@lru_cache(maxsize=1)
+def unlisted_characters() -> frozenset[str]:
+    """The characters that Python's Unicode tables don't list yet."""
+    return frozenset(c for c in map(chr, range(0x80, 0x110000)) if unicodedata.category(c) == "Cn")
+
+
 class SuffixAutomaton:
     """Finds which entries end at each position of a word.
 
@@ -120,8 +127,10 @@ class WordEncoder:
         self.automaton = SuffixAutomaton(
             {t.removesuffix(_END) + _END_CHAR if t.endswith(_END) and t != _END else t: i for t, i in vocabulary.items()}
         )
-        self.apart: dict[tuple[int, int], bool] = {}
-        self.known: dict[str, bytes] = {}
+        self.apart: dict[int, bool] = {}
+        self.known = Remembered(self._encode_stretch, REMEMBERED)
+        self.rules = Tokenizer.from_str(definition)
+        self.unlisted = unlisted_characters()
 
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether merging the text of both entries gives exactly these two.
@@ -147,53 +156,54 @@ class WordEncoder:
 
     def encode_word(self, word: str) -> list[int]:
         """The ids of one word, given as printable byte characters."""
-        # By prefix length: the last token and the length before it.
-        last: list[tuple[int, int] | None] = [None] * (len(word) + 2)
-        apart, step, ending, follow = self.apart, self.automaton.step, self.automaton.ending, self.automaton.follow
-        state = 0
-        for end, c in enumerate(word + _END_CHAR, 1):
-            following = step[state].get(c)
-            state = follow(state, c) if following is None else following
+        # By prefix length: the last token and where it starts.
+        size = len(word) + 1
+        last, starts = [-1] * (size + 1), [0] * (size + 1)
+        apart, step, ending = self.apart, self.automaton.step, self.automaton.ending
+        state = end = 0
+        for c in word + _END_CHAR:
+            end += 1
+            state = step[state].get(c) or self.automaton.follow(state, c)
             for length, token in ending[state]:
                 start = end - length
                 if start:
                     before = last[start]
-                    if before is None:
+                    if before < 0:
                         continue
-                    pair = before[0], token
+                    pair = before << 32 | token
                     fits = apart.get(pair)
                     if fits is None:
-                        fits = apart[pair] = self.stay_apart(*pair)
+                        fits = apart[pair] = self.stay_apart(before, token)
                     if not fits:
                         continue
-                last[end] = token, start
+                    starts[end] = start
+                last[end] = token
                 break
-        ids, at = [], len(word) + 1
+        ids, at = [], size
         while at:
-            token, at = last[at]
-            ids.append(token)
+            ids.append(last[at])
+            at = starts[at]
         ids.reverse()
         return ids
 
-    def _learn(self, stretch: str) -> bytes:
-        """Encodes the words of a stretch without blanks, and keeps the result."""
+    def _encode_stretch(self, stretch: str) -> bytes:
+        """The ids of a stretch without blanks, as bytes."""
+        if stretch.isascii() and stretch.isalpha():
+            return array("I", self.encode_word(stretch)).tobytes()
+        if not self.unlisted.isdisjoint(stretch):
+            # Newer than Python's tables: whether it is a letter is for the vocabulary's own rules to say.
+            shown = [word for word, _ in self.rules.pre_tokenizer.pre_tokenize_str(stretch)]
+            return b"".join([array("I", self.encode_word(word)).tobytes() for word in shown])
         words = _WORDS.findall(stretch)
-        if words == [stretch]:
-            shown = stretch if stretch.isascii() and stretch.isprintable() else "".join(map(self.byte_text.__getitem__, stretch.encode()))
-            found = array("I", self.encode_word(shown)).tobytes()
-        else:
-            found = b"".join([self.known.get(w) or self._learn(w) for w in words])
-        if len(stretch) < 64:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-                self.apart.clear()
-            self.known[stretch] = found
-        return found
+        if words != [stretch]:
+            return b"".join(map(self.known.__getitem__, words))
+        shown = stretch if stretch.isascii() and stretch.isprintable() else "".join(map(self.byte_text.__getitem__, stretch.encode()))
+        return array("I", self.encode_word(shown)).tobytes()
 
     def _encode_plain(self, text: str) -> bytes:
         """The ids of a text without special tokens."""
-        known, learn = self.known, self._learn
-        return b"".join([known.get(x) or learn(x) for x in stretches(normalise(text))])
+        normal = normalise(text) if text.isascii() or self.unlisted.isdisjoint(text) else self.rules.normalizer.normalize_str(text)
+        return b"".join(map(self.known.__getitem__, stretches(normal)))
 
     def encode_bytes(self, text: str | None) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""

@@ -17,11 +17,12 @@ _shipped: set[str] = set()
 
 
 class Remembered(dict):
-    """What ``compute`` makes of each key, kept once a key is asked for again.
+    """What ``compute`` makes of each key, remembered for up to ``size`` keys.
 
-    In running text most different words occur once.  ``seen`` marks the places
-    of the keys that came before, so that only words which return take memory;
-    two keys with one place only make one of them stay earlier.
+    In running text most different words occur once.  So when half of the room
+    is taken, a key is only kept once it is asked for again.  ``seen`` marks the
+    places of keys that came before; where two keys share a place, one of them
+    is kept earlier, and nothing else.
     """
 
     def __init__(self, compute: Callable[[str], bytes], size: int):
@@ -30,14 +31,14 @@ class Remembered(dict):
 
     def __missing__(self, key: str) -> bytes:
         found = self.compute(key)
-        place = hash(key) & 0xFFFFFF
-        if not self.seen[place]:
-            self.seen[place] = 1
-        elif len(key) < 64:
+        if len(key) < 64:
             if len(self) >= self.size:
                 self.clear()
                 self.seen = bytearray(1 << 24)
-            self[key] = found
+            place = hash(key) & 0xFFFFFF
+            if 2 * len(self) < self.size or self.seen[place]:
+                self[key] = found
+            self.seen[place] = 1
         return found
 
 
