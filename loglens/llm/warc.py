@@ -39,6 +39,9 @@ _MARKUP = re.compile(
 )
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 _INFLATED = frozenset(("gzip", "x-gzip", "deflate"))
+_META_CHARSET = re.compile(rb"<meta\b[^>]*\bcharset\s*=\s*[\"']?\s*([\w-]+)", re.IGNORECASE)
+#: Types that hold text; a response that names no type counts as a page.
+_TEXT_TYPE = re.compile(r"\s*(?:text/|application/(?:\S*\+)?(?:xml|xhtml|json|javascript|ecmascript)\b|\Z)|.*html", re.IGNORECASE)
 _TITLE = re.compile(r"<title\b[^>]*(?:>|\Z)(.*?)(?:</title|\Z)", re.IGNORECASE | re.DOTALL)
 _LINK = re.compile(r"\shref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.IGNORECASE)
 
@@ -98,12 +101,18 @@ def _codings(headers: list[tuple[str, str]]) -> list[str]:
 
 
 def _inflated(body: bytes, coding: str) -> bytes:
-    try:
-        return zlib.decompressobj(47).decompress(body)
-    except zlib.error:
-        if coding != "deflate":
-            raise
-        return zlib.decompressobj(-15).decompress(body)  # many servers leave out the zlib header
+    """The body without a compression; all members of a gzip body, one after another."""
+    parts = []
+    while body and (not parts or body[:2] == b"\x1f\x8b"):
+        member = zlib.decompressobj(47)
+        try:
+            parts.append(member.decompress(body))
+        except zlib.error:
+            if parts or coding != "deflate":
+                raise
+            return zlib.decompressobj(-15).decompress(body)  # many servers leave out the zlib header
+        body = member.unused_data
+    return b"".join(parts)
 
 
 def _page(headers: list[tuple[str, str]], body: bytes) -> str:
@@ -113,9 +122,12 @@ def _page(headers: list[tuple[str, str]], body: bytes) -> str:
         body = _unchunked(body)
     for coding in reversed(_codings(headers)):
         body = _inflated(body, coding)
-    charset = re.search(r"charset=[\"']?([\w-]+)", _value(headers, "content-type") or "", re.IGNORECASE)
+    named = re.search(r"charset=[\"']?([\w-]+)", _value(headers, "content-type") or "", re.IGNORECASE)
+    charset = named[1] if named else "utf-8"
+    if not named and (own := _META_CHARSET.search(body, 0, 4096)):
+        charset = own[1].decode()
     try:
-        return body.decode(charset[1] if charset else "utf-8", "replace")
+        return body.decode(charset, "replace")
     except LookupError:  # a charset that nobody knows
         return body.decode("utf-8", "replace")
 
@@ -126,7 +138,8 @@ def derive(record: bytes | None) -> list[dict]:
     Records of other types give none.  A record that is missing, cut off or
     otherwise damaged gives one entry that only names the ``problem``.  A body
     in a content coding that cannot be undone here gives its metadata record,
-    with the ``problem``, and no conversion.
+    with the ``problem``, and no conversion; so does, without a problem, a body
+    whose type holds no text, such as an image.
     """
     head, parted, rest = (record or b"").partition(b"\r\n\r\n")
     version, source = parse_headers(head)
@@ -142,8 +155,9 @@ def derive(record: bytes | None) -> list[dict]:
     http_head, _, body = block.partition(b"\r\n\r\n")
     status, http = parse_headers(http_head)
     unknown = [coding for coding in _codings(http) if coding not in _INFLATED]
+    has_text = not unknown and bool(_TEXT_TYPE.match(_value(http, "content-type") or ""))
     try:
-        page = "" if unknown else _page(http, body)
+        page = _page(http, body) if has_text else ""
     except (ValueError, zlib.error):
         return [problem | {"problem": "damaged body"}]
 
@@ -157,9 +171,9 @@ def derive(record: bytes | None) -> list[dict]:
         "http_headers": http,
         "payload_digest": sha1_digest(body),
         "payload_digest_matches": None if (said := _value(source, "warc-payload-digest")) is None else said == sha1_digest(body),
-        "conversion": None if unknown else text_id,
+        "conversion": text_id if has_text else None,
         "title": " ".join(html.unescape(title[1]).split()) if title else None,
-        "links": None if unknown else links,
+        "links": links if has_text else None,
     }
     if unknown:
         problem["problem"] = f"unknown content coding: {', '.join(unknown)}"
@@ -168,7 +182,7 @@ def derive(record: bytes | None) -> list[dict]:
         ("metadata", about_id, "application/json", json.dumps(about, ensure_ascii=False).encode("utf-8", "replace")),
         ("conversion", text_id, "text/plain; charset=utf-8", text.encode("utf-8", "replace")),
     ):
-        if unknown and kind == "conversion":
+        if not has_text and kind == "conversion":
             continue
         headers = [
             ("WARC-Type", kind), ("WARC-Record-ID", own_id), ("WARC-Refers-To", source_id),

@@ -58,6 +58,27 @@ def test_codings_are_undone():
     assert text(b"a <b> c", "Content-Type: text/plain; charset=nobody-knows") == "a <b> c"
 
 
+def test_all_members_of_a_body_and_the_charset_of_the_page_count():
+    def text(body, http):
+        return parsed(warc.derive(response(body, http))[1]["record"])[1].decode()
+
+    assert text(gzip.compress(b"<p>one ") + gzip.compress(b"two"), "Content-Encoding: gzip") == "one two"
+    for meta in ('<meta charset="windows-1251">', '<META http-equiv=Content-Type content="text/html; charset=windows-1251">'):
+        page = f"<html><head>{meta}</head><p>Привет"
+        assert text(page.encode("windows-1251"), "Content-Type: text/html") == "Привет"
+        assert text(page.encode(), "Content-Type: text/html; charset=utf-8") == "Привет"
+
+
+def test_types_without_text_have_no_conversion():
+    for kind in ("image/png", "application/octet-stream", "video/mp4"):
+        (about,) = warc.derive(response(b"\x89PNG\xff\xfe", f"Content-Type: {kind}"))
+        assert (about["record_type"], about.get("problem")) == ("metadata", None)
+        kept = json.loads(parsed(about["record"])[1])
+        assert (kept["conversion"], kept["links"]) == (None, None)
+    for kind in ("text/plain", "application/xhtml+xml", "application/json"):
+        assert len(warc.derive(response(b"text", f"Content-Type: {kind}"))) == 2
+
+
 def test_deflate_without_a_header_and_unknown_codings():
     packer = zlib.compressobj(wbits=-15)
     raw = packer.compress(b"<p>hi") + packer.flush()
