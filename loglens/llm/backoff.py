@@ -2,9 +2,8 @@
 
 The score of a word after its predecessors is the share of the longest known
 n-gram among those with the same context, times ``BACKOFF`` for each order
-that had to be given up.  An n-gram is known when at least two documents hold
-it: what only one document holds says nothing about the others, and would let
-every document vouch for itself.  Single words are always known.
+that had to be given up.  Every n-gram of the corpus is known, unless a larger
+number of documents is asked for that must hold it.
 
 In logarithms this is a sum.  Each n-gram of more than one word costs
 ``log(BACKOFF)``, and a known one gives that back and replaces the score of
@@ -31,7 +30,7 @@ from pyspark.sql import functions as F
 
 from loglens.llm.workers import ship_package, stored
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK = 1 << 20  # n-grams that are counted or sent on together
@@ -93,11 +92,12 @@ def count_ngrams(docs: DataFrame, order: int = ORDER, text_column: str = "text")
     )
 
 
-def weigh_ngrams(counts: DataFrame) -> DataFrame:
+def weigh_ngrams(counts: DataFrame, least_documents: int = 1) -> DataFrame:
     """(``gram``, ``weight``) of every known n-gram: what it adds to the score
-    of a document each time it occurs."""
+    of a document each time it occurs.  N-grams of several words that fewer than
+    ``least_documents`` hold are not known."""
     single = F.col("context") == 0
-    known = stored(counts.where(single | (F.col("docs") >= 2)), "known_ngrams")
+    known = stored(counts.where(single | (F.col("docs") >= least_documents)), "known_ngrams")
     words = known.where(single)
     total = words.agg(F.sum("n")).first()[0]
     alone = words.select("gram", "suffix", F.log(F.col("n") / F.lit(total)).alias("score"))
@@ -141,7 +141,9 @@ def explode_ngrams(docs: DataFrame, order: int = ORDER, id_column: str = "doc_id
     return source.mapInArrow(run, f"id {id_type}, gram bigint, n bigint, words bigint")
 
 
-def score_documents(docs: DataFrame, order: int = ORDER, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_documents(
+    docs: DataFrame, order: int = ORDER, least_documents: int = 1, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """One row per distinct id: ``n_words``, ``log_score`` (the sum of the
     logarithms of all words' scores) and ``mean_log_score`` (per word; higher is
     more like the rest of the corpus).
@@ -151,7 +153,7 @@ def score_documents(docs: DataFrame, order: int = ORDER, id_column: str = "doc_i
     their mean NULL.  Other columns are left behind; an empty table gives an
     empty result.
     """
-    weights = weigh_ngrams(count_ngrams(docs, order, text_column))
+    weights = weigh_ngrams(count_ngrams(docs, order, text_column), least_documents)
     occurring = explode_ngrams(docs, order, id_column, text_column)
     summed = occurring.join(weights, "gram", "left").groupBy("id").agg(
         F.sum("words").alias("n_words"),

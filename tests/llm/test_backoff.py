@@ -11,7 +11,7 @@ import pytest
 from loglens.llm import backoff
 
 
-def plain_scores(texts, order):
+def plain_scores(texts, order, least):
     """The summed log score of every text, by looking up n-grams one word at a time."""
     split = [tuple((t or "").lower().split()) for t in texts]
     grams = [[w[i : i + n] for n in range(1, order + 1) for i in range(len(w) - n + 1)] for w in split]
@@ -22,18 +22,18 @@ def plain_scores(texts, order):
     def score(gram):
         if len(gram) == 1:
             return times[gram] / total
-        return times[gram] / times[gram[:-1]] if rows[gram] > 1 else backoff.BACKOFF * score(gram[1:])
+        return times[gram] / times[gram[:-1]] if rows[gram] >= least else backoff.BACKOFF * score(gram[1:])
 
     return [sum(math.log(score(w[max(0, i - order + 1) : i + 1])) for i in range(len(w))) for w in split]
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
-def test_scores_equal_a_plain_computation(spark, order):
+@pytest.mark.parametrize(("order", "least"), [(1, 1), (2, 2), (3, 1), (3, 2)])
+def test_scores_equal_a_plain_computation(spark, order, least):
     draw = random.Random(order)
     texts = [" ".join(draw.choices(["a", "B", "b", "c", "dd", "é"], k=draw.randrange(12))) for _ in range(60)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(4)
-    found = {r.doc_id: r for r in backoff.score_documents(docs, order).collect()}
-    for number, expected in enumerate(plain_scores(texts, order)):
+    found = {r.doc_id: r for r in backoff.score_documents(docs, order, least).collect()}
+    for number, expected in enumerate(plain_scores(texts, order, least)):
         assert found[number].log_score == pytest.approx(expected)
         assert found[number].n_words == len(texts[number].split())
 
