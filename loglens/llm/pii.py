@@ -188,29 +188,39 @@ def telling_terms(docs: DataFrame) -> DataFrame:
     content = F.xxhash64(replace_spans(F.col("text"), F.col("found")))
     named = marked.select("id", entities_of.alias("entities"), content.alias("content"))
     mentions = stored(named.select("id", "content", F.explode("entities").alias("entity")), "mentions")
+    # Entities in the same documents are given away by the same words: one of them stands for all.
+    in_ids = mentions.groupBy("entity", "id").agg(F.min("content").alias("content"))
+    same = F.struct(F.count("*").alias("n"), *(F.sum(F.xxhash64("id", "content", F.lit(i)).cast("decimal(20,0)")).alias(f"sum_{i}") for i in range(2)))
     entities = (
         mentions.groupBy("entity")
         .agg(F.countDistinct("content").alias("evidence"), F.countDistinct("id").alias("n_e"))
         .where(F.col("evidence") >= MIN_EVIDENCE)
+        .join(in_ids.groupBy("entity").agg(same.alias("documents")), "entity")
+        .groupBy("documents", "n_e").agg(F.min("entity").alias("entity"))
         .select("entity", "n_e")
     )
-    known = stored(mentions.join(entities, "entity").groupBy("id", "entity", "n_e").agg(F.min("content").alias("content")), "known")
+    known = stored(in_ids.join(entities, "entity"), "known")
 
+    # A word in n_word documents tells at most ln(N / n_word) of ln(N / n_e), where that is more than n_e.
+    total = docs.count()
+    widest = known.agg(F.max("n_e")).first()[0] or 0
+    common = max(widest, total * (widest / max(total, 1)) ** GENERALISE_FROM * (1 + 1e-9))
     words = lambda text: F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0)))
-    near = (
+    counted = docs.select(F.explode(words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_word"))
+    in_documents = stored(counted.where(F.col("n_word").between(MIN_EVIDENCE, common)), "telling_words")
+    near = stored(
         docs.join(known.select("id").distinct(), "id")
         .select("id", F.explode(words(blank_out(F.col("text"), personal_data(F.col("text"))))).alias("term"))
-        .join(known, "id")
-    )
+        .join(in_documents.select("term"), "term"),
+        "words_near",
+    ).join(known, "id")
     together = stored(
         near.groupBy("entity", "term", "n_e")
         .agg(F.countDistinct("content").alias("evidence"), F.countDistinct("id").alias("n_both"))
         .where(F.col("evidence") >= MIN_EVIDENCE),
         "together",
     )
-    in_documents = docs.select(F.explode(words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_word"))
-    total = docs.count()
-    told = F.log(total * F.col("n_both") / F.col("n_word") / F.col("n_e")) / F.log(F.lit(total) / F.col("n_e"))
+    told = F.try_divide(F.log(total * F.col("n_both") / F.col("n_word") / F.col("n_e")), F.log(F.lit(total) / F.col("n_e")))
     telling = together.join(in_documents, "term").withColumn("told", told).where(F.col("told") >= GENERALISE_FROM)
     chosen = near.select("id", "entity", "term").join(telling.select("entity", "term", "told"), ["entity", "term"])
     most = chosen.groupBy("id", "term").agg(F.max("told").alias("told"))

@@ -115,6 +115,22 @@ def test_a_signature_under_different_texts_gives_its_address_away(spark):
     assert texts[100] == dict(rows)[100]
 
 
+def test_many_addresses_in_the_same_documents(spark):
+    # Made up: forty lists of the same 400 addresses, under a heading that stands only there.
+    addresses = " ".join(f"user{i}@example.org" for i in range(400))
+    rows = [(i, f"Zanzibar branch report {i} common {addresses}") for i in range(40)] + [(i, f"common text {i}") for i in range(100, 300)]
+    texts = {r.doc_id: r.text for r in pii.redact(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    for i in range(40):
+        assert "Zanzibar" not in texts[i] and "common" in texts[i] and texts[i].count("<EMAIL>") == 400
+    assert texts[100] == "common text 100"
+
+
+def test_an_address_in_every_document_tells_nothing(spark):
+    rows = [(i, f"Zanzibar {i} p.q@example.org") for i in range(20)]
+    found = pii.digest_spans(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert [r.spans.count(":") for r in found] == [2] * 20
+
+
 def test_copies_with_other_addresses_are_no_evidence(spark):
     # Made up: one letter, whose second address has another length in each copy.
     rows = [(i, f"our Zanzibar office, mail p.q@example.org or {'x' * (i + 1)}@example.org") for i in range(30)]
