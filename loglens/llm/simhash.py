@@ -134,5 +134,4 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     marked = _fingerprints(rows.select("row", own_id.alias("id"), F.xxhash64(text).alias("digest"), text.alias("text")), ["row", "id", "digest"])
     members = marked.join(_grouped(marked).select("fp", "root"), "fp")
     first = members.groupBy("root").agg(F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "digest", "row")).alias("first"))
-    surplus = members.join(first, "root").where(F.col("row") != F.col("first.row")).select("row")
-    return rows.join(surplus, "row", "left_anti").select("doc.*")
+    return rows.join(first.select("first.row"), "row", "left_semi").select("doc.*")
