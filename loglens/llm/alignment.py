@@ -47,7 +47,7 @@ RANGE = 1 << 16
 #: Neighbouring fragments that are joined at once.
 JOINED = 8
 #: Links in a block of documents, but for one longer document.
-BLOCK_LINKS = 1_000_000
+BLOCK_LINKS = 500_000
 #: How byte-level vocabularies split a text before they encode it.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -256,7 +256,8 @@ def _align_ranges(docs: DataFrame, sent: Broadcast, schema: StructType, digest:
     while last:
         fragments = fragments.groupBy("document", (F.col("part") / JOINED).cast("bigint")).applyInArrow(join, f"{named}, fragment binary")
         last //= JOINED
-    return fragments.mapInArrow(finish, schema)
+    # Stored first: in one stage, joining and finishing would keep two Python workers for every task.
+    return stored(fragments, "fragments").mapInArrow(finish, schema)
 
 
 def align_documents(

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from loglens.llm.workers import Remembered, map_texts
 
 #: Stretches whose pieces a worker remembers.
-REMEMBERED = 750_000
+REMEMBERED = 400_000
 SPACE = "▁"  # how models write a blank
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _BPE = 2

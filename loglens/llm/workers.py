@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from loglens.plans.workspace import run_dir
 
+#: Bytes of a stored table that a task gathers in memory before it writes them.
+ROW_GROUP = 32 << 20
 _shipped: set[str] = set()
 
 
@@ -62,7 +64,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes a table to the shared folder and reads it back: later steps
     start from the files, also when executors are lost."""
     path = f"{run_dir(df.sparkSession, 'corpus')}/{name}"
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
