@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from conftest import data_dir
 from pyspark.sql import functions as F
 
@@ -43,3 +44,24 @@ def test_repeated_rows_count_once(spark):
     copies = spark.range(50).select()
     once, often = quality.fit(docs, labels), quality.fit(docs.crossJoin(copies), labels.crossJoin(copies))
     assert (once.weights == often.weights).all() and (once.knots == often.knots).all()
+
+
+def test_shuffled_letters_score_low(spark):
+    folder = f"{data_dir()}/sf0.1"
+    docs, labels = (queries.table(spark, folder, name) for name in ("documents", "labels"))
+    model = quality.fit(docs, labels)
+    good = docs.join(labels.where("quality = 1"), "doc_id").where(quality.is_held_out(F.col("doc_id")) & (F.size(F.split("text", " ")) >= 50))
+    texts = [r.text for r in good.select("text").collect()]
+    kept, shuffled = (
+        sum(model.score(np.array([quality.features(t) for t in some])) >= quality.THRESHOLD) for some in (texts, map(quality.shuffle_letters, texts))
+    )
+    assert kept > 0.99 * len(texts) and shuffled < 0.05 * len(texts)
+
+
+def test_shuffled_letters_stay_in_their_words():
+    text = "straße  one\ntwo three 𝄞clef\t" * 3
+    shuffled = quality.shuffle_letters(text)
+    assert shuffled != text and shuffled == quality.shuffle_letters(text)
+    assert [sorted(w) for w in shuffled.split()] == [sorted(w) for w in text.split()]
+    assert [c.isspace() for c in shuffled] == [c.isspace() for c in text]
+    assert quality.shuffle_letters(None) == quality.shuffle_letters("") == ""
