@@ -164,6 +164,46 @@ def page_transitions(requests: DataFrame, gap_seconds: int = 1800, bucket_second
     )
 
 
+def browser_visits(requests: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 300) -> DataFrame:
+    """The visits that people make with browsers: ``client_ip, user_agent,
+    landing_page, page_views``, one row each.
+
+    A visitor is a client address with a user agent.  A page view more than
+    ``gap_seconds`` after the visitor's previous one begins a new visit.
+    ``requests`` needs the line key, which orders views of the same second, and
+    ``user_agent``.
+
+    Views are first gathered by visitor and short time bucket.  A bucket is no
+    longer than the gap, so its views belong to one visit, and only one row for
+    each bucket is put in order with the visitor's others.
+    """
+    if bucket_seconds > gap_seconds:
+        raise ValueError("buckets must not be longer than the gap between visits")
+    visitor = ["client_ip", "user_agent"]
+    browsing = requests.where(is_page_view() & (user_agent_family(F.col("user_agent")) == "browser"))
+    views = browsing.select(*visitor, F.struct(written_second().alias("second"), *LINE_KEY, "route").alias("view"))
+    buckets = views.groupBy(*visitor, F.floor(F.col("view.second") / F.lit(bucket_seconds)).alias("bucket")).agg(
+        F.min("view").alias("first"), F.max("view.second").alias("last_second"), F.count("*").alias("page_views")
+    )
+    in_order = Window.partitionBy(*visitor).orderBy("bucket")
+    before = F.lag("last_second").over(in_order)
+    begins = F.when(before.isNull() | (F.col("first.second") - before > gap_seconds), 1).otherwise(0)
+    numbered = buckets.withColumn("begins", begins).withColumn("visit", F.sum("begins").over(in_order))
+    visits = numbered.groupBy(*visitor, "visit").agg(F.min("first").alias("first"), F.sum("page_views").alias("page_views"))
+    return visits.select(*visitor, F.col("first.route").alias("landing_page"), "page_views")
+
+
+def landing_pages(visits: DataFrame) -> DataFrame:
+    """For each page on which visits begin: visits, those without a second page
+    view, distinct visitors and the mean number of page views."""
+    return visits.groupBy("landing_page").agg(
+        F.count("*").alias("visits"),
+        F.count_if(F.col("page_views") == 1).alias("single_page_visits"),
+        F.countDistinct("client_ip", "user_agent").alias("visitors"),
+        F.avg("page_views").alias("pages_per_visit"),
+    )
+
+
 def weekly_retention(requests: DataFrame) -> DataFrame:
     """Clients that come back, by the week of their first request (named by its
     Sunday) and the weeks since then, with their share of all who came that week."""

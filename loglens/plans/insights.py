@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.operators import clients, metrics, site, timeline
+from loglens.operators import audience, clients, metrics, site, timeline
+from loglens.plans import workspace
 from loglens.plans.queries import LATEST_REQUESTS_SQL, latest_requests, table
 
 #: The host whose own links ``page_importance`` follows.
@@ -136,6 +137,35 @@ FROM lines LEFT JOIN found USING (file_name, line_no) WHERE status = 400
 """
 
 
+def landing_page_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pages on which people's visits begin, and how many see no second page.
+
+    The table of visits is written first, so that other reports can use it."""
+    requests = latest_requests(spark, tables_dir, "file_name", "line_no", "user_agent")
+    return audience.landing_pages(workspace.stored(audience.browser_visits(requests), "browser-visits"))
+
+
+LANDING_PAGE_REPORT_SQL = """
+WITH lines AS (SELECT * FROM """ + LATEST_REQUESTS_SQL + """ WHERE client_ip IS NOT NULL),
+views AS (
+    SELECT * FROM """ + _TIMED.format(source="lines") + """
+    WHERE method = 'GET' AND status IN (200, 304) AND NOT contains(string_split(route, '/')[-1], '.')
+      AND (user_agent ILIKE 'mozilla/%' OR user_agent ILIKE 'opera/%')
+      AND NOT regexp_matches(lower(user_agent), 'bot|crawl|spider')),
+marked AS (
+    SELECT *, coalesce(asked_at - lag(asked_at) OVER w > INTERVAL 30 MINUTE, true) AS begins
+    FROM views WINDOW w AS (PARTITION BY client_ip, user_agent ORDER BY asked_at, file_name, line_no)),
+numbered AS (
+    SELECT *, count_if(begins) OVER (PARTITION BY client_ip, user_agent ORDER BY asked_at, file_name, line_no) AS visit FROM marked),
+visits AS (
+    SELECT client_ip, user_agent, max(route) FILTER (begins) AS landing_page, count(*) AS page_views
+    FROM numbered GROUP BY client_ip, user_agent, visit)
+SELECT landing_page, count(*) AS visits, count_if(page_views = 1) AS single_page_visits,
+       count(DISTINCT (client_ip, user_agent)) AS visitors, avg(page_views) AS pages_per_visit
+FROM visits GROUP BY landing_page
+"""
+
+
 def page_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The site's pages by how its own links lead to them."""
     return site.page_importance(latest_requests(spark, tables_dir, "referrer"), SITE_HOST)

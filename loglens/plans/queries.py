@@ -708,6 +708,14 @@ def stream_traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streaming_jobs.latest(spark, f"{run}/report")
 
 
+def stream_client_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The continuously kept visits per client once the whole table has arrived."""
+    run = workspace.run_dir(spark, "stream-visits")
+    query = streaming_jobs.client_visits(_lines_stream(spark, tables_dir), f"{run}/visits", f"{run}/checkpoint")
+    query.awaitTermination()
+    return streaming_jobs.latest(spark, f"{run}/visits")
+
+
 # --- incremental staging and merging -------------------------------------------
 
 
@@ -852,7 +860,7 @@ def _latest(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
 
 def latest_requests(spark: SparkSession, tables_dir: str, *keep: str) -> DataFrame:
     """The last version of each delivered line as a typed request."""
-    lines = _latest(spark, tables_dir, *REQUIRED_RAW_FIELDS, *(c for c in keep if c == "referrer"))
+    lines = _latest(spark, tables_dir, *REQUIRED_RAW_FIELDS, *(c for c in keep if c in ("referrer", "user_agent")))
     return clean.clean_access_log(lines, keep=keep)
 
 
@@ -861,7 +869,7 @@ _SQL_LATEST = (
     "(PARTITION BY file_name, line_no ORDER BY delivery_id DESC) = 1)"
 )
 LATEST_REQUESTS_SQL = (
-    "(SELECT file_name, line_no, client_ip, referrer, " + _SQL_STRICT_INT.format(c="status", t="INTEGER") + " AS status, "
+    "(SELECT file_name, line_no, client_ip, referrer, user_agent, " + _SQL_STRICT_INT.format(c="status", t="INTEGER") + " AS status, "
     "string_split(request, ' ')[1] AS method, "
     "trim(string_split(string_split(request, ' ')[2], '?')[1], ' ') AS route, "
     + _SQL_PARSE_DATE.format(t="(" + _SQL_DATE_TEXT_OF_STAMP + ")") + " AS request_date, "

@@ -10,7 +10,7 @@ import pytest
 
 from compare import spark_rows
 from conftest import data_dir
-from loglens.operators import clean, delivery, metrics
+from loglens.operators import clean, delivery, metrics, sessions
 from loglens.plans import queries
 from loglens.sources.text import parse_lines
 from loglens.streaming import jobs as streaming
@@ -93,3 +93,26 @@ def test_streams_read_a_table_stored_as_a_folder(spark, scratch):
     spark.read.parquet(f"{source}/log_lines.parquet").repartition(3).write.parquet(f"{scratch}/log_lines.parquet")
     for query in (queries.stream_clean_to_staging, queries.stream_errors_by_weekday, queries.stream_traffic_report):
         assert spark_rows(query(spark, scratch)) == spark_rows(query(spark, source))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_client_visits_restart(spark, scratch, folder):
+    tables_dir = f"{data_dir()}/{folder}"
+    out, checkpoint = os.path.join(scratch, "visits"), os.path.join(scratch, "checkpoint")
+    _run_in_two_goes(spark, tables_dir, scratch, lambda lines: streaming.client_visits(lines, out, checkpoint))
+    expected = sessions.client_sessions(_batch_staged(spark, tables_dir)).drop("visit")
+    expected = expected.withColumnsRenamed({"started_at": "visit_start", "ended_at": "visit_end"})
+    assert spark_rows(streaming.latest(spark, out)) == spark_rows(expected)
+
+
+def test_a_gap_of_exactly_the_limit_belongs_to_the_visit(spark, scratch):
+    times = ["10:00:00", "10:30:00", "11:00:01", "11:30:01"]  # made-up requests of one client
+    lines = [("f", i, f'1.2.3.4 - - [02/Jan/2024:{t} +0000] "GET /a HTTP/1.1" 200 5 "-" "-"') for i, t in enumerate(times)]
+    schema = streaming.LOG_LINES_SCHEMA
+    rows = [tuple({"file_name": f, "line_no": n, "line": text}[c] for c in schema.names) for f, n, text in lines]
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/lines")
+    streaming.client_visits(streaming.line_stream(spark, f"{scratch}/lines"), f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
+    visits = streaming.latest(spark, f"{scratch}/out").orderBy("visit_start").collect()
+    assert [(str(v.visit_start)[11:], str(v.visit_end)[11:], v.requests, v.total_bytes) for v in visits] == [
+        ("10:00:00", "10:30:00", 2, 10), ("11:00:01", "11:30:01", 2, 10)
+    ]
