@@ -8,10 +8,10 @@ one order alone would leave stretches of vectors without links between them.
 
 A search starts at the query's own place in the graph.  It looks at the
 neighbours of its ``SEARCH_WIDTH`` best vectors so far, keeps the best, and
-ends when it has looked at the neighbours of all it keeps.  Queries are
-searched in blocks of ``BLOCK``; only a block's vectors travel to the tasks,
-and a vector's visitors are the bits of a few integers, so that a vector which
-all queries visit is still one row.
+ends when it has looked at the neighbours of all it keeps.  All
+queries take each step together, in one job.  ``BLOCK`` of them share rows: the
+visitors of a vector are the bits of a few integers, so that a vector which all
+queries visit is still one row for each block.
 
 Equal vectors are one vertex of the graph, whose copies come back at the end:
 however many there are, only the smallest ids can be among a query's nearest.
@@ -38,6 +38,7 @@ LISTED, INTRODUCED = 16, 28
 ORDERS, ROUNDS = 3, 5
 SEARCH_WIDTH = 1000
 BLOCK = 1024
+_PIECE = 1 << 15  # vectors that a task compares with a block of queries at a time
 _NEIGHBOURHOOD = 400  # vectors compared with each other for the first lists
 _CHECKED = 4  # times as many results are compared exactly as are returned, and all that tie with the last
 _TIE = 1 + 1e-6  # distances within this factor may be equal
@@ -165,41 +166,63 @@ def _introduce(graph: DataFrame, points: DataFrame, precision: str) -> DataFrame
     return _nearest(every, "node", LISTED)
 
 
-def _search(links: DataFrame, points: DataFrame, queries: list, precision: str) -> DataFrame:
-    """(``query``, ``node``, ``distance``): the best nodes found for a block of
-    queries, given as rows with ``node`` and ``code``."""
-    spark = points.sparkSession
-    wanted = _matrix([q.code for q in queries], precision)
-    words = [f"w{i}" for i in range(-(-len(queries) // 64))]
-    start = [(i, q.node, 0.0, False) for i, q in enumerate(queries)]
-    pool = spark.createDataFrame(start, "query int, node bigint, distance double, done boolean")
-    limits = np.full(len(queries), np.inf)  # a query that keeps enough takes only what is closer
-    while True:
-        bit = F.expr("shiftleft(1L, query % 64)")
-        visitors = pool.where("not done").groupBy("node").agg(
-            *(F.bit_or(F.when(F.expr(f"query div 64 = {i}"), bit).otherwise(0)).alias(w) for i, w in enumerate(words))
-        )
-        reached = links.join(visitors, "node").groupBy("other").agg(*(F.bit_or(w).alias(w) for w in words))
-        arrived = points.join(reached.withColumnRenamed("other", "node"), "node").select("node", "code", *words)
-
-        def measure(batch: pa.RecordBatch, limits: np.ndarray = limits) -> list:
-            bits = np.stack([c.to_numpy() for c in batch.columns[2:]], axis=1).view(np.uint8)
-            asked = np.unpackbits(bits, axis=1, bitorder="little")[:, : len(wanted)].astype(bool)
-            distances = _distances(_matrix(batch.column(1).to_pylist(), precision), wanted)
-            i, j = np.nonzero(asked & (distances < limits))
-            return [j.astype(np.int32), batch.column(0).to_numpy()[i], distances[i, j], np.zeros(len(i), bool)]
-
-        new = _batches(arrived, "query int, node bigint, distance double, done boolean", measure)
+def _search(links: DataFrame, points: DataFrame, queries: DataFrame, precision: str) -> DataFrame:
+    """(``query``, ``node``, ``distance``): the best nodes found for every query.
+
+    ``queries`` has ``query``, its number, ``node`` and ``code``.  ``BLOCK``
+    numbers in a row are a block.  One step is one job for all blocks.
+    """
+    words = [f"w{i}" for i in range(BLOCK // 64)]
+    most = min(points.count(), BLOCK * SEARCH_WIDTH * LISTED)  # that a block can meet in a step
+    pieces = -(-most // _PIECE) or 1
+    block, piece = F.expr(f"query div {BLOCK}").alias("block"), F.pmod(F.xxhash64("node"), F.lit(pieces)).alias("piece")
+
+    def measure(arrived: pa.Table, asking: pa.Table) -> pa.Table:
+        """Distances from the nodes that a block's queries reach to these queries."""
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        if asking.num_rows:
+            numbers, limits = asking["query"].to_numpy(), asking["most"].to_numpy()
+            wanted = _matrix(asking["code"].to_pylist(), precision)
+            for batch in arrived.to_batches(max_chunksize=4096):
+                bits = np.stack([batch[w].to_numpy() for w in words], axis=1).view(np.uint8)
+                asked = np.unpackbits(bits, axis=1, bitorder="little")[:, numbers % BLOCK].astype(bool)
+                distances = _distances(_matrix(batch["code"].to_pylist(), precision), wanted)
+                i, j = np.nonzero(asked & (distances < limits))
+                found.append((numbers[j], batch["node"].to_numpy()[i], distances[i, j]))
+        return pa.table(dict(zip(["query", "node", "distance"], map(np.concatenate, zip(*found, strict=True)), strict=True)))
+
+    ship_package(points.sparkSession)
+    pool = queries.select("query", "node", F.lit(0.0).alias("distance"), F.lit(False).alias("done"))
+    while not (open_nodes := pool.where("NOT done")).isEmpty():
+        bit = F.expr("shiftleft(1L, CAST(query % 64 AS INT))")
+        word = F.expr(f"query % {BLOCK} div 64")
+        visitors = open_nodes.groupBy(block, "node").agg(*(F.bit_or(F.when(word == i, bit).otherwise(0)).alias(w) for i, w in enumerate(words)))
+        reached = links.join(visitors, "node").groupBy("block", F.col("other").alias("node")).agg(*(F.bit_or(w).alias(w) for w in words))
+        arrived = points.join(reached, "node").select("block", piece, "node", "code", *words)
+
+        # A query that keeps enough takes only what is closer; one without open nodes is done.
+        furthest = F.when(F.count("*") >= SEARCH_WIDTH, F.max("distance")).otherwise(float("inf"))
+        limits = pool.groupBy("query").agg(furthest.alias("most"), F.every("done").alias("ended")).where("NOT ended")
+        asking = queries.join(limits, "query").select(block, F.expr(f"explode(sequence(0L, {pieces - 1}L))").alias("piece"), "query", "code", "most")
+        together = arrived.groupBy("block", "piece").cogroup(asking.groupBy("block", "piece"))
+        new = together.applyInArrow(measure, "query bigint, node bigint, distance double").withColumn("done", F.lit(False))
+
         every = pool.withColumn("done", F.lit(True)).unionByName(new)
         merged = every.groupBy("query", "node").agg(F.min("distance").alias("distance"), F.max("done").alias("done"))
         pool = stored(_nearest(merged, "query", SEARCH_WIDTH), "pool")
-        state = pool.groupBy("query").agg(F.count("*").alias("n"), F.max("distance").alias("most"), F.count_if(~F.col("done")).alias("open")).collect()
-        for row in state:
-            if row.n >= SEARCH_WIDTH:
-                limits[row.query] = row.most
-        limits = limits.copy()
-        if not any(row.open for row in state):
-            return pool
+    return pool
+
+
+def _number(queries: DataFrame) -> DataFrame:
+    """``queries`` with ``query``, a number for each.  They are dealt over blocks by
+    a hash of ``node``, and numbered within them, so that no task sees them all."""
+    parts = max(1, -(-2 * queries.count() // BLOCK))
+    part = F.pmod(F.xxhash64("node"), F.lit(parts))
+    place = F.row_number().over(Window.partitionBy(part).orderBy("node")) - 1
+    placed = queries.withColumn("part", part).withColumn("at", place.cast("bigint"))
+    # More than a block of one part go on in blocks after all first ones.
+    number = (F.col("part") + F.expr(f"at div {BLOCK}") * parts) * BLOCK + F.col("at") % BLOCK
+    return placed.withColumn("query", number).drop("part", "at")
 
 
 def _to_check(pool: DataFrame, count: int) -> DataFrame:
@@ -224,7 +247,6 @@ def nearest_vectors(
     See :func:`usable` for vectors that take no part; other columns are left
     behind, and an empty table gives an empty result.
     """
-    spark = vectors.sparkSession
     rows = stored(usable(vectors, id_column, vector_column), "vectors")
     distinct = stored(rows.groupBy("vector").agg(F.min("id").alias("node")), "distinct")
     copies = rows.join(distinct, "vector").select("node", "id", F.lit(0).alias("distance"))
@@ -240,17 +262,9 @@ def nearest_vectors(
     links = stored(both_ways(build_graph(points, precision)).select("node", "other"), "links")
 
     asked = copies.where(is_query(F.col("other"))).select("node").distinct()
-    numbered = stored(points.join(asked, "node").withColumn("part", F.pmod(F.xxhash64("node"), F.lit(max(1, -(-2 * asked.count() // BLOCK))))), "queries")
-    found = None
-    for part in [r.part for r in numbered.select("part").distinct().collect()]:
-        every = numbered.where(F.col("part") == part).orderBy("node").collect()
-        for at in range(0, len(every), BLOCK):
-            block = every[at : at + BLOCK]
-            names = spark.createDataFrame([(i, q.node) for i, q in enumerate(block)], "query int, asked bigint")
-            best = _to_check(_search(links, points, block, precision), _CHECKED * (count + 1)).join(names, "query").select("asked", "node")
-            found = best if found is None else found.unionByName(best)
-    if found is None:
-        found = spark.createDataFrame([], "asked bigint, node bigint")
+    numbered = stored(_number(points.join(asked, "node")), "queries")
+    best = _to_check(_search(links, points, numbered, precision), _CHECKED * (count + 1))
+    found = best.join(numbered.select("query", F.col("node").alias("asked")), "query").select("asked", "node")
 
     # Of equal vectors only the smallest ids can be among the nearest; one may be the query itself.
     few = _nearest(copies, "node", count + 1).select("node", F.col("other").alias("id"))

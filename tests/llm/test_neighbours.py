@@ -57,3 +57,23 @@ def test_few_and_no_vectors(spark):
     assert found == [(0, 1, 1, 1.0), (0, 2, 5, 5.0)]
     assert neighbours.nearest_vectors(df.limit(0), lambda i: i == 0).count() == 0
     assert neighbours.nearest_vectors(df.limit(1), lambda i: i == 0).count() == 0
+
+
+def test_every_query_gets_its_own_number(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 64)
+    rows = neighbours._number(spark.range(1000).withColumnRenamed("id", "node")).collect()
+    assert len({r.query for r in rows}) == len({r.node for r in rows}) == 1000
+
+
+def test_queries_of_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 64)
+    monkeypatch.setattr(neighbours, "_PIECE", 100)
+    matrix = np.random.default_rng(5).normal(size=(500, 8)).astype(np.float32)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "vec_id bigint, embedding array<float>")
+    found = {}
+    for row in neighbours.nearest_vectors(df, lambda i: i % 2 == 0).collect():
+        found.setdefault(row.query_id, set()).add(row.vec_id)
+    exact = np.sqrt(((matrix[:, None].astype(np.float64) - matrix) ** 2).sum(2))
+    np.fill_diagonal(exact, np.inf)
+    assert sorted(found) == list(range(0, 500, 2))
+    assert sum(len(found[i] & set(np.argsort(exact[i])[:10].tolist())) for i in found) >= 0.95 * 10 * len(found)
