@@ -48,3 +48,21 @@ def test_odd_documents_have_scores(odd_documents, no_documents):
     assert found[9].n_words == 30_000
     assert found[5].log_score == found[6].log_score
     assert backoff.score_documents(no_documents).collect() == []
+
+
+def test_ngrams_are_exchanged_in_little_space(spark):
+    draw = random.Random(5)
+    texts = [" ".join(str(int(draw.paretovariate(0.5))) for _ in range(300)) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    rows = backoff.list_ngrams(docs).collect()
+    sent = sum(len(row[name]) for row in rows for name in backoff._LISTS if row[name] is not None)
+    assert {row.block for row in rows} == {0}
+    assert sent < 30 * sum(len(t.split()) for t in texts)  # a row for each n-gram takes some 90 bytes a word
+
+
+def test_blocks_of_documents_are_counted_together(spark, monkeypatch):
+    texts = ["a b c", "a b c d", "b c", "c", "", "a b a b a b"] * 5
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(2)
+    monkeypatch.setattr(backoff, "_BLOCK_ROWS", 4)
+    found = {r.doc_id: r.log_score for r in backoff.score_documents(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == pytest.approx(plain_scores(texts, 3, 1))
