@@ -6,10 +6,8 @@ nothing that a participant writes can be taken for a mark, and removing the
 backslashes gives the original back.
 
 Every assistant turn becomes an example of its own, whose context is all that
-comes before it and of which only the reply is trained on.  The contexts of a
-conversation are beginnings of one text, so that text is stored once and an
-example names how far its context reaches: the output grows with the turns,
-not with their square.
+comes before it and of which only the reply is trained on.  Conversations are
+kept as one text each; ``expand_replies`` writes the examples out.
 """
 
 from __future__ import annotations
@@ -36,12 +34,12 @@ def unescape(text: Column) -> Column:
 def format_conversations(turns: DataFrame) -> DataFrame:
     """One row per ``conv_id``: ``formatted``, the whole conversation, and
     ``replies``: which of its turns, from 1, the assistant wrote, and where their
-    texts start in it.
+    texts start and end in it.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns
     are left behind.  Turns go by number, NULL first, and equal numbers by role
     and text; repeated rows are turns of their own.  Rows without a
-    ``conv_id`` form one conversation.  Starts count characters from 0.
+    ``conv_id`` form one conversation.  Starts and ends count characters from 0.
     """
     role, text = escape(F.col("role")), escape(F.col("text"))
     written = turns.select(
@@ -57,22 +55,29 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         (F.sum(length).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.length("body") - len(END)).alias("start"),
     )
     row = F.struct("place", "start", "trained", "opening", "body")
+    span = lambda t: F.struct(t.place.alias("place"), t.start.alias("start"), (t.start + F.length(t.body)).alias("end"))
     return placed.groupBy("conv_id").agg(F.array_sort(F.collect_list(row)).alias("turns")).select(
         "conv_id",
         F.array_join(F.transform("turns", lambda t: F.concat(t.opening, t.body, F.lit(END))), "").alias("formatted"),
-        F.transform(F.filter("turns", lambda t: t.trained), lambda t: F.struct(t.place.alias("place"), t.start.alias("start"))).alias("replies"),
+        F.transform(F.filter("turns", lambda t: t.trained), span).alias("replies"),
     )
 
 
 def expand_replies(conversations: DataFrame) -> DataFrame:
-    """One row per assistant turn of the formatted conversations: ``conv_id``,
-    ``example`` (from 0), ``context_chars`` (the context is so much of the
-    conversation's text) and ``reply``, which follows it up to the next end mark
-    and is all that is trained on."""
-    read = conversations.select("conv_id", "replies", F.split("formatted", r"<\|end\|>", -1).alias("turns"))
-    text_of = lambda place: F.get(F.split(F.get("turns", place - 1), r"<\|text\|>", -1), 1)
-    replies = F.transform("replies", lambda r: F.struct(r.start.alias("context_chars"), text_of(r.place).alias("reply")))
-    return read.select("conv_id", F.posexplode(replies).alias("example", "r")).select("conv_id", "example", "r.*")
+    """One training example per assistant turn of the formatted conversations:
+    ``conv_id``, ``example`` (from 0), ``text`` (the conversation up to the end
+    of that turn), ``context_chars`` (so much of the text is context) and
+    ``reply``, which follows the context up to the end mark and is all that is
+    trained on.
+
+    Each text repeats the turns before its own, so together they grow with the
+    square of a conversation's turns.
+    """
+    each = conversations.select("conv_id", "formatted", F.posexplode("replies").alias("example", "r"))
+    written = F.substr("formatted", F.lit(1), (F.col("r.end") + len(END)).cast("int"))
+    examples = each.select("conv_id", "example", written.alias("text"), F.col("r.start").alias("context_chars"))
+    after_context = F.substr("text", (F.col("context_chars") + 1).cast("int"))
+    return examples.withColumn("reply", F.substring_index(after_context, END, 1))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -88,12 +93,16 @@ def digest_conversations(turns: DataFrame) -> DataFrame:
     """Formats the conversations, expands the replies, and reads both back.
 
     Returns per conversation its number of turns, a SHA-256 digest of all roles
-    and texts, the characters trained on with their digest, and the length of
-    the formatted text.
+    and texts, the characters trained on with their digest, the length of the
+    formatted text, the number of examples, and a digest of their texts' digests.
     """
     conversations = format_conversations(turns)
-    replies = expand_replies(conversations).groupBy("conv_id").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("example", "reply"))), lambda r: unescape(r.reply)), "").alias("trained")
+    example = F.struct("example", "reply", F.sha2("text", 256).alias("digest"))
+    replies = expand_replies(conversations).groupBy("conv_id").agg(F.array_sort(F.collect_list(example)).alias("examples")).select(
+        "conv_id",
+        F.array_join(F.transform("examples", lambda e: unescape(e.reply)), "").alias("trained"),
+        F.size("examples").cast("bigint").alias("n_examples"),
+        F.array_join("examples.digest", "").alias("digests"),
     )
     read = conversations.select("conv_id", F.length("formatted").cast("bigint").alias("formatted_chars"), read_turns(F.col("formatted")).alias("turns"))
     lines = F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
@@ -105,4 +114,6 @@ def digest_conversations(turns: DataFrame) -> DataFrame:
         F.length(trained).cast("bigint").alias("loss_chars"),
         F.sha2(trained, 256).alias("loss_sha256"),
         "formatted_chars",
+        F.coalesce("n_examples", F.lit(0)).alias("n_examples"),
+        F.sha2(F.coalesce("digests", F.lit("")), 256).alias("examples_sha256"),
     )

@@ -44,3 +44,17 @@ def test_each_reply_is_an_example_with_all_turns_before_it(spark):
         assert text[: row.context_chars].endswith("<|turn|>assistant<|text|>")
         assert text[: row.context_chars].count("<|end|>") == turns_before
         assert text[row.context_chars :].startswith(row.reply + "<|end|>")
+
+
+def test_examples_are_written_out_and_digested(spark):
+    turns = spark.createDataFrame(TURNS, "conv_id bigint, turn bigint, role string, text string")
+    conversations = chat.format_conversations(turns)
+    whole = {r.conv_id: r.formatted for r in conversations.collect()}
+    texts = {conversation: [] for conversation in whole}
+    for row in sorted(chat.expand_replies(conversations).collect(), key=lambda r: r.example):
+        assert row.text == whole[row.conv_id][: row.context_chars] + row.reply + "<|end|>"
+        texts[row.conv_id].append(row.text)
+    assert {c: len(t) for c, t in texts.items()} == {1: 2, 2: 0, 3: 3, None: 1}
+    for row in chat.digest_conversations(turns).collect():
+        digests = "".join(sha256(t.encode()).hexdigest() for t in texts[row.conv_id])
+        assert (row.n_examples, row.examples_sha256) == (len(texts[row.conv_id]), sha256(digests.encode()).hexdigest())
