@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +13,6 @@ from loglens.plans.workspace import stored
 IPV4_PARTS, IPV6_PARTS = (4, 3, 2, 1), (8, 4, 3, 2)
 
 _BANDS, _ROWS = 64, 3  # clients alike by 0.4 meet in some band with a chance of 98.5 %
-_LEAST_ESTIMATE = 0.6  # share of the wanted similarity below which an estimate rules a pair out
 
 
 def _network_name(parts: Column, is_v4: Column) -> Column:
@@ -58,28 +55,26 @@ def similar_clients(requests: DataFrame, least_similarity: float = 0.4, least_ro
     with fewer than ``least_routes`` are left out.  A client's signature holds,
     for each of many ways to order all routes, the first one that it requests;
     two signatures agree as often as the clients are similar.  Clients whose
-    signatures agree in some band of places are compared by their signatures
-    first, and exactly where these are alike enough.  At most a few in a
-    hundred pairs at the very limit are missed; no other pair appears.
+    signatures agree in some band of places are compared exactly where they
+    meet, so only similar pairs leave the join.  At most a few in a hundred
+    pairs at the very limit are missed; no other pair appears.
     """
-    visited = requests.where("client_ip IS NOT NULL AND route IS NOT NULL").select("client_ip", "route").distinct()
-    ways = [F.min(F.xxhash64("route", F.lit(i))) for i in range(_BANDS * _ROWS)]
-    signed = stored(
-        visited.groupBy("client_ip").agg(F.count("*").alias("routes"), F.array(*ways).alias("signature")).where(F.col("routes") >= least_routes), "signatures"
+    visited = requests.where("client_ip IS NOT NULL AND route IS NOT NULL")
+    sets = visited.groupBy("client_ip").agg(F.collect_set(F.xxhash64("route")).alias("routes")).where(F.size("routes") >= least_routes)
+    first = lambda way: F.array_min(F.transform("routes", lambda route: F.xxhash64(route, way)))
+    bands = F.transform(F.sequence(F.lit(0), F.lit(_BANDS - 1)), lambda b: F.xxhash64(b, *(first(b * _ROWS + row) for row in range(_ROWS))))
+    marks = F.expr("aggregate(routes, 0L, (marks, route) -> marks | shiftleft(1L, CAST(pmod(route, 64) AS INT)))")
+    listed = stored(sets.select("client_ip", "routes", marks.alias("marks"), bands.alias("bands")), "route_sets").select("client_ip", "routes", "marks", F.explode("bands").alias("band"))
+    a, b = (listed.select("band", *(F.col(c).alias(f"{c}_{side}") for c in ("client_ip", "routes", "marks"))) for side in "ab")
+    of_a, of_b = F.size("routes_a"), F.size("routes_b")
+    # Similar clients share at least so many routes; each mark that only one of them has stands for a route that they don't.
+    needed = (of_a + of_b) * (least_similarity / (1 + least_similarity)) - 1e-6
+    possible = [size - F.bit_count(F.col(own).bitwiseAND(F.bitwise_not(other))) >= needed for size, own, other in ((of_a, "marks_a", "marks_b"), (of_b, "marks_b", "marks_a"))]
+    shared = F.size(F.array_intersect("routes_a", "routes_b"))
+    # The files look small enough to send to every task, but each set is listed once a band.
+    meeting = a.join(b.hint("merge"), "band").where(F.col("client_ip_a") < F.col("client_ip_b")).where(possible[0] & possible[1] & (shared >= needed))
+    pairs = meeting.select(
+        F.col("client_ip_a").alias("client_a"), F.col("client_ip_b").alias("client_b"),
+        shared.cast("bigint").alias("shared_routes"), (shared / (of_a + of_b - shared)).alias("similarity"),
     )
-    bands = F.transform(F.sequence(F.lit(0), F.lit(_BANDS - 1)), lambda b: F.xxhash64(b, F.slice("signature", b * _ROWS + 1, F.lit(_ROWS))))
-    listed = stored(signed.select("client_ip", F.explode(bands).alias("band")), "bands")
-    a, b = (listed.select(F.col("client_ip").alias(name), "band") for name in ("client_a", "client_b"))
-    meeting = a.join(b, "band").where("client_a < client_b").select("client_a", "client_b").distinct()
-
-    def with_details(pairs: DataFrame, side: str) -> DataFrame:
-        details = signed.select(F.col("client_ip").alias(f"client_{side}"), F.col("routes").alias(f"routes_{side}"), F.col("signature").alias(f"signature_{side}"))
-        return pairs.join(details, f"client_{side}")
-
-    agreeing = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x == y), lambda same: same)) / (_BANDS * _ROWS)
-    likely = reduce(with_details, "ab", meeting).where(agreeing >= _LEAST_ESTIMATE * least_similarity)
-    likely = stored(likely.drop("signature_a", "signature_b"), "likely_pairs")
-    of_a, of_b = (visited.select(F.col("client_ip").alias(name), "route") for name in ("client_a", "client_b"))
-    shared = likely.join(of_a, "client_a").join(of_b, ["client_b", "route"]).groupBy("client_a", "client_b", "routes_a", "routes_b").agg(F.count("*").alias("shared_routes"))
-    similarity = F.col("shared_routes") / (F.col("routes_a") + F.col("routes_b") - F.col("shared_routes"))
-    return shared.withColumn("similarity", similarity).where(F.col("similarity") >= least_similarity).select("client_a", "client_b", "shared_routes", "similarity")
+    return pairs.where(F.col("similarity") >= least_similarity).distinct()

@@ -75,6 +75,14 @@ def test_similar_clients_are_exact_and_hardly_any_is_missed(spark):
     assert len(expected) > 150 and len(pairs) >= 0.97 * len(expected)
 
 
+def test_clients_that_are_not_similar_enough_are_never_written_as_pairs(spark, monkeypatch):
+    rows = [(f"c{i}", f"/{route}") for i in range(200) for route in [*range(10), *(f"{i}/{own}" for own in range(10))]]
+    kept, written = clients.stored, []
+    monkeypatch.setattr(clients, "stored", lambda df, name: written.append(kept(df, name)) or written[-1])
+    assert clients.similar_clients(spark.createDataFrame(rows, "client_ip string, route string")).count() == 0
+    assert [table.count() for table in written] == [200]
+
+
 def test_page_importance_solves_the_equations(spark, tables_medium):
     found = insights.page_importance(spark, tables_medium).collect()
     requests = insights.latest_requests(spark, tables_medium, "referrer")
