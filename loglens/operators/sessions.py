@@ -27,13 +27,11 @@ from pyspark.sql.window import Window
 from loglens.functions.fields import written_timestamp
 
 
-def client_sessions(staged: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 300) -> DataFrame:
-    """One row per visit: ``client_ip, visit, started_at, ended_at,
-    requests, total_bytes``.
+def visit_pieces(staged: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 300) -> DataFrame:
+    """The pieces of visits inside each time bucket: ``client_ip, visit_start,
+    visit_end, requests, total_bytes``.
 
-    Requests without a client address or a valid date and time are left
-    out.  ``visit`` numbers a client's visits from 1 in time order;
-    ``total_bytes`` is NULL when no request of the visit has a size.
+    Requests without a client address or a valid date and time are left out.
     """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     timed = (
@@ -57,31 +55,48 @@ def client_sessions(staged: DataFrame, gap_seconds: int = 1800, bucket_seconds:
     marked = events.withColumn("starts", starts).withColumn(
         "piece", F.sum("starts").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    pieces = marked.groupBy("client_ip", "bucket", "piece").agg(
-        F.min("second").alias("first_second"),
-        F.max("second").alias("last_second"),
-        F.min("ts").alias("started_at"),
-        F.max("ts").alias("ended_at"),
+    return marked.groupBy("client_ip", "bucket", "piece").agg(
+        F.min("ts").alias("visit_start"),
+        F.max("ts").alias("visit_end"),
         F.sum("requests").alias("requests"),
         F.sum("response_bytes").alias("total_bytes"),
-    )
+    ).drop("bucket", "piece")
+
+
+def join_pieces(pieces: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Whole visits from pieces of them, with ``visit`` numbering a client's
+    visits from 1 in time order.
 
-    by_client = Window.partitionBy("client_ip").orderBy("first_second", "bucket", "piece")
-    before = F.lag("last_second").over(by_client)
-    opens = F.when(before.isNull() | (F.col("first_second") - before > gap_seconds), 1).otherwise(0)
+    Pieces may overlap, so visits known before can be given again together
+    with the pieces of requests that came later.
+    """
+    by_client = Window.partitionBy("client_ip").orderBy("visit_start")
+    reached = F.max("visit_end").over(by_client.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(reached.isNull() | (F.timestamp_diff("SECOND", reached, F.col("visit_start")) > gap_seconds), 1).otherwise(0)
     numbered = pieces.withColumn("opens", opens).withColumn(
         "visit", F.sum("opens").over(by_client.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
     return numbered.groupBy("client_ip", "visit").agg(
-        F.min("started_at").alias("started_at"),
-        F.max("ended_at").alias("ended_at"),
+        F.min("visit_start").alias("visit_start"),
+        F.max("visit_end").alias("visit_end"),
         F.sum("requests").alias("requests"),
         F.sum("total_bytes").alias("total_bytes"),
-    ).select(
+    )
+
+
+def client_sessions(staged: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 300) -> DataFrame:
+    """One row per visit: ``client_ip, visit, started_at, ended_at,
+    requests, total_bytes``.
+
+    Requests without a client address or a valid date and time are left
+    out.  ``visit`` numbers a client's visits from 1 in time order;
+    ``total_bytes`` is NULL when no request of the visit has a size.
+    """
+    return join_pieces(visit_pieces(staged, gap_seconds, bucket_seconds), gap_seconds).select(
         "client_ip",
         F.col("visit").cast("int").alias("visit"),
-        "started_at",
-        "ended_at",
+        F.col("visit_start").alias("started_at"),
+        F.col("visit_end").alias("ended_at"),
         F.col("requests").cast("bigint").alias("requests"),
         F.col("total_bytes").cast("bigint").alias("total_bytes"),
     )

@@ -14,11 +14,13 @@ provider for large streams.
 
 * :func:`clean_to_staging` appends typed requests to a Parquet file sink,
   which commits each batch exactly once through its own log.
-* :func:`errors_by_weekday`, :func:`traffic_report` and :func:`client_visits`
-  keep their counts in a stateful aggregation (complete mode) and, after each batch, write the
+* :func:`errors_by_weekday` and :func:`traffic_report` keep their counts in a
+  stateful aggregation (complete mode) and, after each batch, write the
   current result to ``output/batch_id=N`` and then record ``N`` in
   ``output/done``; a batch run again after a failure rewrites the same
   folder.  :func:`latest` reads the newest recorded one.
+* :func:`client_visits` writes its results in the same way, and makes each
+  from the one before and the new lines.
 """
 
 from __future__ import annotations
@@ -27,9 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loglens.functions.fields import written_timestamp
 from loglens.functions.lines import is_blank, split_fields
-from loglens.operators import clean, metrics
+from loglens.operators import clean, metrics, sessions
 from loglens.operators.delivery import LINE_KEY
 from loglens.schema import LOG_LINES_SCHEMA, RAW_FIELDS
 
@@ -185,22 +186,22 @@ def client_visits(
     requests, total_bytes``.
 
     A request more than ``gap_seconds`` after the client's previous one begins
-    a new visit.  Late lines add, lengthen or join visits written before, so
-    all visits stay in the state.  Requests without a client address or a
-    valid date and time belong to no visit.
+    a new visit.  Late lines add, lengthen or join visits written before: each
+    batch joins its requests with the visits that the batch before it wrote,
+    so the newest folder under ``output`` belongs to the stream's state and
+    must be kept.  Requests without a client address or a valid date and time
+    belong to no visit.
     """
-    asked_at = written_timestamp(F.col("request_date"), F.col("request_time"))
-    timed = staged_stream(lines).select("client_ip", asked_at.alias("asked_at"), "response_bytes")
-    # Session windows end where their gap does; the half second makes a gap of exactly the limit belong to the visit.
-    session = F.session_window("asked_at", f"{gap_seconds * 1000 + 500} milliseconds")
-    visits = timed.where("client_ip IS NOT NULL AND asked_at IS NOT NULL").groupBy("client_ip", session).agg(
-        F.min("asked_at").alias("visit_start"),
-        F.max("asked_at").alias("visit_end"),
-        F.count("*").alias("requests"),
-        F.sum("response_bytes").alias("total_bytes"),
-    )
-    writer = visits.drop("session_window").writeStream.outputMode("complete").foreachBatch(_versioned_writer(output))
-    return _start(writer, checkpoint, available_now, interval)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        pieces = sessions.visit_pieces(batch, gap_seconds)
+        if batch_id:
+            before = batch.sparkSession.read.schema(pieces.schema).parquet(f"{output}/batch_id={batch_id - 1}")
+            pieces = pieces.unionByName(before)
+        _write_version(sessions.join_pieces(pieces, gap_seconds).drop("visit"), output, batch_id)
+
+    asked = staged_stream(lines).select("client_ip", "request_date", "request_time", "response_bytes")
+    return _start(asked.writeStream.foreachBatch(write), checkpoint, available_now, interval)
 
 
 def latest(spark: SparkSession, output: str) -> DataFrame:

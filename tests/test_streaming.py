@@ -116,3 +116,19 @@ def test_a_gap_of_exactly_the_limit_belongs_to_the_visit(spark, scratch):
     assert [(str(v.visit_start)[11:], str(v.visit_end)[11:], v.requests, v.total_bytes) for v in visits] == [
         ("10:00:00", "10:30:00", 2, 10), ("11:00:01", "11:30:01", 2, 10)
     ]
+
+
+def test_late_lines_join_visits_written_before_without_keeping_visits_in_the_state(spark, scratch):
+    # Made-up requests of one client; the third file fills the gap between the visits of the first two.
+    for part, times in enumerate([["10:00:00", "10:10:00"], ["11:00:00", "12:00:00"], ["10:35:00", "10:05:00"]]):
+        lines = [f'1.2.3.4 - - [02/Jan/2024:{t} +0000] "GET /a HTTP/1.1" 200 5 "-" "-"' for t in times]
+        rows = [{"file_name": f"f{part}", "line_no": i, "line": line} for i, line in enumerate(lines)]
+        schema = streaming.LOG_LINES_SCHEMA
+        spark.createDataFrame([tuple(r[c] for c in schema.names) for r in rows], schema).coalesce(1).write.mode("append").parquet(f"{scratch}/lines")
+        stream = streaming.client_visits(streaming.line_stream(spark, f"{scratch}/lines"), f"{scratch}/out", f"{scratch}/checkpoint")
+        stream.awaitTermination()
+        assert [o["operatorName"] for o in stream.lastProgress["stateOperators"]] == ["dedupe"]
+    visits = streaming.latest(spark, f"{scratch}/out").orderBy("visit_start").collect()
+    assert [(str(v.visit_start)[11:], str(v.visit_end)[11:], v.requests, v.total_bytes) for v in visits] == [
+        ("10:00:00", "11:00:00", 5, 25), ("12:00:00", "12:00:00", 1, 5)
+    ]
