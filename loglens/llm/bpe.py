@@ -1,12 +1,10 @@
 """Byte-pair encoding and decoding with a stored ``tokenizers`` vocabulary.
 
-Encoding is dynamic programming over the prefixes of a word.  A sequence of
-tokens is what byte-pair merging makes of a text exactly when every two
-neighbours would stay apart if merged on their own, so each prefix has one
-possible last token.  An automaton with suffix links over all vocabulary
-entries lists, for every end position, the entries that end there; the one
-that is compatible with the last token of the prefix before it is stored, and
-following these back from the end of the word gives the ids.
+A sequence of tokens is what byte-pair merging makes of a text exactly when
+every two neighbours would stay apart if merged on their own, so each prefix of
+a word has one possible last token.  Encoding takes the longest entry that fits
+the token before it.  Where none fits, the token before was wrong: no sequence
+passes the place where it ends, so that place is marked and never tried again.
 
 The text is first brought into the form the vocabulary was made for: NFC,
 lower case, split into words, bytes as printable characters.  The strings of
@@ -24,6 +22,7 @@ import gc
 import json
 import unicodedata
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 from hashlib import sha256
 
@@ -42,7 +41,7 @@ _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\
 _BLANKS = regex.compile(r"\p{White_Space}+")
 _SEPARATORS = regex.compile("[\x1c-\x1f]")  # Python counts these as white space, the vocabulary's rules don't
 _END = "</w>"
-_END_CHAR = "\x00"  # stands for the word end inside the automaton; no byte is shown as it
+_END_CHAR = "\x00"  # stands for the word end inside the tree; no byte is shown as it
 
 
 def byte_characters() -> dict[int, str]:
@@ -59,49 +58,33 @@ def unlisted_characters() -> frozenset[str]:
     return frozenset(c for c in map(chr, range(0x80, 0x110000)) if unicodedata.category(c) == "Cn")
 
 
-class SuffixAutomaton:
-    """Finds which entries end at each position of a word.
+class Neighbours(dict):
+    """Whether two tokens, given as one number, stay apart; worked out once for each pair."""
 
-    A state is the longest end of the text read so far that begins an entry;
-    its suffix link is the next shorter such end.  ``ending[state]`` lists the
-    entries that end here, longest first.  Steps over suffix links are kept
-    once taken, so reading costs one lookup a character.
-    """
+    def __init__(self, stay_apart: Callable[[int, int], bool]):
+        super().__init__()
+        self.stay_apart = stay_apart
+
+    def __missing__(self, pair: int) -> bool:
+        found = self[pair] = self.stay_apart(pair >> 32, pair & 0xFFFFFFFF)
+        return found
 
-    def __init__(self, entries: dict[str, int]):
-        self.step: list[dict[str, int]] = [{}]
-        own: list[tuple[tuple[int, int], ...]] = [()]
-        for text, token in entries.items():
-            state = 0
-            for c in text:
-                following = self.step[state].get(c)
-                if following is None:
-                    following = self.step[state][c] = len(self.step)
-                    self.step.append({})
-                    own.append(())
-                state = following
-            own[state] = ((len(text), token),)
-        self.ending = own
-        self.link = [0] * len(self.step)
-        level = list(self.step[0].values())
-        while level:
-            deeper = []
-            for state in level:
-                self.ending[state] = own[state] + self.ending[self.link[state]]
-                for c, following in self.step[state].items():
-                    at = self.link[state]
-                    while at and c not in self.step[at]:
-                        at = self.link[at]
-                    self.link[following] = self.step[at].get(c, 0)
-                    deeper.append(following)
-            level = deeper
-
-    def follow(self, state: int, c: str) -> int:
-        """The state after ``c`` where the state itself has no step for it."""
-        at = self.link[state]
-        while at and c not in self.step[at]:
-            at = self.link[at]
-        return self.step[at].get(c, 0)
+
+def prefix_tree(entries: dict[str, int]) -> dict:
+    """The entries by their characters.  Under the empty text, each node lists
+    the length and token of all entries that its path begins with, longest first."""
+    root: dict = {}
+    for text, token in entries.items():
+        node = root
+        for c in text:
+            node = node.setdefault(c, {})
+        node[""] = ((len(text), token),)
+    waiting = [(root, ())]
+    while waiting:
+        node, shorter = waiting.pop()
+        own = node[""] = node.get("", ()) + shorter
+        waiting += [(deeper, own) for c, deeper in node.items() if c]
+    return root
 
 
 class WordEncoder:
@@ -124,10 +107,10 @@ class WordEncoder:
             self.rank[pair] = rank
             self.made_of.setdefault(vocabulary[left + right], (rank, *pair))
 
-        self.automaton = SuffixAutomaton(
+        self.tree = prefix_tree(
             {t.removesuffix(_END) + _END_CHAR if t.endswith(_END) and t != _END else t: i for t, i in vocabulary.items()}
         )
-        self.apart: dict[int, bool] = {}
+        self.apart = Neighbours(self.stay_apart)
         self.known = Remembered(self._encode_stretch, REMEMBERED)
         self.rules = Tokenizer.from_str(definition)
         self.unlisted = unlisted_characters()
@@ -156,34 +139,26 @@ class WordEncoder:
 
     def encode_word(self, word: str) -> list[int]:
         """The ids of one word, given as printable byte characters."""
-        # By prefix length: the last token and where it starts.
-        size = len(word) + 1
-        last, starts = [-1] * (size + 1), [0] * (size + 1)
-        apart, step, ending = self.apart, self.automaton.step, self.automaton.ending
-        state = end = 0
-        for c in word + _END_CHAR:
-            end += 1
-            state = step[state].get(c) or self.automaton.follow(state, c)
-            for length, token in ending[state]:
-                start = end - length
-                if start:
-                    before = last[start]
-                    if before < 0:
-                        continue
-                    pair = before << 32 | token
-                    fits = apart.get(pair)
-                    if fits is None:
-                        fits = apart[pair] = self.stay_apart(before, token)
-                    if not fits:
-                        continue
-                    starts[end] = start
-                last[end] = token
-                break
-        ids, at = [], size
-        while at:
-            ids.append(last[at])
-            at = starts[at]
-        ids.reverse()
+        word += _END_CHAR
+        tree, apart, size = self.tree, self.apart, len(word)
+        ids, starts, closed, at = [], [], set(), 0
+        while at < size:
+            node = tree
+            for c in word[at:]:
+                if c not in node:
+                    break
+                node = node[c]
+            before = ids[-1] << 32 if ids else -1
+            for length, token in node[""]:
+                if (before < 0 or apart[before | token]) and at + length not in closed:
+                    ids.append(token)
+                    starts.append(at)
+                    at += length
+                    break
+            else:
+                closed.add(at)
+                ids.pop()
+                at = starts.pop()
         return ids
 
     def _encode_stretch(self, stretch: str) -> bytes:

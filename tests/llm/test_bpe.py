@@ -59,3 +59,10 @@ def test_documents(odd_documents, no_documents):
         assert row.ids_sha256 == sha256(np.array(ids, "<u4").tobytes()).hexdigest()
         assert row.decoded_sha256 == sha256(decoded.encode()).hexdigest()
     assert bpe.digest_encodings(no_documents, vocabulary).count() == 0
+
+
+def test_only_neighbours_on_the_way_are_compared():
+    OWN.apart.clear()
+    ids = OWN.encode_word("footballkeyboard")
+    assert ids == expected("footballkeyboard")
+    assert len(OWN.apart) == len(ids) - 1 == 1
