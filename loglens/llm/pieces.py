@@ -9,7 +9,9 @@ them: a piece can always be shown, masked or cut out in the text as it was.
 
 Pieces never reach across two characters that stand side by side in no entry
 of the model, so a text is cut there, and stretches that were seen before are
-not encoded again.
+not encoded again.  Texts without very long words or runs of blanks are joined by
+``tiktoken``, which follows the same order once it has put the bytes of each
+character together.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 
 from loglens.llm.workers import Remembered, map_texts
@@ -179,10 +182,31 @@ class PieceEncoder:
         self.stretches = re.compile("(?s).+" if inner else rf"[{alone}]|{SPACE}*[^{SPACE}{alone}]+|{SPACE}+")
         self.known = Remembered(self._encode_stretch, REMEMBERED)
 
+        self.joiner = None if inner or SPACE not in self.ids else self._make_joiner()
+
         # Characters that a piece covers.  The bytes of one character all cover it; its first one moves on.
         self.covers = np.array([1 if k == _BYTE else 0 if k in written else len(t) for k, t in zip(kinds, texts, strict=True)])
         self.moves = np.array([0 if byte_of.get(i, 0) & 0xC0 == 0x80 else n for i, n in enumerate(self.covers.tolist())])
 
+    def _make_joiner(self) -> tiktoken.Encoding | None:
+        """Joins like :meth:`_join`, on bytes and with a blank for ``SPACE``;
+        None if two entries share a score, which needs an order of its own."""
+        # Entries that joining never makes are left out: a text that is one of them would be taken whole.
+        # Runs of blanks often share one score; texts that have any are not given to it.
+        made = sorted((t for t in self.ids if len(t) > 1 and t.strip(SPACE) and self._join(t) == [t]), key=self.rank.__getitem__)
+        if len({self.rank[t] for t in made}) < len(made):
+            return None
+        data = {t: t.replace(SPACE, " ").encode() for t in self.ids}
+        characters = {c.encode() for t in self.ids for c in t if c > "\x7f" and c != SPACE}
+        # Before all entries come the characters, made byte by byte from the left.
+        begun = sorted({c[:n] for c in characters for n in range(2, len(c) + 1)})
+        order = [*(bytes([b]) for b in range(256)), *begun, *(data[t] for t in made)]
+        own = {data[t]: i for t, i in self.ids.items()}
+        self.id_of = np.array([own[x] if x in own else self.byte_ids[x[0]] if len(x) == 1 else -1 for x in order], np.int32)
+        # What is left of characters without an entry is written as bytes.
+        self.left_over = {i: [self.byte_ids[b] for b in x] for i, x in enumerate(order) if self.id_of[i] < 0}
+        return tiktoken.Encoding("stored", pat_str=" ?[^ ]+| ", mergeable_ranks={x: i for i, x in enumerate(order)}, special_tokens={})
+
     def _join(self, word: str) -> list[str]:
         """Joins the best-scored neighbours, leftmost first, until no entry is left to make."""
         parts, rank, never = list(word), self.rank.get, float("inf")
@@ -232,6 +256,13 @@ class PieceEncoder:
 
     def encode_normal(self, normal: str) -> np.ndarray:
         """The ids of a normalised text."""
+        blank = normal.replace(SPACE, " ")
+        if self.joiner and "  " not in blank and max(map(len, blank.split(" "))) < _LONG:
+            joined = self.joiner.encode_ordinary(blank)
+            ids = self.id_of[joined]
+            if len(ids) and ids.min() < 0:
+                ids = np.array([i for j, own in zip(joined, ids.tolist(), strict=True) for i in (self.left_over[j] if own < 0 else (own,))], np.int32)
+            return ids
         return np.frombuffer(b"".join(map(self.known.__getitem__, self.stretches.findall(normal))), np.int32)
 
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

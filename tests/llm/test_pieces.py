@@ -87,3 +87,10 @@ def test_odd_documents(odd_documents, no_documents, library):
 def test_encoded_documents_keep_ids_and_places_together(odd_documents):
     for row in pieces.encode_documents(odd_documents, piece_model()).collect():
         assert len(row.ids) == len(row.starts) == len(row.ends)
+
+
+def test_ordinary_texts_are_joined_without_remembering_their_stretches(library):
+    own = pieces.PieceEncoder(piece_model())
+    text = "Made up: the cat sat, 12 times; straße 中𝄞ꙮ \x00 end."  # some characters have no entry
+    assert own.encode(text)[0].tolist() == library.encode(text)
+    assert not own.known
