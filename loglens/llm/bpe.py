@@ -40,6 +40,7 @@ REMEMBERED = 750_000
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 _BLANKS = regex.compile(r"\p{White_Space}+")
 _SEPARATORS = regex.compile("[\x1c-\x1f]")  # Python counts these as white space, the vocabulary's rules don't
+_listed: set[str] = set()  # characters of earlier texts that Python's Unicode tables list
 _END = "</w>"
 _END_CHAR = "\x00"  # stands for the word end inside the tree; no byte is shown as it
 
@@ -52,20 +53,24 @@ def byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
-@lru_cache(maxsize=1)
-def unlisted_characters() -> frozenset[str]:
-    """The characters that Python's Unicode tables don't list yet."""
-    return frozenset(c for c in map(chr, range(0x80, 0x110000)) if unicodedata.category(c) == "Cn")
+def has_unlisted(text: str) -> bool:
+    """Whether a text has characters that Python's Unicode tables don't list yet."""
+    if _listed.issuperset(text):
+        return False
+    _listed.update(c for c in set(text) if unicodedata.category(c) != "Cn")
+    return not _listed.issuperset(text)
 
 
 class Neighbours(dict):
-    """Whether two tokens, given as one number, stay apart; worked out once for each pair."""
+    """Whether two tokens, given as one number, stay apart; remembered for up to ``size`` pairs."""
 
-    def __init__(self, stay_apart: Callable[[int, int], bool]):
+    def __init__(self, stay_apart: Callable[[int, int], bool], size: int):
         super().__init__()
-        self.stay_apart = stay_apart
+        self.stay_apart, self.size = stay_apart, size
 
     def __missing__(self, pair: int) -> bool:
+        if len(self) >= self.size:
+            self.clear()
         found = self[pair] = self.stay_apart(pair >> 32, pair & 0xFFFFFFFF)
         return found
 
@@ -110,10 +115,11 @@ class WordEncoder:
         self.tree = prefix_tree(
             {t.removesuffix(_END) + _END_CHAR if t.endswith(_END) and t != _END else t: i for t, i in vocabulary.items()}
         )
-        self.apart = Neighbours(self.stay_apart)
+        self.apart = Neighbours(self.stay_apart, REMEMBERED)
         self.known = Remembered(self._encode_stretch, REMEMBERED)
-        self.rules = Tokenizer.from_str(definition)
-        self.unlisted = unlisted_characters()
+        # Only its normaliser and splitter are used, so the library need not hold the entries too.
+        without = {"added_tokens": [], "post_processor": None, "model": stored["model"] | {"vocab": {}, "merges": []}}
+        self.rules = Tokenizer.from_str(json.dumps(stored | without))
 
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether merging the text of both entries gives exactly these two.
@@ -165,7 +171,7 @@ class WordEncoder:
         """The ids of a stretch without blanks, as bytes."""
         if stretch.isascii() and stretch.isalpha():
             return array("I", self.encode_word(stretch)).tobytes()
-        if not self.unlisted.isdisjoint(stretch):
+        if has_unlisted(stretch):
             # Newer than Python's tables: whether it is a letter is for the vocabulary's own rules to say.
             shown = [word for word, _ in self.rules.pre_tokenizer.pre_tokenize_str(stretch)]
             return b"".join([array("I", self.encode_word(word)).tobytes() for word in shown])
@@ -177,7 +183,7 @@ class WordEncoder:
 
     def _encode_plain(self, text: str) -> bytes:
         """The ids of a text without special tokens."""
-        normal = normalise(text) if text.isascii() or self.unlisted.isdisjoint(text) else self.rules.normalizer.normalize_str(text)
+        normal = normalise(text) if text.isascii() or not has_unlisted(text) else self.rules.normalizer.normalize_str(text)
         return b"".join(map(self.known.__getitem__, stretches(normal)))
 
     def encode_bytes(self, text: str | None) -> bytes:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 from hashlib import sha256
 
 import numpy as np
@@ -66,3 +67,28 @@ def test_only_neighbours_on_the_way_are_compared():
     ids = OWN.encode_word("footballkeyboard")
     assert ids == expected("footballkeyboard")
     assert len(OWN.apart) == len(ids) - 1 == 1
+
+
+def test_characters_newer_than_the_tables():
+    # Made up: an unassigned character between letters and marks, alone and after listed ones.
+    for text in ["a\U000e0fffb É!", "É日 ß", "\U000e0fff", "É\U000e0fff's É"]:
+        assert bpe.has_unlisted(text) == ("\U000e0fff" in text)
+        assert OWN.encode(text) == expected(text)
+
+
+def test_an_encoder_holds_little_besides_its_entries():
+    definition = bpe.read_vocabulary(PATH)
+    tracemalloc.start()
+    try:
+        made = bpe.WordEncoder(definition)
+        made.encode("É")
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert held < 100 << 20
+
+
+def test_remembered_neighbours_are_bounded():
+    near = bpe.Neighbours(lambda left, right: left < right, 3)
+    assert all(near[left << 32 | right] == (left < right) for left in range(4) for right in range(4))
+    assert len(near) <= 3
